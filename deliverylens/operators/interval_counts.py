@@ -13,7 +13,8 @@ points of the key up to t:
   window bounds of that (key, day), sorted by time.
 
 No pair of (point, window) is ever produced, the hot key is spread over its days,
-and the result is exact.
+and the result is exact. Several kinds of points (say commits and merge requests)
+are counted in the same pass, each against the same windows.
 """
 
 from __future__ import annotations
@@ -26,61 +27,70 @@ _START, _POINT, _END = 0, 1, 2  # order at equal time: start < point < end
 
 def count_points_in_windows(windows: DataFrame, points: DataFrame, *, window_id: str,
                             key: str, start: str, end: str, ts: str,
-                            point_key: str | None = None, value: str | None = None) -> DataFrame:
-    """Per window: ``n`` points with equal key and start <= ts <= end, and ``total``
-    (sum of the long column ``value``) when given. Windows without points get 0.
+                            point_key: str | None = None, value: str | None = None,
+                            kind: str | None = None, kinds: list[str] | None = None) -> DataFrame:
+    """Per window with at least one valid bound: ``n`` = points with equal key and
+    start <= ts <= end, and ``total`` = sum of the long column ``value`` over them.
 
-    ``windows`` has columns window_id, key, start, end; ``points`` has point_key
-    (default: key), ts and value. Windows with a null bound or start > end count nothing.
+    ``windows`` has window_id, key, start, end; ``points`` has point_key (default:
+    key), ts, and optionally value and a kind column. With ``kind``/``kinds`` the
+    output has ``n_<kind>`` and ``total_<kind>`` for each listed kind instead.
+    Windows with a null bound or start > end are absent (count them as 0).
     """
-    pts = points.select(F.col(point_key or key).alias("_k"), F.col(ts).alias("_t"),
-                        (F.col(value).cast("long") if value else F.lit(0).cast("long")).alias("_v"))
-    pts = pts.filter(F.col("_k").isNotNull() & F.col("_t").isNotNull())
+    kinds = kinds or [""]
+    pk = point_key or key
+    pts = points.select(
+        F.col(pk).alias("_k"), F.col(ts).alias("_t"),
+        (F.col(kind).cast("string") if kind else F.lit("")).alias("_g"),
+        (F.col(value).cast("long") if value else F.lit(0).cast("long")).alias("_v"))
+    pts = pts.filter(F.col("_k").isNotNull() & F.col("_t").isNotNull() & F.col("_g").isin(*kinds))
+    id_type = windows.schema[window_id].dataType
 
-    win = windows.select(F.col(window_id).alias("_id"), F.col(key).alias("_k"),
-                         F.col(start).alias("_s"), F.col(end).alias("_e"))
-    valid = win.filter(F.col("_k").isNotNull() & F.col("_s").isNotNull()
-                       & F.col("_e").isNotNull() & (F.col("_s") <= F.col("_e")))
-    bounds = (valid.select("_id", "_k", F.col("_s").alias("_t"), F.lit(_START).alias("_p"))
-              .unionByName(valid.select("_id", "_k", F.col("_e").alias("_t"),
-                                        F.lit(_END).alias("_p"))))
-    bounds = bounds.withColumn("_d", F.to_date("_t"))
-    pts = pts.withColumn("_d", F.to_date("_t"))
+    valid = windows.select(F.col(window_id).alias("_id"), F.col(key).alias("_k"),
+                           F.col(start).alias("_s"), F.col(end).alias("_e")).filter(
+        F.col("_k").isNotNull() & F.col("_s").isNotNull() & F.col("_e").isNotNull()
+        & (F.col("_s") <= F.col("_e")))
+    # Both bounds of a window, once per kind, in a single pass over the windows.
+    bound = F.explode(F.array(F.struct(F.col("_s").alias("t"), F.lit(_START).alias("p")),
+                              F.struct(F.col("_e").alias("t"), F.lit(_END).alias("p"))))
+    bounds = (valid.select("_id", "_k", bound.alias("_b"))
+              .select("_id", "_k", F.col("_b.t").alias("_t"), F.col("_b.p").alias("_p"),
+                      F.explode(F.array(*[F.lit(g) for g in kinds])).alias("_g")))
 
-    # Running totals of whole days before each day, per key.
-    daily = (pts.groupBy("_k", "_d").agg(F.count(F.lit(1)).alias("_dn"), F.sum("_v").alias("_dv"))
-             .unionByName(bounds.select("_k", "_d").distinct()
-                          .select("_k", "_d", F.lit(0).cast("long").alias("_dn"),
-                                  F.lit(0).cast("long").alias("_dv")))
-             .groupBy("_k", "_d").agg(F.sum("_dn").alias("_dn"), F.sum("_dv").alias("_dv")))
-    before = Window.partitionBy("_k").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    daily = daily.select("_k", "_d",
+    events = (pts.select(F.lit(None).cast(id_type).alias("_id"), "_k", "_t", "_g",
+                         F.lit(_POINT).alias("_p"), F.lit(1).cast("long").alias("_n"), "_v")
+              .unionByName(bounds.select("_id", "_k", "_t", "_g", "_p",
+                                         F.lit(0).cast("long").alias("_n"),
+                                         F.lit(0).cast("long").alias("_v")))
+              .withColumn("_d", F.to_date("_t")))
+
+    # Running totals of whole days before each day, per key (bound days included
+    # with zero weight so every bound finds its day).
+    daily = events.groupBy("_k", "_g", "_d").agg(F.sum("_n").alias("_dn"), F.sum("_v").alias("_dv"))
+    before = Window.partitionBy("_k", "_g").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.select("_k", "_g", "_d",
                          F.coalesce(F.sum("_dn").over(before), F.lit(0)).alias("_cn"),
                          F.coalesce(F.sum("_dv").over(before), F.lit(0)).alias("_cv"))
 
     # Running totals inside the bound's own day.
-    events = (pts.select(F.lit(None).cast(valid.schema["_id"].dataType).alias("_id"), "_k", "_d", "_t",
-                         F.lit(_POINT).alias("_p"), F.lit(1).cast("long").alias("_n"), "_v")
-              .unionByName(bounds.select("_id", "_k", "_d", "_t", "_p",
-                                         F.lit(0).cast("long").alias("_n"),
-                                         F.lit(0).cast("long").alias("_v"))))
-    same_day = Window.partitionBy("_k", "_d").orderBy("_t", "_p").rowsBetween(
+    same_day = Window.partitionBy("_k", "_g", "_d").orderBy("_t", "_p").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    at_bound = (events.select("_id", "_k", "_d", "_p",
+    at_bound = (events.select("_id", "_k", "_g", "_d", "_p",
                               F.sum("_n").over(same_day).alias("_rn"),
                               F.sum("_v").over(same_day).alias("_rv"))
                 .filter(F.col("_p") != _POINT))
+    cum = (at_bound.join(daily, ["_k", "_g", "_d"], "inner")
+           .select("_id", "_g", "_p", (F.col("_rn") + F.col("_cn")).alias("_c"),
+                   (F.col("_rv") + F.col("_cv")).alias("_cs")))
+    sign = F.when(F.col("_p") == _END, 1).otherwise(-1)
+
+    def agg_for(g):
+        is_g = F.col("_g") == g
+        sfx = f"_{g}" if g else ""
+        return [F.sum(F.when(is_g, sign * F.col("_c"))).cast("long").alias("n" + sfx),
+                F.sum(F.when(is_g, sign * F.col("_cs"))).cast("long").alias("total" + sfx)]
 
-    cum = (at_bound.join(daily, ["_k", "_d"], "left")
-           .select("_id", "_p", (F.col("_rn") + F.coalesce("_cn", F.lit(0))).alias("_c"),
-                   (F.col("_rv") + F.coalesce("_cv", F.lit(0))).alias("_cs")))
-    per_window = cum.groupBy("_id").agg(
-        (F.sum(F.when(F.col("_p") == _END, F.col("_c")))
-         - F.sum(F.when(F.col("_p") == _START, F.col("_c")))).alias("n"),
-        (F.sum(F.when(F.col("_p") == _END, F.col("_cs")))
-         - F.sum(F.when(F.col("_p") == _START, F.col("_cs")))).alias("total"))
-    out = (win.select("_id").distinct().join(per_window, "_id", "left")
-           .select(F.col("_id").alias(window_id),
-                   F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-                   F.coalesce("total", F.lit(0)).cast("long").alias("total")))
-    return out if value else out.drop("total")
+    out = cum.groupBy(F.col("_id").alias(window_id)).agg(*[a for g in kinds for a in agg_for(g)])
+    if not value:
+        out = out.drop(*[c for c in out.columns if c.startswith("total")])
+    return out

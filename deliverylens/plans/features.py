@@ -31,8 +31,8 @@ def current_visits(history: DataFrame) -> DataFrame:
     return keep_first(cur, ["TicketKey"], order)
 
 
-def ticket_lifecycle(history: DataFrame, as_of=None) -> DataFrame:
-    """Lead time, delay, status changes, time in five statuses, blockage, cycle time.
+def ticket_core(history: DataFrame, current: DataFrame, as_of=None) -> DataFrame:
+    """Current-visit columns of each ticket plus its lifecycle measures.
 
     All per-status measures come from one grouped pass over the visits (one
     shuffle), joined to the current visit on the same key.
@@ -45,106 +45,135 @@ def ticket_lifecycle(history: DataFrame, as_of=None) -> DataFrame:
           for s, name in config.TIMED_STATUSES.items()],
         F.min(F.when(F.col("Status").isin(*config.IN_PROCESS_STATUSES),
                      F.col("StatusEntryDate"))).alias("_first_in_process"))
-    cur = current_visits(history).select(
-        "TicketKey", F.col("Status").alias("_status"), "Created", "ResolutionDate",
-        parse_due_date("DueDate").alias("_due"))
+    cur = current.select(
+        "TicketKey", "ProjectKey", "Project", "IssueType", F.col("Status").alias("CurrentStatus"),
+        "StatusCategory", "Priority", "Assignee", "AssigneeEmail", "SprintState", "Created",
+        "ResolutionDate", parse_due_date("DueDate").alias("DueDate"))
     df = cur.join(per_ticket, "TicketKey")
-    final = F.col("_status").isin(*config.FINAL_STATUSES)
+    final = F.col("CurrentStatus").isin(*config.FINAL_STATUSES)
     lead_end = F.when(final & F.col("ResolutionDate").isNotNull(), F.col("ResolutionDate")).otherwise(now)
     lead = F.when(F.col("Created").isNull(), F.lit(None).cast("double")).otherwise(
         clamp0(rnd(hours_between("Created", lead_end))))
-    delayed = F.when(F.col("_due").isNotNull()
-                     & (F.coalesce(F.col("ResolutionDate"), now) > F.col("_due")), 1).otherwise(0)
+    delayed = F.when(F.col("DueDate").isNotNull()
+                     & (F.coalesce(F.col("ResolutionDate"), now) > F.col("DueDate")), 1).otherwise(0)
     cycle = F.when(F.col("_first_in_process").isNull(), F.lit(None).cast("double")).otherwise(
         clamp0(rnd(hours_between("_first_in_process", "ResolutionDate"))))
-    return df.select(
-        "TicketKey", lead.alias("lead_time_hours"),
-        final.cast("int").alias("lead_time_is_final"), delayed.cast("int").alias("is_delayed"),
-        "nb_status_changes", *config.TIMED_STATUSES.values(),
-        (F.col("time_blocked_hours") > 0).cast("int").alias("was_blocked"),
-        cycle.alias("cycle_time_hours"))
+    return df.withColumns({
+        "lead_time_hours": lead, "lead_time_is_final": final.cast("int"),
+        "is_delayed": delayed.cast("int"),
+        "was_blocked": (F.col("time_blocked_hours") > 0).cast("int"),
+        "cycle_time_hours": cycle,
+    }).drop("_first_in_process")
+
+
+LIFECYCLE_COLUMNS = [
+    "TicketKey", "lead_time_hours", "lead_time_is_final", "is_delayed", "nb_status_changes",
+    *config.TIMED_STATUSES.values(), "was_blocked", "cycle_time_hours",
+]
+
+
+def ticket_lifecycle(history: DataFrame, as_of=None) -> DataFrame:
+    """Lead time, delay, status changes, time in five statuses, blockage, cycle time."""
+    return ticket_core(history, current_visits(history), as_of).select(*LIFECYCLE_COLUMNS)
 
 
-def ticket_windows(history: DataFrame, as_of=None) -> DataFrame:
+def ticket_windows(current: DataFrame, as_of=None) -> DataFrame:
     """Open interval of each ticket for e-mail matching: Created .. resolution (or as_of)."""
-    cur = current_visits(history)
     email = F.lower(F.trim("AssigneeEmail"))
-    return (cur.select("TicketKey", email.alias("window_email"), F.col("Created").alias("win_start"),
-                       F.coalesce("ResolutionDate", as_of_col(as_of)).alias("win_end"))
+    return (current.select("TicketKey", email.alias("window_email"), F.col("Created").alias("win_start"),
+                           F.coalesce("ResolutionDate", as_of_col(as_of)).alias("win_end"))
             .filter(F.col("window_email").isNotNull() & (F.col("window_email") != "")))
 
 
+def author_emails(commits: DataFrame) -> DataFrame:
+    """Author id -> smallest normalised e-mail used in its commits."""
+    return (commits.select("author", norm_email("email").alias("email_n"))
+            .filter(F.col("email_n").isNotNull())
+            .groupBy("author").agg(F.min("email_n").alias("author_email")))
+
+
+def _commit_points(commits: DataFrame) -> DataFrame:
+    return commits.filter(F.col("TicketKey").isNull()).select(
+        norm_email("email").alias("email_n"), F.col("date").alias("ts"), F.lit("c").alias("kind"),
+        F.lit(0).cast("long").alias("mt_cents"))
+
+
+def _mr_points(commits: DataFrame, mrs: DataFrame) -> DataFrame:
+    """Merge requests with their author's e-mail; merge time in hundredths of an
+    hour so sums and means stay exact."""
+    return (mrs.join(author_emails(commits), "author", "inner")
+            .filter(F.col("created_at").isNotNull())
+            .select(F.col("author_email").alias("email_n"), F.col("created_at").alias("ts"),
+                    F.lit("m").alias("kind"),
+                    F.round(F.col("merge_time_hours") * 100).cast("long").alias("mt_cents")))
+
+
+def _window_counts(current: DataFrame, points: DataFrame, kinds: list[str], as_of) -> DataFrame:
+    return count_points_in_windows(
+        ticket_windows(current, as_of), points, window_id="TicketKey", key="window_email",
+        start="win_start", end="win_end", ts="ts", point_key="email_n", value="mt_cents",
+        kind="kind", kinds=kinds)
+
+
+def _commits_by_key(commits: DataFrame) -> DataFrame:
+    return (commits.filter(F.col("TicketKey").isNotNull()).groupBy("TicketKey")
+            .agg(F.count(F.lit(1)).alias("nb_commits_key")))
+
+
 def commit_ticket_links(history: DataFrame, commits: DataFrame, as_of=None) -> DataFrame:
     """Commits per ticket: by the key in the title, plus key-less commits of the
     assignee's e-mail inside the ticket's open interval (a commit counts for every
     ticket whose interval holds it)."""
-    tickets = current_visits(history).select("TicketKey")
-    by_key = (commits.filter(F.col("TicketKey").isNotNull()).groupBy("TicketKey")
-              .agg(F.count(F.lit(1)).alias("nb_commits_key")))
-    points = commits.filter(F.col("TicketKey").isNull()).select(
-        norm_email("email").alias("email_n"), "date")
-    by_email = count_points_in_windows(
-        ticket_windows(history, as_of), points, window_id="TicketKey", key="window_email",
-        start="win_start", end="win_end", ts="date", point_key="email_n"
-    ).withColumnRenamed("n", "nb_commits_email")
-    out = (tickets.join(by_key, "TicketKey", "left").join(by_email, "TicketKey", "left")
+    current = current_visits(history)
+    by_email = _window_counts(current, _commit_points(commits), ["c"], as_of)
+    out = (current.select("TicketKey").join(_commits_by_key(commits), "TicketKey", "left")
+           .join(by_email, "TicketKey", "left")
            .select("TicketKey",
                    F.coalesce("nb_commits_key", F.lit(0)).cast("long").alias("nb_commits_key"),
-                   F.coalesce("nb_commits_email", F.lit(0)).cast("long").alias("nb_commits_email")))
+                   F.coalesce("n_c", F.lit(0)).cast("long").alias("nb_commits_email")))
     out = out.withColumn("nb_commits", F.col("nb_commits_key") + F.col("nb_commits_email"))
     return out.filter(F.col("nb_commits") > 0)
 
 
-def author_emails(commits: DataFrame) -> DataFrame:
-    """Author id -> smallest normalised e-mail used in its commits."""
-    return (commits.select("author", norm_email("email").alias("email_n"))
-            .filter(F.col("email_n").isNotNull())
-            .groupBy("author").agg(F.min("email_n").alias("author_email")))
-
-
 def mr_ticket_links(history: DataFrame, commits: DataFrame, mrs: DataFrame, as_of=None) -> DataFrame:
     """Merge requests per ticket by author e-mail and creation time, with their mean
-    merge time (summed in hundredths of an hour, so the mean is exact)."""
-    linked = (mrs.join(author_emails(commits), "author", "inner")
-              .filter(F.col("created_at").isNotNull())
-              .select(F.col("author_email").alias("email_n"), "created_at",
-                      F.round(F.col("merge_time_hours") * 100).cast("long").alias("mt_cents")))
-    counts = count_points_in_windows(
-        ticket_windows(history, as_of), linked, window_id="TicketKey", key="window_email",
-        start="win_start", end="win_end", ts="created_at", point_key="email_n", value="mt_cents")
-    return (counts.filter(F.col("n") > 0)
-            .select("TicketKey", F.col("n").alias("nb_mrs"),
-                    rnd(F.col("total") / F.col("n") / F.lit(100.0)).alias("avg_merge_time_hours")))
+    merge time."""
+    counts = _window_counts(current_visits(history), _mr_points(commits, mrs), ["m"], as_of)
+    return (counts.filter(F.col("n_m") > 0)
+            .select("TicketKey", F.col("n_m").alias("nb_mrs"),
+                    rnd(F.col("total_m") / F.col("n_m") / F.lit(100.0)).alias("avg_merge_time_hours")))
 
 
 def ticket_features_base(history: DataFrame, commits: DataFrame, mrs: DataFrame,
                          as_of=None) -> DataFrame:
-    """Ticket features without the project totals (those need the features first)."""
-    cur = current_visits(history).select(
-        "TicketKey", "ProjectKey", "Project", "IssueType", F.col("Status").alias("CurrentStatus"),
-        "StatusCategory", "Priority", "Assignee", "AssigneeEmail", "SprintState", "Created",
-        "ResolutionDate", parse_due_date("DueDate").alias("DueDate"))
-    life = ticket_lifecycle(history, as_of)
-    links_c = commit_ticket_links(history, commits, as_of).select("TicketKey", "nb_commits")
-    links_m = mr_ticket_links(history, commits, mrs, as_of)
-    df = (cur.join(life, "TicketKey").join(links_c, "TicketKey", "left")
-          .join(links_m, "TicketKey", "left"))
+    """Ticket features without the project totals (those need the features first).
+
+    Commit and merge-request links are counted against the ticket windows in one
+    pass; the current visits are derived once and feed both the ticket rows and
+    the windows.
+    """
+    current = current_visits(history)
+    core = ticket_core(history, current, as_of)
+    points = _commit_points(commits).unionByName(_mr_points(commits, mrs))
+    links = _window_counts(current, points, ["c", "m"], as_of)
+    df = core.join(_commits_by_key(commits), "TicketKey", "left").join(links, "TicketKey", "left")
     lead = F.col("lead_time_hours")
     risk = (40 * F.col("is_delayed") + 30 * F.col("was_blocked")
             + F.when(lead > 500, 20).when(lead > 200, 10).otherwise(0)
             + F.when(F.col("nb_status_changes") > 8, 10).otherwise(0)).cast("double")
+    n_m = F.coalesce("n_m", F.lit(0))
     df = df.withColumns({
-        "nb_commits": F.coalesce("nb_commits", F.lit(0)).cast("long"),
-        "nb_mrs": F.coalesce("nb_mrs", F.lit(0)).cast("long"),
-        "avg_merge_time_hours": F.coalesce("avg_merge_time_hours", F.lit(0.0)),
+        "nb_commits": (F.coalesce("nb_commits_key", F.lit(0)) + F.coalesce("n_c", F.lit(0))).cast("long"),
+        "nb_mrs": n_m.cast("long"),
+        "avg_merge_time_hours": F.when(n_m > 0, rnd(F.col("total_m") / n_m / F.lit(100.0)))
+                                 .otherwise(F.lit(0.0)),
     })
     df = df.withColumns({
         "data_source": F.when(F.col("nb_commits") > 0, "jira+git").otherwise("jira_only"),
-        "is_bug": (F.col("IssueType") == "Bug").cast("int"),
+        "is_bug": F.coalesce((F.col("IssueType") == "Bug").cast("int"), F.lit(0)),
         "month_year": F.date_format("Created", "yyyy-MM"),
         "risk_score": risk,
     })
-    df = df.withColumn("is_bug", F.coalesce("is_bug", F.lit(0)))
     return df.withColumn("risk_level", F.when(F.col("risk_score") >= config.RISK_HIGH, "High")
                          .when(F.col("risk_score") >= config.RISK_MEDIUM, "Medium").otherwise("Low"))
 
