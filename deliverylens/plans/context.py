@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverylens import config
-from deliverylens.plans import cleaning, features
+from deliverylens.plans import cleaning, dashboard, dora, features, identity, learning, warehouse
 from deliverylens.session import use_utc
 from deliverylens.sources.raw import RawTables
 
@@ -67,3 +67,72 @@ class Delivery:
     @cached_property
     def assignee_metrics(self) -> DataFrame:
         return features.assignee_metrics(self.features)
+
+    # Identity layer
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return identity.identity_candidates(self.features, self.commits)
+
+    @cached_property
+    def directory(self) -> DataFrame:
+        return identity.person_directory(self.candidates, self.raw.team_roster)
+
+    @cached_property
+    def aliases(self) -> DataFrame:
+        return identity.email_alias_map(self.candidates)
+
+    # DORA layer
+    @cached_property
+    def kpis(self) -> DataFrame:
+        return dora.dora_kpis(self.features, self.commits, self.mrs, self.runs, self.jobs)
+
+    @cached_property
+    def by_project(self) -> DataFrame:
+        return dora.dora_by_project(self.features, self.runs)
+
+    # Warehouse layer
+    @cached_property
+    def projects(self) -> DataFrame:
+        return warehouse.project_dimension(self.features)
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        return warehouse.status_dimension(self.history)
+
+    @cached_property
+    def sprints(self) -> DataFrame:
+        return warehouse.sprint_dimension(self.features)
+
+    @cached_property
+    def assignees(self) -> DataFrame:
+        return warehouse.assignee_dimension(self.directory, self.raw.team_roster, self.features, self.aliases)
+
+    @cached_property
+    def ticket_fact(self) -> DataFrame:
+        keys = warehouse.ticket_assignee_keys(self.features, self.aliases, self.assignees)
+        return warehouse.ticket_fact(self.features, self.projects, self.statuses, self.sprints, keys)
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        return warehouse.weekly_dora_snapshot(self.features, self.runs)
+
+    @cached_property
+    def initial_status(self) -> DataFrame:
+        return warehouse.project_initial_status(self.features, self.projects, self.raw.status_updates)
+
+    @cached_property
+    def project_list(self) -> DataFrame:
+        return dashboard.project_list(self.projects, self.initial_status, self.features)
+
+    def grid(self, grain: str, as_of=None) -> DataFrame:
+        return warehouse.project_grid(self.features, self.runs, self.projects, grain, as_of or self.as_of)
+
+    # Learning layer
+    @cached_property
+    def trained(self):
+        """(fitted pipeline, held-out metrics)."""
+        return learning.train_delay_model(self.features)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return learning.delay_scoring(self.trained[0], self.features)

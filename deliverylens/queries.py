@@ -7,11 +7,17 @@ of dashboard queries are keyword arguments with the documented defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deliverylens.plans import dora, people, temporal
-from deliverylens.plans.context import Delivery
+from deliverylens.plans import dashboard, dora, identity, learning, people, quality, run, temporal, warehouse
 from deliverylens.plans import features as fe
+from deliverylens.plans.context import Delivery
+from deliverylens.sources import sinks
+from deliverylens.sources.raw import raw_path
+from deliverylens.streaming import tables as stream_tables
 
 
 def _d(spark: SparkSession, root: str, as_of=None) -> Delivery:
@@ -197,3 +203,389 @@ def individual_period_metrics(spark, root, as_of=None, grain: str = "week") -> D
 def project_period_metrics(spark, root, as_of=None, grain: str = "week") -> DataFrame:
     d = _d(spark, root, as_of)
     return temporal.project_period_metrics(d.features, d.runs, grain)
+
+
+# Identities
+def identity_candidates(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).candidates
+
+
+def person_directory(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).directory
+
+
+def email_alias_map(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).aliases
+
+
+def person_metrics(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return identity.person_metrics(d.assignee_metrics, d.features, d.aliases, d.directory)
+
+
+def identity_overlap(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return identity.identity_overlap(d.features, d.commits, d.raw.team_roster, d.candidates)
+
+
+# Learning
+def delay_model_training(spark, root, as_of=None, model_path: str | None = None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return learning.train_delay_model(d.features, model_path)[1]
+
+
+def delay_model_cross_validation(spark, root, as_of=None) -> DataFrame:
+    return learning.cross_validation(_d(spark, root, as_of).features)
+
+
+def delay_feature_importance(spark, root, as_of=None) -> DataFrame:
+    return learning.feature_importance(_d(spark, root, as_of).trained[0])
+
+
+def _model(d: Delivery, model_path: str | None):
+    if model_path:
+        from pyspark.ml import PipelineModel
+        return PipelineModel.load(model_path)
+    return d.trained[0]
+
+
+def delay_scoring(spark, root, as_of=None, model_path: str | None = None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return learning.delay_scoring(_model(d, model_path), d.features)
+
+
+def project_delay_predictions(spark, root, as_of=None, model_path: str | None = None) -> DataFrame:
+    return learning.project_delay_predictions(delay_scoring(spark, root, as_of, model_path))
+
+
+def adhoc_delay_scoring(spark, root, as_of=None, model_path: str | None = None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return learning.adhoc_delay_scoring(_model(d, model_path), learning.open_ticket_requests(d.features))
+
+
+def prediction_summary(spark, root, as_of=None, model_path: str | None = None) -> DataFrame:
+    return learning.prediction_summary(project_delay_predictions(spark, root, as_of, model_path))
+
+
+# Warehouse
+def project_dimension(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).projects
+
+
+def status_dimension(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).statuses
+
+
+def sprint_dimension(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).sprints
+
+
+def assignee_dimension(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).assignees
+
+
+def ticket_fact(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).ticket_fact
+
+
+def deployment_fact(spark, root, as_of=None) -> DataFrame:
+    return warehouse.deployment_fact(_d(spark, root).runs)
+
+
+def commit_fact(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return warehouse.commit_fact(d.commits, d.features, d.projects, d.aliases, d.assignees)
+
+
+def weekly_dora_snapshot(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).snapshot
+
+
+def team_performance_fact(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return warehouse.team_performance_fact(d.ticket_fact, d.features)
+
+
+def project_month_grid(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).grid("month")
+
+
+def project_week_grid(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).grid("week")
+
+
+def project_budget(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return warehouse.project_budget(d.commits, d.features)
+
+
+def project_initial_status(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).initial_status
+
+
+def project_status_override(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return warehouse.project_status_override(d.raw.status_updates, d.projects)
+
+
+def on_demand_dora(spark, root, as_of=None, stored: DataFrame | None = None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    cf = warehouse.commit_fact(d.commits, d.features, d.projects, d.aliases, d.assignees)
+    return warehouse.on_demand_dora(d.raw.dora_requests, d.features, d.runs, d.by_project, cf, d.projects,
+                                    d.jobs, stored)
+
+
+def dora_project_upsert(spark, root, as_of=None) -> DataFrame:
+    """The monthly grid loaded as of 2025-06-30, then merged with the grid as of
+    as_of (2026-01-01 by default): the newer load wins per (project, month)."""
+    d = _d(spark, root, as_of)
+    stored = warehouse.stamped_grid(d.grid("month", dt.datetime(2025, 6, 30)), 1)
+    batch = warehouse.stamped_grid(d.grid("month"), 2)
+    return sinks.merge_newest(stored, batch, ["project_code", "month_start"], "loaded_at")
+
+
+def snapshot_history_load(spark, root, as_of=None) -> DataFrame:
+    """Two dated loads of the by-project table, aligned to the history schema; a
+    re-load of a date replaces that date."""
+    d = _d(spark, root, as_of)
+    first = warehouse.snapshot_rows(d.by_project, dt.date(2025, 12, 31)).withColumn("_v", F.lit(1))
+    second = warehouse.snapshot_rows(d.by_project, dt.date(2026, 1, 1)).withColumn("_v", F.lit(2))
+    return sinks.merge_newest(first, second, ["snapshot_date", "ProjectKey"], "_v").drop("_v")
+
+
+# Dashboard
+def status_history_page(spark, root, as_of=None, **params) -> DataFrame:
+    return dashboard.status_history_page(_d(spark, root).history, **params)
+
+
+def commit_page(spark, root, as_of=None, **params) -> DataFrame:
+    return dashboard.commit_page(_d(spark, root).commits, **params)
+
+
+def ci_run_page(spark, root, as_of=None, **params) -> DataFrame:
+    return dashboard.ci_run_page(_d(spark, root).runs, **params)
+
+
+def ci_status_summary(spark, root, as_of=None) -> DataFrame:
+    return dashboard.ci_status_summary(_d(spark, root).runs)
+
+
+def top_failing_jobs(spark, root, as_of=None, k=10) -> DataFrame:
+    return dashboard.top_failing_jobs(_d(spark, root).jobs, k)
+
+
+def ticket_page(spark, root, as_of=None, **params) -> DataFrame:
+    return dashboard.ticket_page(_d(spark, root, as_of).features, **params)
+
+
+def ticket_detail(spark, root, as_of=None, key=" pay-12 ") -> DataFrame:
+    return dashboard.ticket_detail(_d(spark, root, as_of).features, key)
+
+
+def project_ticket_stats(spark, root, as_of=None) -> DataFrame:
+    return dashboard.project_ticket_stats(_d(spark, root, as_of).features)
+
+
+def assignee_table(spark, root, as_of=None, sort="on_time_rate", direction="desc") -> DataFrame:
+    return dashboard.assignee_table(_d(spark, root, as_of).assignee_metrics, sort, direction)
+
+
+def lead_time_percentiles(spark, root, as_of=None) -> DataFrame:
+    return dashboard.lead_time_percentiles(_d(spark, root, as_of).features)
+
+
+def risk_distribution(spark, root, as_of=None) -> DataFrame:
+    return dashboard.risk_distribution(_d(spark, root, as_of).features)
+
+
+def project_monthly_activity(spark, root, as_of=None) -> DataFrame:
+    return dashboard.project_monthly_activity(_d(spark, root, as_of).features)
+
+
+def top_blocked_tickets(spark, root, as_of=None, limit=20) -> DataFrame:
+    return dashboard.top_blocked_tickets(_d(spark, root, as_of).features, limit)
+
+
+def weekly_failure_rate(spark, root, as_of=None) -> DataFrame:
+    return dashboard.weekly_failure_rate(_d(spark, root).runs)
+
+
+def date_range(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.date_range(d.features, d.as_of)
+
+
+def dashboard_kpis(spark, root, as_of=None, date_from=dt.date(2025, 1, 1), date_to=dt.date(2025, 6, 30)) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.dashboard_kpis(d.snapshot, d.features, date_from, date_to)
+
+
+def project_status_counts(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.project_status_counts(d.initial_status, d.features)
+
+
+def created_resolved_by_month(spark, root, as_of=None, date_from=None, date_to=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.created_resolved_by_month(d.features, date_from, date_to, d.as_of)
+
+
+def weekly_dora_series(spark, root, as_of=None, date_from=None, date_to=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.weekly_dora_series(d.snapshot, date_from, date_to, d.as_of)
+
+
+def threshold_alerts(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.threshold_alerts(d.kpis, d.features)
+
+
+def team_kpis(spark, root, as_of=None, team="Squad Data") -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.team_kpis(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))
+
+
+def team_radar(spark, root, as_of=None, team="Squad Data") -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.team_radar(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))
+
+
+def member_load(spark, root, as_of=None, team=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.member_load(d.features, d.ticket_fact, d.assignees, team)
+
+
+def sprint_velocity(spark, root, as_of=None, project="PAY") -> DataFrame:
+    return dashboard.sprint_velocity(_d(spark, root, as_of).features, project)
+
+
+def active_sprint_total(spark, root, as_of=None) -> DataFrame:
+    return dashboard.active_sprint_total(_d(spark, root, as_of).features)
+
+
+def project_list(spark, root, as_of=None) -> DataFrame:
+    return _d(spark, root, as_of).project_list
+
+
+def project_kpis(spark, root, as_of=None, project="LAKE", date_from=dt.date(2024, 1, 1),
+                 date_to=dt.date(2024, 12, 31)) -> DataFrame:
+    return dashboard.project_kpis(_d(spark, root, as_of).features, project, date_from, date_to)
+
+
+def project_failing_jobs(spark, root, as_of=None, project="RISK") -> DataFrame:
+    d = _d(spark, root)
+    return dashboard.project_failing_jobs(d.jobs, d.runs, project)
+
+
+def planned_effort(spark, root, as_of=None) -> DataFrame:
+    return dashboard.planned_effort(_d(spark, root, as_of).features)
+
+
+def project_dora_row(spark, root, as_of=None, project="apay") -> DataFrame:
+    return dashboard.project_dora_row(_d(spark, root, as_of).by_project, project)
+
+
+def on_time_gauge(spark, root, as_of=None) -> DataFrame:
+    return dashboard.on_time_gauge(_d(spark, root, as_of).features)
+
+
+def project_monthly_trend(spark, root, as_of=None, project="CRM") -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.project_monthly_trend(d.features, project, d.as_of)
+
+
+def personnel_list(spark, root, as_of=None) -> DataFrame:
+    return dashboard.personnel_list(_d(spark, root, as_of).directory)
+
+
+def person_kpis(spark, root, as_of=None, person_id=1) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.person_kpis(d.features, d.commits, d.aliases, d.directory, person_id)
+
+
+def person_task_types(spark, root, as_of=None, person_id=1) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.person_task_types(d.features, d.aliases, d.directory, person_id)
+
+
+def person_monthly_trend(spark, root, as_of=None, person_id=1) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.person_monthly_trend(d.features, d.aliases, d.directory, person_id, d.as_of)
+
+
+def person_peers(spark, root, as_of=None, person_id=1) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.person_peers(d.features, d.aliases, d.directory, person_id)
+
+
+def dora_project_month_view(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.dora_project_view(d.grid("month"), d.projects, "month")
+
+
+def dora_project_week_view(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return dashboard.dora_project_view(d.grid("week"), d.projects, "week")
+
+
+def project_finder(spark, root, as_of=None, q="pay", domain=None, status="Actif") -> DataFrame:
+    return dashboard.project_finder(_d(spark, root, as_of).project_list, q, domain, status)
+
+
+def teams_list(spark, root, as_of=None) -> DataFrame:
+    return dashboard.teams_list(_d(spark, root, as_of).assignees)
+
+
+# Quality
+def _six_raw(d: Delivery) -> dict:
+    return {t: d.raw[t] for t in ["ticket_history", "git_commits", "merge_requests", "ci_pipelines",
+                                  "ci_jobs", "team_roster"]}
+
+
+def input_quality_report(spark, root, as_of=None) -> DataFrame:
+    return quality.input_quality_report(_six_raw(_d(spark, root)))
+
+
+def key_uniqueness_check(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return quality.key_uniqueness_check([
+        ("clean_git_commits", "sha", d.commits), ("clean_merge_requests", "mr_id", d.mrs),
+        ("clean_ci_runs", "pipeline_id", d.runs), ("clean_ci_jobs", "job_id", d.jobs),
+        ("ticket_features", "TicketKey", d.features)])
+
+
+def feature_invariants(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return quality.feature_invariants(d.features, d.commits)
+
+
+def load_reconciliation(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root)
+    return quality.load_reconciliation(
+        _six_raw(d), {"ticket_history": d.history, "git_commits": d.commits, "merge_requests": d.mrs,
+                      "ci_pipelines": d.runs, "ci_jobs": d.jobs})
+
+
+def table_row_inventory(spark, root, as_of=None) -> DataFrame:
+    return run.row_inventory(run.all_tables(_d(spark, root, as_of)))
+
+
+def delivery_analytics_run(spark, root, as_of=None, output: str | None = None) -> DataFrame:
+    return run.delivery_analytics_run(spark, root, output, as_of)
+
+
+# Streaming
+def streaming_commit_ingest(spark, root, as_of=None, base: str | None = None) -> DataFrame:
+    out = run.scratch_folder(spark, "streaming_commit_ingest", base)
+    return stream_tables.commit_ingest(spark, raw_path(root, "git_commits"), out + "/table", out + "/progress")
+
+
+def streaming_ticket_current_state(spark, root, as_of=None, base: str | None = None) -> DataFrame:
+    out = run.scratch_folder(spark, "streaming_ticket_current_state", base)
+    return stream_tables.ticket_current_state(spark, raw_path(root, "ticket_history"), out + "/table",
+                                              out + "/progress")
+
+
+def streaming_weekly_ci_trend(spark, root, as_of=None, base: str | None = None) -> DataFrame:
+    out = run.scratch_folder(spark, "streaming_weekly_ci_trend", base)
+    return stream_tables.weekly_ci_trend(spark, raw_path(root, "ci_pipelines"), out + "/table", out + "/progress")

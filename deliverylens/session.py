@@ -27,6 +27,7 @@ def get_session(app_name: str = "deliverylens", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", os.environ.get("DELIVERYLENS_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
     return use_utc(spark)
