@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deliverylens import config
 from deliverylens.functions.periods import week_start
 from deliverylens.functions.numeric import count_if, share_pct
 from deliverylens.operators.dedup import keep_first, total_order
@@ -35,9 +36,14 @@ def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None) ->
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+    """Parquet files arriving in a folder; a path naming one file reads the files of
+    its folder with that name."""
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
+    if path.endswith(".parquet"):
+        folder, name = os.path.split(path.rstrip("/"))
+        return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(path)
 
 
@@ -77,7 +83,6 @@ def _merge_visits(stored: DataFrame | None, visits: DataFrame) -> DataFrame:
 def current_state(visits: DataFrame) -> DataFrame:
     """Per ticket, the visit with the latest entry (ties: current flag first, then
     greatest status; a visit without entry counts only when it is the only kind)."""
-    from deliverylens import config
     cur = F.col("IsCurrent").isin(*config.IS_CURRENT_TRUE)
     order = total_order(visits, [F.col("StatusEntryDate").desc_nulls_last(), cur.desc(),
                                  F.col("Status").desc_nulls_last()])
@@ -116,7 +121,6 @@ def _merge_runs(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def weekly_from_runs(raw_runs: DataFrame) -> DataFrame:
     """Weekly trend from raw pipeline rows already reduced to one row per id."""
-    from deliverylens import config
     r = raw_runs.withColumn("status", F.lower(F.trim("status"))).filter(F.col("status").isin(*config.PIPELINE_STATUSES))
     r = r.withColumn("is_production", F.coalesce(F.col("ref").rlike(config.PRODUCTION_REF_PATTERN), F.lit(False)))
     return r.groupBy(week_start("created_at").alias("week_start")).agg(
