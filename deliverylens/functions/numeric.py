@@ -11,8 +11,12 @@ def _c(c: Column | str) -> Column:
 
 
 def rnd(c: Column | str, digits: int = 2) -> Column:
-    """Round half up on the decimal value as written (140.515 -> 140.52)."""
-    return F.round(_c(c).cast("double"), digits)
+    """Round half up on the decimal value (140.515 -> 140.52).
+
+    The double is first fixed to 6 decimals, so a mean that lands a hair below a
+    tie through binary error (5.8149999999 for 5.815) still rounds up.
+    """
+    return F.round(_c(c).cast("double").cast("decimal(38,6)"), digits).cast("double")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
