@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.llm import byte_bpe, decontamination, language, quality, sharding, simhash
+from deliverylens.llm import byte_bpe, decontamination, language, quality, sharding, simhash, token_files
+from deliverylens.llm.staging import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,6 +78,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("leaks.items", ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
+def word_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in files of compressed token ids."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as definition:
+        path = new_folder(spark, "tokens")
+        token_files.write_tokens(_table(spark, folder, "documents"), path, definition.read())
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
 def byte_ranks(tokenizer_dir: str | None = None) -> byte_bpe.Ranks:
     """The byte-level vocabulary in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
     return byte_bpe.Ranks.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
