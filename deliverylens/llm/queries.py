@@ -11,7 +11,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.llm import byte_bpe, decontamination, language, quality, sharding, simhash, token_files
+from deliverylens.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    licenses,
+    pseudo_likelihood,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    vectors,
+)
 from deliverylens.llm.staging import new_folder
 
 
@@ -68,6 +79,27 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), words=3, distance=2)
 
 
+def word_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a network trained on all of them."""
+    documents = _table(spark, folder, "documents")
+    counts = pseudo_likelihood.count_tokens(documents)
+    found = pseudo_likelihood.score(F.col("text"), documents, counts, pseudo_likelihood.train(documents, counts))
+    return (documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+            .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document states, with the places of the statements."""
+    found = _table(spark, folder, "documents").select("doc_id", licenses.licenses(F.col("text")).alias("statements"))
+    return found.select("doc_id", F.size("statements").alias("n_statements"),
+                        F.array_sort(F.array_distinct("statements.license")).alias("licenses"), "statements")
+
+
+def vector_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate class of every embedding."""
+    return vectors.near_duplicates(_table(spark, folder, "embeddings"), threshold=0.95)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")

@@ -71,11 +71,14 @@ class _Model:
         width[int(width.argmax())] += (1 << _COUNT_BITS) - int(width.sum())
         self.width = width.astype(_U)
         self.start = (np.cumsum(width) - width).astype(_U)
-        self.owner = np.repeat(np.arange(ALPHABET, dtype=np.int32), width)
         shares = self.outcomes / self.outcomes.sum(axis=1, keepdims=True) * ((1 << _SHARE_BITS) - 3)
         self.two = 1 + shares[:, 0].astype(np.int64)
         self.one = 1 + shares[:, 1].astype(np.int64)
 
+    def owner(self) -> np.ndarray:
+        """The id at each place of the order-0 range."""
+        return np.repeat(np.arange(ALPHABET, dtype=np.int32), self.width.astype(np.int64))
+
     @staticmethod
     def pair(older: np.ndarray, newer: np.ndarray) -> np.ndarray:
         return (older * 40_503 + newer * 26_821) & (_PAIRS - 1)
@@ -205,6 +208,7 @@ def _decode_lanes(table: np.ndarray, flat: np.ndarray, lengths: np.ndarray) -> N
     total, counts = _U(_COUNT_BITS + _SHARE_BITS), _U(_COUNT_BITS)
     most = _U((1 << (_COUNT_BITS + _SHARE_BITS)) - 1)
     for start, stop in _steps(steps):
+        owner = model.owner()
         for step in range(start, stop):
             by_two, by_one, two, one = model.contexts(table[step], table[step + 1])
             first, second = two.astype(_U) << counts, (two + one).astype(_U) << counts
@@ -212,7 +216,7 @@ def _decode_lanes(table: np.ndarray, flat: np.ndarray, lengths: np.ndarray) -> N
             unit = size >> total
             place = np.minimum((code - low) // unit, most)
             slot = np.where(place >= second, place - second, _U(0)) // rest
-            plain = model.owner[np.minimum(slot, _U((1 << _COUNT_BITS) - 1)).astype(np.int64)]
+            plain = owner[np.minimum(slot, _U((1 << _COUNT_BITS) - 1)).astype(np.int64)]
             in_two, in_one = place < first, place < second
             now = np.where(in_two, by_two, np.where(in_one, by_one, plain))
             begin = np.where(in_two, _U(0), np.where(in_one, first, second + model.start[plain] * rest))

@@ -57,7 +57,10 @@ def token_ids(texts: list[str | None], tokenizer: Tokenizer, end: int = END) ->
     numbers = _Numbers()
     places = [np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces))
               for pieces in ((text or "").replace("\n", " ").split(" ") for text in texts)]
-    found = [piece.ids for piece in tokenizer.encode_batch_fast(list(numbers), add_special_tokens=False)]
+    pieces = list(numbers)
+    # In slices, as the tokenizer's results take far more memory than the ids.
+    found = [piece.ids for i in range(0, len(pieces), 4_096)
+             for piece in tokenizer.encode_batch_fast(pieces[i:i + 4_096], add_special_tokens=False)]
     found.append([end])
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     pool = np.fromiter(itertools.chain.from_iterable(found), np.int32, int(sizes.sum()))
