@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text that are encoded together; bounds a task's memory.
-PORTION = 24_000_000
+PORTION = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -84,16 +84,16 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def replay_merges(words: list[bytes], ranks: Ranks) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all words, one after the other, and how many each word has."""
-    single = np.zeros(256, dtype=np.int64)
+    single = np.zeros(256, dtype=np.int32)
     for rank, token in enumerate(ranks.tokens):
         if len(token) == 1:
             single[token[0]] = rank
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     n = int(lengths.sum())
-    word = np.repeat(np.arange(len(words)), lengths)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     # Place n stands for "no neighbour"; its token -1 is in no pair.
-    token = np.append(single[np.frombuffer(b"".join(words), dtype=np.uint8)], -1)
-    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    token = np.append(single[np.frombuffer(b"".join(words), dtype=np.uint8)], np.int32(-1))
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
     ends = np.cumsum(lengths)
     after[ends - 1] = n
     before[ends - lengths] = n
@@ -101,7 +101,10 @@ def replay_merges(words: list[bytes], ranks: Ranks) -> tuple[np.ndarray, np.ndar
         after[n] = before[n] = n
 
     # rank[i]: what the pair that begins at place i merges into. index: places by that rank.
-    rank = np.append(ranks.rank_of(token[:n], token[after[:n]]), -1)
+    rank = np.full(n + 1, -1, dtype=np.int32)
+    for i in range(0, n, 1 << 20):
+        part = slice(i, min(n, i + (1 << 20)))
+        rank[part] = ranks.rank_of(token[part], token[after[part]])
     index: dict[int, list[np.ndarray]] = defaultdict(list)
     waiting: list[int] = []
 
@@ -116,7 +119,7 @@ def replay_merges(words: list[bytes], ranks: Ranks) -> tuple[np.ndarray, np.ndar
                     heapq.heappush(waiting, r)
                 index[r].append(places[start:stop])
 
-    file(np.arange(n))
+    file(np.arange(n, dtype=np.int32))
     while waiting:
         r = heapq.heappop(waiting)
         filed = index.pop(r)
@@ -154,7 +157,7 @@ def _leftmost(places: np.ndarray, after: np.ndarray) -> np.ndarray:
         if place != taken:
             kept.append(place)
             taken = following
-    return np.array(kept)
+    return np.array(kept, dtype=np.int32)
 
 
 class Encoder:
@@ -168,7 +171,7 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the number of ids of each."""
         numbers = _Numbers()
-        places = [np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
+        places = [np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
                   for found in (self.matches(text or "") for text in texts)]
         words = [word.encode("utf-8", "replace") for word in numbers]
         # A word that is a token by itself stays whole.
@@ -180,10 +183,17 @@ class Encoder:
         starts = np.arange(len(words)) + len(ids)
         starts[split] = np.cumsum(counts) - counts
         pool = np.concatenate((ids, whole)).astype(np.int32)
-        flat = np.concatenate(places) if places else np.empty(0, np.int64)
+        flat = np.concatenate([*places, np.empty(0, np.int32)])
         owner = np.repeat(np.arange(len(places)), [len(x) for x in places])
         lengths = np.bincount(owner, weights=sizes[flat], minlength=len(places)).astype(np.int64)
-        return pool[_ranges(starts[flat], sizes[flat])], lengths
+        ids = np.empty(int(lengths.sum()), np.int32)
+        done = 0
+        for i in range(0, len(flat), 1 << 19):
+            some = flat[i:i + (1 << 19)]
+            found = pool[_ranges(starts[some], sizes[some])]
+            ids[done:done + len(found)] = found
+            done += len(found)
+        return ids, lengths
 
 
 def encode(text: Column, ranks: Ranks, spark: SparkSession, portion: int = PORTION) -> Column:

@@ -24,7 +24,7 @@ END = 2
 #: A block takes documents until it has so many ids.
 BLOCK = 1 << 20
 #: Characters of text that are tokenised together; bounds a task's memory.
-PORTION = 24_000_000
+PORTION = 16_000_000
 
 
 #: The tokenizer that this process used last; loading one takes as long as using it on many texts.
