@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text that are encoded together; bounds a task's memory.
-PORTION = 8_000_000
+PORTION = 5_000_000
 
 
 @dataclass(frozen=True)
