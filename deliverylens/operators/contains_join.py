@@ -1,39 +1,24 @@
-"""Join rows whose text contains a key of a small key table (substring theta join)."""
+"""Join rows whose text contains a key of another table (substring theta join)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Key tables up to this many rows are broadcast; the count is checked first.
-BROADCAST_MAX_KEYS = 50_000
 
-
-def contains_join(big: DataFrame, text: str, keys: DataFrame, key: str,
-                  max_broadcast_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
+def contains_join(big: DataFrame, text: str, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``big`` paired with every key of ``keys`` that occurs in ``text``.
 
-    One row of ``big`` may match several keys ('PAY' also occurs in 'APAY'). The key
-    table is de-duplicated and its size checked: when small it is broadcast and the
-    match is a nested loop inside each task of ``big`` (no shuffle of ``big``).
-    Beyond the bound every substring of ``text`` whose length is a key length is
-    generated and joined by equality, which shuffles but never pairs all rows.
+    One row may match several keys ('PAY' also occurs in 'APAY'); a key that occurs
+    twice in a text gives one pair. Each row is spread over its different substrings
+    of the keys' lengths, which meet the keys by equality. Rows that repeat stay
+    apart, null and empty keys match nothing, and Spark chooses the kind of join by
+    the measured size of the key table.
     """
     k = keys.select(F.col(key)).filter(F.col(key).isNotNull() & (F.length(key) > 0)).distinct()
-    stats = k.agg(F.count(F.lit(1)).alias("n"), F.min(F.length(key)).alias("lo"),
-                  F.max(F.length(key)).alias("hi")).first()
-    if stats["n"] <= max_broadcast_keys:
-        return big.join(F.broadcast(k), F.col(text).contains(F.col(key)), "inner")
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    lengths = F.sequence(F.lit(lo), F.lit(hi))
-    size = F.length(text)
-    with_subs = big.withColumn("_sub", F.explode(F.flatten(F.transform(
-        lengths, lambda n: F.transform(
-            F.filter(F.sequence(F.lit(1), F.greatest(size, F.lit(1))),
-                     lambda i: i + n - 1 <= size),
-            lambda i: F.substring(F.col(text), i, n))))))
-    with_subs = with_subs.filter(F.col("_sub").isNotNull() & (F.length("_sub") > 0))
-    # The same key can occur twice in one text: keep one pair.
-    cols = big.columns
-    joined = with_subs.join(k, with_subs["_sub"] == k[key], "inner").drop("_sub")
-    return joined.dropDuplicates(cols + [key])
+    lengths = k.select(F.collect_set(F.length(key))).scalar()
+    spread = big.withColumn("_n", F.explode(lengths)).filter(F.col("_n") <= F.length(text))
+    starts = F.sequence(F.lit(1), F.length(text) - F.col("_n") + 1)
+    pieces = F.array_distinct(F.transform(starts, lambda i: F.substring(F.col(text), i, F.col("_n"))))
+    spread = spread.withColumn("_piece", F.explode(pieces))
+    return spread.join(k, spread["_piece"] == k[key]).drop("_piece", "_n")

@@ -2,7 +2,7 @@
 
 A window partitioned only by the group key sorts a whole group in one task; with a
 group holding a third of all rows that task is the job. Rows are first split into
-calendar-month buckets: inside a bucket ``lead`` gives the successor; the last row
+calendar-day buckets: inside a bucket ``lead`` gives the successor; the last row
 of a bucket takes the first row of the group's next non-empty bucket, found on a
 table with one row per (group, bucket).
 """
@@ -18,7 +18,7 @@ def with_successor(df: DataFrame, group: list[str], ts: str, tie: str, cols: lis
     """Add ``next_<c>`` for every c in ``cols``: the value on the row that immediately
     follows in order (ts, tie) within ``group`` (an empty list means one global
     order). Null on the last row. ``ts`` must be non-null."""
-    bucket = bucket if bucket is not None else F.date_trunc("month", F.col(ts))
+    bucket = bucket if bucket is not None else F.date_trunc("day", F.col(ts))
     b = df.withColumn("_bk", bucket)
     keys = list(group) + ["_bk"]
     w = Window.partitionBy(*keys).orderBy(ts, tie)

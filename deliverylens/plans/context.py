@@ -15,6 +15,7 @@ from deliverylens import config
 from deliverylens.plans import cleaning, dashboard, dora, features, identity, learning, warehouse
 from deliverylens.session import use_utc
 from deliverylens.sources.raw import RawTables
+from deliverylens.sources.staging import staged
 
 
 class Delivery:
@@ -25,6 +26,18 @@ class Delivery:
         self.root = root
         self.as_of = as_of or config.DEFAULT_AS_OF
         self.raw = RawTables(spark, root, fmt)
+        #: All tables come from a finished run, so none needs to be written again.
+        self.complete = False
+
+    def stored(self, *tables: str) -> Delivery:
+        """Write the named tables to the shared folder and read them from there.
+
+        For jobs that use a table many times over: it is computed once, plans stay
+        small, and each use reads only its own columns.
+        """
+        for name in () if self.complete else tables:
+            self.__dict__[name] = staged(getattr(self, name), name)
+        return self
 
     # Cleaned layer
     @cached_property

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylens import config
@@ -535,3 +535,19 @@ def person_peers(features: DataFrame, aliases: DataFrame, directory: DataFrame,
     chosen = chosen.unionByName(people.filter(F.col("id") == int(person_id))).dropDuplicates(["id"])
     return chosen.select("id", "nom", "tickets", "done", "on_time_rate", "avg_lead",
                          (F.col("id") == int(person_id)).alias("is_current")).orderBy(F.col("done").desc(), "id")
+
+
+def projects_by_completion(projects: DataFrame) -> DataFrame:
+    """Projects ranked by their share of finished tickets."""
+    order = Window.orderBy(F.col("completion_rate").desc(), F.col("ProjectKey").asc_nulls_last())
+    return projects.select(F.row_number().over(order).cast("int").alias("rank"), "ProjectKey", "nb_tickets_total", "nb_tickets_done",
+                           "completion_rate").orderBy("rank")
+
+
+def assignee_detail(features: DataFrame, metrics: DataFrame, name: str) -> DataFrame:
+    """An assignee's tickets, longest lead time first, with the assignee's own metrics."""
+    own = features.filter(F.lower("Assignee") == name.lower())
+    return own.join(metrics, "Assignee").select(
+        "TicketKey", "Assignee", "nb_tickets_assigned", "nb_tickets_deployed_person", "avg_lead_time_person", "on_time_rate", "ProjectKey",
+        "CurrentStatus", "IssueType", "lead_time_hours", "cycle_time_hours", "is_delayed", "was_blocked", "risk_score", "risk_level",
+    ).orderBy(F.col("lead_time_hours").desc_nulls_last(), "TicketKey")

@@ -13,6 +13,7 @@ from deliverylens import config
 from deliverylens.functions.numeric import rnd
 from deliverylens.functions.text import (canon_name, display_name_from_email, domain_department,
                                          domain_rank, email_is_valid, first_line, norm_email)
+from deliverylens.operators.numbering import numbered
 
 SOURCE_RANK = {"git+jira": 1, "jira": 2, "git": 3}
 
@@ -75,8 +76,7 @@ def person_directory(candidates: DataFrame, roster: DataFrame) -> DataFrame:
         F.coalesce("r_department", "r_team", "_dom_dept").alias("departement"),
         F.coalesce("r_team", "r_department").alias("equipe"))
     rank = F.when(F.col("source") == "git+jira", 1).when(F.col("source") == "jira", 2).otherwise(3)
-    # The directory has one row per person: a single ordered numbering is small.
-    return people.withColumn("id", F.row_number().over(Window.orderBy(rank, F.col("email"))).cast("int")) \
+    return numbered(people, "id", [rank, F.substring("email", 1, 3)], [F.col("email")]) \
         .select("id", "email", "nom", "departement", "equipe", "source")
 
 

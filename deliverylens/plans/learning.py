@@ -65,7 +65,8 @@ def class_weighted(train: DataFrame) -> DataFrame:
     return train.join(counts, "label").withColumn("weight", total / (2.0 * F.col("_nc"))).drop("_nc")
 
 
-def delay_pipeline() -> Pipeline:
+def delay_pipeline(issue_types: int) -> Pipeline:
+    """``issue_types``: number of types in the training rows; the forest needs a bin for each."""
     imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
     return Pipeline(stages=[
         Imputer(strategy="median", inputCols=NUMERIC_FEATURES, outputCols=imputed),
@@ -73,12 +74,14 @@ def delay_pipeline() -> Pipeline:
                       stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=imputed + ["issue_type_idx"], outputCol="features"),
         RandomForestClassifier(numTrees=200, maxDepth=10, minInstancesPerNode=5, weightCol="weight",
-                               labelCol="label", featuresCol="features", seed=SEED, maxBins=64),
+                               labelCol="label", featuresCol="features", seed=SEED,
+                               maxBins=max(64, issue_types + 2)),
     ])
 
 
 def fit(train: DataFrame) -> PipelineModel:
-    return delay_pipeline().fit(class_weighted(train))
+    issue_types = train.select(F.countDistinct(CATEGORY)).first()[0]
+    return delay_pipeline(issue_types).fit(class_weighted(train))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

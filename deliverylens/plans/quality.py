@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from deliverylens import config
 from deliverylens.functions.numeric import count_if, pct, rnd
 from deliverylens.plans.cleaning import dedup_ticket_visits
+from deliverylens.sources.raw import raw_path
 from deliverylens.sources.schemas import RAW_KEYS
 
 # Expected vocabulary per (table, column), applied after the given normalisation.
@@ -29,9 +30,6 @@ def input_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
     values, passed. One aggregate pass per table."""
     out = None
     for table, df in raw.items():
-        key = RAW_KEYS.get(table)
-        if key and key not in df.columns:
-            raise MissingKeyColumn(f"{table} lacks its key column {key}")
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in df.columns:
             aggs.append(count_if(F.col(c).isNull()).alias(f"n__{c}"))
@@ -117,3 +115,39 @@ def load_reconciliation(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]
     out = out.withColumn("dropped", F.col("distinct_keys") - F.col("loaded_rows"))
     return out.withColumn("passed", (F.abs("dropped") <= 5)
                           | (F.try_divide(F.col("dropped").cast("double"), F.col("distinct_keys")) <= 0.05))
+
+
+def load_content_report(history: DataFrame, commits: DataFrame, runs: DataFrame, jobs: DataFrame, features: DataFrame) -> DataFrame:
+    """What a load holds: unknown tickets, linked and production shares, and the spread of
+    statuses, risk levels and scores."""
+    no_verdict = F.lit(None).cast("boolean")
+
+    def row(df: DataFrame, measure: str, item: str, value, passed=no_verdict) -> DataFrame:
+        return df.agg(value.cast("double").alias("value"), passed.alias("passed")).select(
+            F.lit(measure).alias("measure"), F.lit(item).alias("item"), "value", "passed")
+
+    def share(condition):
+        return F.avg(F.when(condition, 100.0).otherwise(0.0))
+    n = F.count(F.lit(1))
+    outside = features.join(history.select("TicketKey").distinct(), "TicketKey", "left_anti")
+    parts = [row(outside, "tickets_outside_tracker", "", n, n == 0),
+             row(commits, "linked_commit_pct", "", share(F.col("TicketKey").isNotNull())),
+             row(runs, "production_pct", "", share(F.col("is_production")), n > 0)]
+    scores = features.agg(*[f("risk_score").cast("double").alias(name) for name, f in (("min", F.min), ("max", F.max), ("mean", F.avg))])
+    parts.append(scores.select(F.lit("risk_score").alias("measure"), F.expr("stack(3, 'min', min, 'max', max, 'mean', mean) AS (item, value)"))
+                 .withColumn("passed", no_verdict))
+    for measure, df, column in (("ticket_status", features, "CurrentStatus"), ("risk_level", features, "risk_level"), ("job_status", jobs, "status")):
+        parts.append(df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("item")).agg(n.cast("double").alias("value"))
+                     .select(F.lit(measure).alias("measure"), "item", "value", no_verdict.alias("passed")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def require_keys(spark, root: str, tables: list[str]) -> None:
+    """Fail if a raw extract lacks its key column. Reads the files' own schemas, as the
+    explicit ones supply missing columns as nulls."""
+    for table in tables:
+        if RAW_KEYS[table] not in spark.read.parquet(raw_path(root, table)).columns:
+            raise MissingKeyColumn(f"{table} lacks its key column {RAW_KEYS[table]}")

@@ -2,44 +2,37 @@
 warehouse, each stage written as a table and read back by the next one.
 
 Writing every stage cuts the lineage (a lost executor only recomputes from the
-last written table) and makes the run resumable: a stage whose table is complete
-(``_SUCCESS`` present) is not computed again, so a rerun after a failure starts at
-the first missing stage.
+last written table) and makes the run resumable. Runs are numbered folders. A new
+call goes on with the last run only if that is unfinished and read the same input
+files; otherwise it starts a run of its own, and older tables stay as they were.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
-import uuid
+import warnings
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens import config
-from deliverylens.plans import dora, learning, people, quality, warehouse
-from deliverylens.plans import identity
+from deliverylens.plans import cleaning, dora, identity, learning, people, quality, temporal, warehouse
 from deliverylens.plans.context import Delivery
-from deliverylens.sources.sinks import write_table
+from deliverylens.session import checkpoint_root
+from deliverylens.sources.raw import raw_path
+from deliverylens.sources.sinks import list_files, write_table
 
 RAW_TABLES = ["ticket_history", "git_commits", "merge_requests", "ci_pipelines", "ci_jobs", "team_roster"]
 
 
-def shared_base(spark: SparkSession, base: str | None = None) -> str:
-    """Where job outputs and progress go: the given folder, else the shared
-    ``spark.checkpoint.dir``, else the session's table warehouse folder."""
-    if base:
-        return base.rstrip("/")
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        v = spark.conf.get(key, None)
-        if v:
-            return v.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+def job_folder(spark: SparkSession, job: str, root: str, base: str | None = None) -> str:
+    """Where a job keeps its output and progress for one input, the same on every call.
 
-
-def scratch_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
-    """A new folder for one run of a job (never reused, never removed here)."""
-    return f"{shared_base(spark, base)}/deliverylens/{name}/{uuid.uuid4().hex}"
+    Below ``base`` if given, else below the shared folder in ``spark.checkpoint.dir``.
+    """
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{(base or checkpoint_root(spark)).rstrip('/')}/deliverylens/{job}-{tag}"
 
 
 def all_tables(d: Delivery) -> dict[tuple[str, str], DataFrame]:
@@ -83,77 +76,153 @@ def row_inventory(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
     return out
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+class FailedChecks(RuntimeError):
+    """The features of a run break an invariant."""
+
+
+#: Tables that a finished run offers to later queries, by their name in ``Delivery``.
+STAGES = {
+    "history": "clean_ticket_history", "commits": "clean_git_commits", "mrs": "clean_merge_requests", "runs": "clean_ci_runs",
+    "jobs": "clean_ci_jobs", "features": "ticket_features", "project_metrics": "project_metrics", "assignee_metrics": "assignee_metrics",
+    "candidates": "identity_candidates", "directory": "person_directory", "aliases": "email_alias_map", "kpis": "dora_kpis",
+    "by_project": "dora_by_project", "projects": "project_dimension", "statuses": "status_dimension", "sprints": "sprint_dimension",
+    "assignees": "assignee_dimension", "ticket_fact": "ticket_fact", "snapshot": "weekly_dora_snapshot",
+}
+LAST = "table_row_inventory"
+
+
+def _fingerprint(spark: SparkSession, root: str, as_of) -> str:
+    """Changes whenever a raw file is added, removed or rewritten."""
+    files = [f for t in RAW_TABLES for f in list_files(spark, raw_path(root, t))]
+    return hashlib.sha1(repr((str(as_of), sorted(files))).encode()).hexdigest()
 
 
 class StagedRun:
-    """Writes stage tables under one output folder and reads them back."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        self.spark, self.output = spark, output.rstrip("/")
-
-    def stage(self, name: str, build) -> DataFrame:
-        path = f"{self.output}/{name}"
-        if not _complete(self.spark, path):
-            write_table(build(), path)
-        return self.spark.read.parquet(path)
-
-
-class _StagedDelivery(Delivery):
-    """Delivery whose cleaned and feature layers come from written stage tables."""
-
-    def __init__(self, spark, root, as_of, staged: StagedRun):
-        super().__init__(spark, root, as_of)
-        base = Delivery(spark, root, as_of)
-        self.__dict__["history"] = staged.stage("clean_ticket_history", lambda: base.history)
-        self.__dict__["commits"] = staged.stage("clean_git_commits", lambda: base.commits)
-        self.__dict__["mrs"] = staged.stage("clean_merge_requests", lambda: base.mrs)
-        self.__dict__["runs"] = staged.stage("clean_ci_runs", lambda: base.runs)
-        self.__dict__["jobs"] = staged.stage("clean_ci_jobs", lambda: base.jobs)
-        probe = Delivery(spark, root, as_of)
-        for k in ("history", "commits", "mrs", "runs", "jobs"):
-            probe.__dict__[k] = self.__dict__[k]
-        self.__dict__["features"] = staged.stage("ticket_features", lambda: probe.features)
-        self.__dict__["project_metrics"] = staged.stage("project_metrics", lambda: probe.project_metrics)
-        for k in ("features", "project_metrics"):
-            probe.__dict__[k] = self.__dict__[k]
-        self.__dict__["directory"] = staged.stage("person_directory", lambda: probe.directory)
-        self.__dict__["aliases"] = staged.stage("email_alias_map", lambda: probe.aliases)
-
-
-def delivery_analytics_run(spark: SparkSession, root: str, output: str | None = None,
-                           as_of=None) -> DataFrame:
-    """Run every stage in dependency order, writing each table under ``output``
-    (default: a folder named after the inputs and as_of in the shared folder).
-    Returns the row inventory of the run. Reruns reuse complete stage tables."""
+    """One numbered run below an output folder."""
+
+    def __init__(self, spark: SparkSession, output: str, number: int):
+        self.spark, self.folder = spark, f"{output.rstrip('/')}/run-{number:05d}"
+
+    @classmethod
+    def numbers(cls, spark: SparkSession, output: str) -> list[int]:
+        names = {path[len(output.rstrip("/")) + 1:].split("/")[0] for path, _, _ in list_files(spark, output, relative_to=output)}
+        return sorted(int(n[4:]) for n in names if n.startswith("run-") and n[4:].isdigit())
+
+    @classmethod
+    def begin(cls, spark: SparkSession, output: str, fingerprint: str) -> StagedRun:
+        """The last run if it is unfinished and has the same input, else a new one."""
+        numbers = cls.numbers(spark, output)
+        if numbers:
+            last = cls(spark, output, numbers[-1])
+            if last.has("run_input") and not last.has(LAST) and last.read("run_input").first()[0] == fingerprint:
+                return last
+        new = cls(spark, output, numbers[-1] + 1 if numbers else 1)
+        write_table(spark.createDataFrame([(fingerprint,)], "fingerprint string"), f"{new.folder}/run_input")
+        return new
+
+    @classmethod
+    def finished(cls, spark: SparkSession, output: str) -> StagedRun:
+        for number in reversed(cls.numbers(spark, output)):
+            if (found := cls(spark, output, number)).has(LAST):
+                return found
+        raise FileNotFoundError(f"no finished run below {output}")
+
+    def has(self, name: str) -> bool:
+        return bool(list_files(self.spark, f"{self.folder}/{name}/_SUCCESS"))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def stage(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
+        if not self.has(name):
+            write_table(build(), f"{self.folder}/{name}", partition_by)
+        return self.read(name)
+
+
+def finished_run(spark: SparkSession, root: str, output: str, as_of=None) -> Delivery:
+    """The tables of the last finished run below ``output``.
+
+    Pass the result to any query in place of the input folder: it then reads the
+    written tables, and only the columns it needs, instead of the raw extracts.
+    """
+    run = StagedRun.finished(spark, output)
+    d = Delivery(spark, root, as_of)
+    for attribute, table in STAGES.items():
+        d.__dict__[attribute] = run.read(table)
+    d.complete = True
+    return d
+
+
+def delivery_analytics_run(spark: SparkSession, root: str, output: str | None = None, as_of=None,
+                           strict: bool = False) -> DataFrame:
+    """Write every table in dependency order below ``output`` and return their row counts.
+
+    By default the output goes to a folder of this input in the shared folder. A raw
+    extract without its key column stops the run. Features that break an invariant mark
+    it as failed: the table ``failed_checks`` lists them, and with ``strict`` the run
+    stops there.
+    """
     as_of = as_of or config.DEFAULT_AS_OF
-    if output is None:
-        tag = hashlib.sha1(f"{os.path.abspath(root)}|{as_of}".encode()).hexdigest()[:16]
-        output = f"{shared_base(spark)}/deliverylens/run_{tag}"
-    staged = StagedRun(spark, output)
-    d = _StagedDelivery(spark, root, as_of, staged)
-
-    # Checks: the input profile must exist before anything else is trusted.
-    staged.stage("input_quality_report", lambda: quality.input_quality_report({t: d.raw[t] for t in RAW_TABLES}))
-    tables = all_tables(d)
-    for (layer, name), df in tables.items():
-        if layer != "raw":
-            tables[(layer, name)] = staged.stage(name, lambda df=df: df)
-    staged.stage("feature_invariants", lambda: quality.feature_invariants(d.features, d.commits))
-    staged.stage("dora_summary", lambda: dora.dora_summary(tables[("dora", "dora_kpis")]))
-    staged.stage("assignee_performance", lambda: people.assignee_performance(d.features))
-    staged.stage("person_metrics", lambda: identity.person_metrics(d.assignee_metrics, d.features, d.aliases,
-                                                                   d.directory))
-    model_path = f"{staged.output}/delay_model"
-    if not _complete(spark, f"{staged.output}/delay_model_metrics"):
-        _, metrics = learning.train_delay_model(d.features, model_path)
-        write_table(metrics, f"{staged.output}/delay_model_metrics")
-    from pyspark.ml import PipelineModel
-    model = PipelineModel.load(model_path)
-    staged.stage("delay_scoring", lambda: learning.delay_scoring(model, d.features))
-    staged.stage("project_grid_month", lambda: d.grid("month"))
-    staged.stage("project_grid_week", lambda: d.grid("week"))
-    return row_inventory(tables)
+    quality.require_keys(spark, root, RAW_TABLES)
+    run = StagedRun.begin(spark, output or job_folder(spark, "run", root), _fingerprint(spark, root, as_of))
+    d = Delivery(spark, root, as_of)
+    run.stage("input_quality_report", lambda: quality.input_quality_report({t: d.raw[t] for t in RAW_TABLES}))
+
+    def stages(*names: str) -> None:
+        for name in names:
+            partition_by = ["created_month"] if name == "ticket_fact" else None
+
+            def build(name: str = name) -> DataFrame:
+                table = getattr(d, name)
+                month = (F.col("created_date_key") / 100).cast("int")
+                return table.withColumn("created_month", month) if name == "ticket_fact" else table
+            d.__dict__[name] = run.stage(STAGES[name], build, partition_by)
+
+    stages("history", "commits", "mrs", "runs", "jobs", "features", "project_metrics", "assignee_metrics", "candidates", "directory", "aliases")
+    run.stage("cleaning_report", lambda: cleaning.cleaning_report(d.raw["ticket_history"], d.history, d.commits, d.runs))
+    checks = run.stage("feature_invariants", lambda: quality.feature_invariants(d.features, d.commits))
+    broken = run.stage("failed_checks", lambda: checks.filter(~F.col("passed")))
+    if failed := [r["check_name"] for r in broken.collect()]:
+        message = f"features break these checks: {', '.join(failed)}"
+        if strict:
+            raise FailedChecks(message)
+        warnings.warn(message, stacklevel=2)
+    stages("kpis", "by_project")
+
+    f = d.features
+    tables = {
+        "dora_summary": lambda: dora.dora_summary(d.kpis), "dora_by_source": lambda: dora.dora_by_source(f, d.mrs),
+        "dora_weekly_trend": lambda: dora.dora_weekly_trend(d.runs), "job_stats": lambda: dora.job_stats(d.jobs),
+        "dora_week_over_week": lambda: dora.dora_week_over_week(f, d.runs),
+        "task_type_distribution": lambda: people.task_type_distribution(f), "yearly_performance": lambda: people.yearly_performance(f),
+        "person_score_detail": lambda: people.person_score_detail(f), "person_dashboard": lambda: people.person_dashboard(f),
+        "git_only_contributors": lambda: people.git_only_contributors(f, d.commits, d.mrs),
+        "person_metrics": lambda: identity.person_metrics(d.assignee_metrics, f, d.aliases, d.directory),
+        "assignee_performance": lambda: people.assignee_performance(f), "team_performance": lambda: people.team_performance(f),
+        "sprint_metrics": lambda: people.sprint_metrics(f), "person_vs_team": lambda: people.person_vs_team(f),
+        "monthly_activity": lambda: people.monthly_activity(f),
+    }
+    for name, grain in (("weekly", "week"), ("monthly", "month")):
+        tables |= {
+            f"project_{name}_metrics": lambda g=grain: temporal.project_period_table(f, d.runs, g),
+            f"person_{name}_metrics": lambda g=grain: temporal.person_period_table(f, d.commits, d.mrs, g),
+            f"{name}_ci_stats": lambda g=grain: temporal.period_ci_stats(d.runs, g),
+            f"{name}_mttr": lambda g=grain: temporal.period_mttr(d.jobs, f, g),
+        }
+    for name, build in tables.items():
+        run.stage(name, build)
+
+    model_path = f"{run.folder}/delay_model"
+    run.stage("delay_model_metrics", lambda: learning.train_delay_model(f, model_path)[1])
+    scored = run.stage("delay_scoring", lambda: learning.delay_scoring(PipelineModel.load(model_path), f))
+    run.stage("project_delay_predictions", lambda: learning.project_delay_predictions(scored))
+
+    run.stage("date_dimension", lambda: warehouse.date_dimension(spark))
+    stages("projects", "statuses", "sprints", "assignees", "ticket_fact", "snapshot")
+    run.stage("deployment_fact", lambda: warehouse.deployment_fact(d.runs))
+    run.stage("commit_fact", lambda: warehouse.commit_fact(d.commits, f, d.projects, d.aliases, d.assignees))
+    run.stage("team_performance_fact", lambda: warehouse.team_performance_fact(d.ticket_fact, f))
+    run.stage("project_month_grid", lambda: d.grid("month"))
+    run.stage("project_week_grid", lambda: d.grid("week"))
+    inventory = {(layer, name): df if layer == "raw" else run.read(name) for (layer, name), df in all_tables(d).items()}
+    return run.stage(LAST, lambda: row_inventory(inventory))

@@ -20,6 +20,7 @@ from deliverylens.functions.periods import date_key, iso_week_label, month_start
 from deliverylens.functions.text import canon_name, norm_email
 from deliverylens.operators.contains_join import contains_join
 from deliverylens.operators.grid import period_grid
+from deliverylens.operators.numbering import numbered
 from deliverylens.plans.identity import roster_by_name
 
 DONE_ANY = list(config.FINAL_STATUSES)
@@ -31,23 +32,73 @@ def _rank_key(order_cols) -> F.Column:
     return F.row_number().over(Window.orderBy(*order_cols)).cast("int")
 
 
+MONTHS = ["Janvier", "Fevrier", "Mars", "Avril", "Mai", "Juin", "Juillet", "Aout", "Septembre", "Octobre", "Novembre",
+          "Decembre"]
+DAYS = ["Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi", "Dimanche"]
+
+
 def date_dimension(spark, first: dt.date = dt.date(2020, 1, 1), last: dt.date = dt.date(2027, 12, 31)) -> DataFrame:
-    """Calendar: key yyyymmdd, ISO week and ISO-year label, French names, weekend, semester."""
-    days = spark.range(1).select(F.explode(F.expr(
-        f"sequence(DATE'{first.isoformat()}', DATE'{last.isoformat()}', INTERVAL 1 DAY)")).alias("date"))
-    day_names = F.element_at(F.array(*[F.lit(x) for x in
-                             ["Dimanche", "Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi"]]),
-                             F.dayofweek("date"))
-    month_names = F.element_at(F.array(*[F.lit(x) for x in
-                               ["Janvier", "Février", "Mars", "Avril", "Mai", "Juin", "Juillet", "Août",
-                                "Septembre", "Octobre", "Novembre", "Décembre"]]), F.month("date"))
+    """Calendar: key yyyymmdd, ISO week and its label, French names, weekend, semester."""
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("full_date"))
+    d = F.col("full_date")
+    weekday = F.weekday(d) + 1
     return days.select(
-        date_key("date").alias("date_key"), "date", F.year("date").alias("year"),
-        F.quarter("date").alias("quarter"), F.month("date").alias("month"), month_names.alias("month_name"),
-        F.weekofyear("date").alias("iso_week"), iso_week_label("date").alias("week_label"),
-        F.dayofweek("date").alias("day_of_week"), day_names.alias("day_name"),
-        F.dayofweek("date").isin(1, 7).alias("is_weekend"),
-        F.when(F.month("date") <= 6, 1).otherwise(2).alias("semester"))
+        date_key(d).alias("date_key"), "full_date", F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
+        F.element_at(F.array(*map(F.lit, MONTHS)), F.month(d)).alias("month_name"), F.date_format(d, "yyyy-MM").alias("month_year"),
+        F.weekofyear(d).alias("week_of_year"), iso_week_label(d).alias("week_label"), F.dayofmonth(d).alias("day_of_month"),
+        weekday.alias("day_of_week"), F.element_at(F.array(*map(F.lit, DAYS)), weekday).alias("day_name"),
+        (weekday >= 6).alias("is_weekend"), F.when(F.month(d) <= 6, 1).otherwise(2).alias("semester"))
+
+
+def calendar_activity(calendar: DataFrame, tickets: DataFrame, commits: DataFrame, deployments: DataFrame) -> DataFrame:
+    """The calendar with the tickets, commits and pipelines of each day."""
+    out = calendar
+    for name, fact, column in (("tickets_created", tickets, "created_date_key"), ("tickets_resolved", tickets, "resolved_date_key"),
+                               ("commits", commits, "date_key"), ("pipelines", deployments, "date_key")):
+        daily = fact.groupBy(F.col(column).alias("date_key")).agg(F.count(F.lit(1)).alias(name))
+        out = out.join(daily, "date_key", "left")
+    return out.fillna(0, ["tickets_created", "tickets_resolved", "commits", "pipelines"])
+
+
+# Level, lower and upper score, colour.
+RISK_LEVELS = [("Low", 0.0, 2.9, "#00B050"), ("Medium", 3.0, 5.9, "#FFC000"), ("High", 6.0, 7.9, "#FF6600"), ("Critical", 8.0, 10.0, "#FF0000")]
+DORA_LEVELS = [("Elite", 4.0, 4.0, "#00B050"), ("High", 3.0, 3.0, "#92D050"), ("Medium", 2.0, 2.0, "#FFC000"), ("Low", 1.0, 1.0, "#FF0000")]
+LEVEL_KEYS = ["deploy_level_key", "lead_level_key", "cfr_level_key", "mttr_level_key"]
+
+
+def level_dimensions(tickets: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Risk and DORA levels with how often the facts use each."""
+    rows = [(dimension, i, *level) for dimension, levels_ in (("risk", RISK_LEVELS), ("dora", DORA_LEVELS)) for i, level in enumerate(levels_, 1)]
+    known = tickets.sparkSession.createDataFrame(
+        rows, "dimension string, level_key int, level string, min_score double, max_score double, color string")
+    risk = tickets.groupBy(F.lit("risk").alias("dimension"), F.col("risk_level").alias("used")).agg(F.count(F.lit(1)).alias("uses"))
+    dora = (snapshot.select(F.explode(F.array(*LEVEL_KEYS)).alias("used"))
+            .groupBy(F.lit("dora").alias("dimension"), F.col("used").cast("string").alias("used")).agg(F.count(F.lit(1)).alias("uses")))
+    known = known.withColumn("used", F.when(F.col("dimension") == "risk", F.col("level")).otherwise(F.col("level_key").cast("string")))
+    return known.join(risk.unionByName(dora), ["dimension", "used"], "left").drop("used").fillna(0, ["uses"])
+
+
+def warehouse_key_check(facts: dict[str, tuple[DataFrame, dict[str, DataFrame]]]) -> DataFrame:
+    """Null keys of each fact, and keys that its dimensions don't know.
+
+    ``facts`` gives each fact and, by key column, a table whose one column holds the
+    dimension's keys. All columns of a fact are checked in one pass.
+    """
+    out = None
+    for fact, (rows, columns) in facts.items():
+        spread = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("int").alias("key")) for c in columns])).alias("k"))
+        used = spread.select("k.*").groupBy("key_column", "key").agg(F.count(F.lit(1)).alias("n"))
+        known = None
+        for column, keys in columns.items():
+            one = keys.toDF("known").select(F.lit(column).alias("in_column"), F.col("known").cast("int").alias("known")).distinct()
+            known = one if known is None else known.unionByName(one)
+        found = used.join(known, (F.col("key_column") == F.col("in_column")) & (F.col("key") == F.col("known")), "left").groupBy("key_column").agg(
+            F.sum("n").alias("total_rows"), F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
+            F.sum(F.when(F.col("key").isNotNull() & F.col("known").isNull(), F.col("n")).otherwise(0)).alias("orphans"))
+        every = rows.sparkSession.createDataFrame([(fact, c) for c in columns], "fact string, key_column string")
+        one = every.join(found, "key_column", "left").fillna(0, ["total_rows", "null_keys", "orphans"])
+        out = one if out is None else out.unionByName(one)
+    return out.select("fact", "key_column", "total_rows", "null_keys", "orphans", (F.col("orphans") == 0).alias("passed"))
 
 
 def project_dimension(features: DataFrame) -> DataFrame:
@@ -92,8 +143,8 @@ def sprint_dimension(features: DataFrame) -> DataFrame:
          .distinct())
     num = F.when(F.col("sprint_name").rlike("^Sprint [0-9]+$"),
                  F.regexp_extract("sprint_name", "^Sprint ([0-9]+)$", 1).cast("int"))
-    return s.select(_rank_key([F.col("project_code"), F.col("sprint_name").asc_nulls_first()]).alias("sprint_key"),
-                    "sprint_name", "project_code", num.alias("sprint_number"))
+    return numbered(s, "sprint_key", [F.col("project_code")], [F.col("sprint_name").asc_nulls_first()]).select(
+        "sprint_key", "sprint_name", "project_code", num.alias("sprint_number"))
 
 
 def assignee_dimension(directory: DataFrame, roster: DataFrame, features: DataFrame,
@@ -112,8 +163,8 @@ def assignee_dimension(directory: DataFrame, roster: DataFrame, features: DataFr
                                           F.max(F.col("alias_email").isNotNull().cast("int")).alias("_m"))
                 .filter("_m = 0"))
     top = directory.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    extra = unmapped.select(
-        (top + F.row_number().over(Window.orderBy("Assignee"))).cast("int").alias("assignee_key"),
+    extra = numbered(unmapped, "_n", [F.substring("Assignee", 1, 3)], [F.col("Assignee")]).select(
+        (top + F.col("_n")).cast("int").alias("assignee_key"),
         "email", F.col("Assignee").alias("full_name"), F.lit(None).cast("string").alias("team"),
         F.lit(None).cast("string").alias("departement"), F.lit(None).cast("string").alias("role"))
     return d.unionByName(extra)
@@ -158,7 +209,9 @@ def commit_fact(commits: DataFrame, features: DataFrame, projects: DataFrame, al
                 assignees: DataFrame) -> DataFrame:
     t = features.select(F.col("TicketKey").alias("_tk"), F.col("ProjectKey").alias("_tp"))
     c = commits.select("sha", "date", "TicketKey", norm_email("email").alias("_e"))
-    c = c.join(t, c["TicketKey"] == t["_tk"], "left")
+    # About half of the commits have no ticket: they pass by the join instead of meeting in one task.
+    keyed = c.filter(F.col("TicketKey").isNotNull()).join(t, F.col("TicketKey") == F.col("_tk"), "left")
+    c = keyed.unionByName(c.filter(F.col("TicketKey").isNull()), allowMissingColumns=True)
     c = c.join(projects.select(F.col("project_code").alias("_pc"), "project_key"),
                F.col("_tp") == F.col("_pc"), "left")
     c = c.join(aliases, c["_e"] == aliases["alias_email"], "left")
@@ -199,7 +252,7 @@ def team_performance_fact(tickets: DataFrame, features: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("nb_tickets"), count_if(F.col("CurrentStatus").isin(*DONE_ANY)).alias("nb_done"),
         F.avg(F.when(F.col("is_delayed") == 0, 100.0).otherwise(0.0)).alias("_on"),
         F.avg(F.when(F.col("CurrentStatus").isin(*DONE_ANY), 100.0).otherwise(0.0)).alias("_cmp"),
-        F.avg(F.coalesce(F.col("lead_time_hours"), F.lit(0.0))).alias("_lead"))
+        F.coalesce(F.avg("lead_time_hours"), F.lit(0.0)).alias("_lead"))
     score = (0.40 * F.col("_on") + 0.30 * F.col("_cmp")
              + 0.30 * (1 - F.least(F.col("_lead"), F.lit(2000.0)) / 2000.0) * 100)
     return g.select("assignee_key", "project_key", "nb_tickets", "nb_done",
@@ -301,18 +354,21 @@ def project_initial_status(features: DataFrame, projects: DataFrame, updates: Da
                      F.coalesce("_st", "initial_status").alias("status"))
 
 
-def _month_buckets(start: F.Column, end: F.Column) -> F.Column:
-    """Months touched by [start, end]: spreads one project's rows over months so a
-    hot project does not land in a single join task."""
-    return F.explode(F.sequence(F.to_date(F.date_trunc("month", start)), F.to_date(F.date_trunc("month", end)),
-                                F.expr("INTERVAL 1 MONTH")))
+def valid_requests(requests: DataFrame, projects: DataFrame) -> DataFrame:
+    """Requests of known projects whose range isn't reversed, with the code in its stored form."""
+    r = requests.withColumn("project_code", F.upper(F.trim("project_code"))).filter(F.col("date_from") <= F.col("date_to"))
+    return r.join(projects.select("project_code"), "project_code", "left_semi")
 
 
-def on_demand_requests(requests: DataFrame, projects: DataFrame) -> DataFrame:
-    """Valid, de-duplicated requests: known project code, date_from <= date_to."""
-    r = requests.select(F.upper(F.trim("project_code")).alias("project_code"), "date_from", "date_to")
-    r = r.filter(F.col("date_from") <= F.col("date_to"))
-    return r.join(projects.select("project_code"), "project_code", "left_semi").distinct()
+def _range_totals(requests: DataFrame, rows: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
+    """Sums of ``measures`` over each request's days. Rows are added up by project and day
+    first, so a request meets days, not rows."""
+    daily = rows.filter(F.col("day").isNotNull()).groupBy("project_code", "day").agg(
+        *[F.sum(m).alias(name) for name, m in measures.items()])
+    r = requests.select("project_code", "date_from", "date_to",
+                        F.explode(F.sequence("date_from", "date_to")).alias("day"))
+    return r.join(daily, ["project_code", "day"]).groupBy("project_code", "date_from", "date_to").agg(
+        *[F.sum(name).alias(name) for name in measures])
 
 
 def on_demand_dora(requests: DataFrame, features: DataFrame, runs: DataFrame, by_project: DataFrame,
@@ -320,68 +376,54 @@ def on_demand_dora(requests: DataFrame, features: DataFrame, runs: DataFrame, by
                    stored: DataFrame | None = None) -> DataFrame:
     """DORA figures of a project over a date range for each new request.
 
-    Requests already in ``stored`` are skipped. Tickets, pipelines and commits are
-    matched to requests on (project, month) and then filtered on the exact range.
+    Requests already in ``stored`` are skipped. Every figure is a sum or a quotient of
+    sums, so tickets, pipelines and commits are totalled by project and day before they
+    meet the requests.
     """
-    req = on_demand_requests(requests, projects)
-    if stored is not None:
-        req = req.join(stored.select("project_code", "date_from", "date_to"),
-                       ["project_code", "date_from", "date_to"], "left_anti")
-    rm = req.withColumn("_m", _month_buckets(F.col("date_from"), F.col("date_to")))
-    in_range = F.col("_d").between(F.col("date_from"), F.col("date_to"))
-
-    t = features.select(F.col("ProjectKey").alias("project_code"), F.to_date("Created").alias("_d"),
-                        "lead_time_is_final", "lead_time_hours", "is_delayed", "is_bug") \
-        .filter(F.col("_d").isNotNull()).withColumn("_m", F.to_date(F.date_trunc("month", "_d")))
-    done = F.col("lead_time_is_final") == 1
-    tk = rm.join(t, ["project_code", "_m"]).filter(in_range).groupBy("project_code", "date_from", "date_to").agg(
-        F.count(F.lit(1)).alias("tickets_total"), count_if(done).alias("tickets_done"),
-        F.avg(F.when(done, F.col("lead_time_hours"))).alias("_lead"),
-        F.try_divide(F.sum(F.when(done & (F.col("is_delayed") == 1), 100.0).otherwise(0.0)),
-                     F.nullif(count_if(done).cast("double"), F.lit(0.0))).alias("_delay"),
-        F.try_divide(F.sum(F.when(done & (F.col("is_bug") == 1), 100.0).otherwise(0.0)),
-                     F.nullif(count_if(done).cast("double"), F.lit(0.0))).alias("_bug_share"),
-        F.avg(F.when(done & (F.col("is_bug") == 1), F.col("lead_time_hours"))).alias("_mttr"))
-
-    pp = contains_join(runs.withColumn("_ref_u", F.upper("ref")), "_ref_u", projects.select("project_code"),
-                       "project_code")
-    pp = pp.select("project_code", F.to_date("created_at").alias("_d"), "status") \
-        .withColumn("_m", F.to_date(F.date_trunc("month", "_d")))
-    pk = rm.join(pp, ["project_code", "_m"]).filter(in_range).groupBy("project_code", "date_from", "date_to").agg(
-        F.count(F.lit(1)).alias("_pipes"), count_if(F.col("status") == "failed").alias("_failed"))
-
-    cf = commits_fact.filter(F.col("project_key").isNotNull()).join(
-        projects.select("project_key", "project_code"), "project_key") \
-        .select("project_code", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("_d")) \
-        .withColumn("_m", F.to_date(F.date_trunc("month", "_d")))
-    ck = rm.join(cf, ["project_code", "_m"]).filter(in_range).groupBy("project_code", "date_from", "date_to") \
-        .agg(F.count(F.lit(1)).alias("nb_commits"))
-
     keys = ["project_code", "date_from", "date_to"]
-    df = req.join(tk, keys, "left").join(pk, keys, "left").join(ck, keys, "left")
+    req = valid_requests(requests, projects).select(*keys).distinct()
+    if stored is not None:
+        req = req.join(stored.select(*keys), keys, "left_anti")
+
+    done, bug = F.col("lead_time_is_final") == 1, F.col("is_bug") == 1
+    lead = F.col("lead_time_hours")
+
+    def n(condition):
+        return F.when(condition, 1).otherwise(0)
+    tickets = _range_totals(req, features.withColumnRenamed("ProjectKey", "project_code").withColumn("day", F.to_date("Created")), {
+        "tickets_total": F.lit(1), "tickets_done": n(done), "_lead": F.when(done, lead), "_lead_n": n(done & lead.isNotNull()),
+        "_delayed": n(done & (F.col("is_delayed") == 1)), "_bugs": n(done & bug),
+        "_bug_lead": F.when(done & bug, lead), "_bug_lead_n": n(done & bug & lead.isNotNull())})
+    refs = contains_join(runs.withColumn("_ref_u", F.upper("ref")), "_ref_u", projects.select("project_code"), "project_code")
+    pipelines = _range_totals(req, refs.withColumn("day", F.to_date("created_at")),
+                              {"_pipes": F.lit(1), "_failed": n(F.col("status") == "failed")})
+    dated = (commits_fact.filter(F.col("project_key").isNotNull())
+             .join(projects.select("project_key", "project_code"), "project_key")
+             .withColumn("day", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")))
+    commits = _range_totals(req, dated, {"nb_commits": F.lit(1)})
+
+    df = req.join(tickets, keys, "left").join(pipelines, keys, "left").join(commits, keys, "left")
     df = df.join(by_project.select(F.col("ProjectKey").alias("project_code"), "data_source"), "project_code", "left")
+    df = df.fillna(0, [c for c in df.columns if c not in (*keys, "data_source")])
     weeks = F.datediff("date_to", "date_from") / 7.0
-    git = F.coalesce(F.col("data_source").contains("git"), F.lit(False)) & (F.coalesce("_pipes", F.lit(0)) > 0)
-    zero = F.lit(0.0)
+    git = F.coalesce(F.col("data_source").contains("git"), F.lit(False)) & (F.col("_pipes") > 0)
+
+    def ratio(a, b, times=1.0):
+        return F.coalesce(F.try_divide(a * F.lit(times), F.nullif(b.cast("double"), F.lit(0.0))), F.lit(0.0))
     df = df.withColumns({
-        "tickets_total": F.coalesce("tickets_total", F.lit(0)).cast("long"),
-        "tickets_done": F.coalesce("tickets_done", F.lit(0)).cast("long"),
-        "lead_time_mean": F.coalesce(rnd(F.col("_lead")), zero),
-        "delay_rate": F.coalesce(rnd(F.col("_delay")), zero),
-        "deploy_freq": F.coalesce(rnd(F.when(git, F.try_divide(F.col("_pipes"), weeks))
-                                      .otherwise(F.try_divide(F.coalesce("tickets_done", F.lit(0)), weeks))), zero),
-        "cfr_pct": F.coalesce(rnd(F.when(git, F.col("_failed") * 100.0 / F.col("_pipes"))
-                                  .otherwise(F.col("_bug_share"))), zero),
-        "mttr": F.coalesce(rnd(F.col("_mttr")), zero),
-        "nb_commits": F.coalesce("nb_commits", F.lit(0)).cast("long"),
-        "failed_jobs": jobs.select(count_if(F.col("status") == "failed")).scalar(),
-    })
-    risk = F.least(F.lit(100.0), rnd(0.4 * F.col("cfr_pct") + 0.4 * F.col("delay_rate")
-                                     + 0.2 * F.least(F.col("lead_time_mean") / 500.0 * 100.0, F.lit(100.0)), 1))
-    return df.select("project_code", "date_from", "date_to", "tickets_total", "tickets_done", "lead_time_mean",
-                     "delay_rate", "deploy_freq", "cfr_pct", "mttr", "nb_commits",
-                     F.coalesce("failed_jobs", F.lit(0)).cast("long").alias("failed_jobs"),
-                     risk.alias("risk_score"))
+        "_mean": ratio(F.col("_lead"), F.col("_lead_n")), "_delay": ratio(F.col("_delayed"), F.col("tickets_done"), 100.0),
+        "_freq": ratio(F.when(git, F.col("_pipes")).otherwise(F.col("tickets_done")), weeks),
+        "_cfr": F.when(git, ratio(F.col("_failed"), F.col("_pipes"), 100.0))
+                 .otherwise(ratio(F.col("_bugs"), F.col("tickets_done"), 100.0)),
+        "_mttr": ratio(F.col("_bug_lead"), F.col("_bug_lead_n"))})
+    risk = F.least(F.lit(100.0), 0.4 * F.col("_cfr") + 0.4 * F.col("_delay")
+                   + 0.2 * F.least(F.col("_mean") / 500.0 * 100.0, F.lit(100.0)))
+    failed_jobs = jobs.select(count_if(F.col("status") == "failed")).scalar()
+    return df.select(
+        *keys, F.col("tickets_total").cast("long").alias("tickets_total"), F.col("tickets_done").cast("long").alias("tickets_done"),
+        rnd(F.col("_mean")).alias("lead_time_mean"), rnd(F.col("_delay")).alias("delay_rate"), rnd(F.col("_freq"), 3).alias("deploy_freq"),
+        rnd(F.col("_cfr")).alias("cfr_pct"), rnd(F.col("_mttr")).alias("mttr"), F.col("nb_commits").cast("long").alias("nb_commits"),
+        F.coalesce(failed_jobs, F.lit(0)).cast("long").alias("failed_jobs"), rnd(risk, 1).alias("risk_score"))
 
 
 GRID_STORED_COLUMNS = ["project_code", "month_start", "deployments", "failed", "deploy_freq", "cfr_pct",

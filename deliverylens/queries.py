@@ -12,16 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.plans import dashboard, dora, identity, learning, people, quality, run, temporal, warehouse
+from deliverylens.plans import dashboard, dora, flow, identity, learning, people, quality, run, temporal, warehouse
 from deliverylens.plans import features as fe
 from deliverylens.plans.context import Delivery
 from deliverylens.sources import sinks
 from deliverylens.sources.raw import raw_path
+from deliverylens.sources.staging import staged
 from deliverylens.streaming import tables as stream_tables
 
 
-def _d(spark: SparkSession, root: str, as_of=None) -> Delivery:
-    return Delivery(spark, root, as_of)
+def _d(spark: SparkSession, root: str | Delivery, as_of=None) -> Delivery:
+    """Tables of an input folder, or those that the caller already has (a finished run)."""
+    return root if isinstance(root, Delivery) else Delivery(spark, root, as_of)
 
 
 # Cleaning
@@ -141,7 +143,7 @@ def person_dashboard(spark, root, as_of=None) -> DataFrame:
 
 
 def git_only_contributors(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     return people.git_only_contributors(d.features, d.commits, d.mrs)
 
 
@@ -207,24 +209,24 @@ def project_period_metrics(spark, root, as_of=None, grain: str = "week") -> Data
 
 # Identities
 def identity_candidates(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).candidates
+    return _d(spark, root, as_of).stored("features").candidates
 
 
 def person_directory(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).directory
+    return _d(spark, root, as_of).stored("features").directory
 
 
 def email_alias_map(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).aliases
+    return _d(spark, root, as_of).stored("features").aliases
 
 
 def person_metrics(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return identity.person_metrics(d.assignee_metrics, d.features, d.aliases, d.directory)
 
 
 def identity_overlap(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return identity.identity_overlap(d.features, d.commits, d.raw.team_roster, d.candidates)
 
 
@@ -281,11 +283,11 @@ def sprint_dimension(spark, root, as_of=None) -> DataFrame:
 
 
 def assignee_dimension(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).assignees
+    return _d(spark, root, as_of).stored("features", "candidates").assignees
 
 
 def ticket_fact(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).ticket_fact
+    return _d(spark, root, as_of).stored("features", "candidates").ticket_fact
 
 
 def deployment_fact(spark, root, as_of=None) -> DataFrame:
@@ -293,7 +295,7 @@ def deployment_fact(spark, root, as_of=None) -> DataFrame:
 
 
 def commit_fact(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return warehouse.commit_fact(d.commits, d.features, d.projects, d.aliases, d.assignees)
 
 
@@ -302,7 +304,7 @@ def weekly_dora_snapshot(spark, root, as_of=None) -> DataFrame:
 
 
 def team_performance_fact(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return warehouse.team_performance_fact(d.ticket_fact, d.features)
 
 
@@ -320,7 +322,7 @@ def project_budget(spark, root, as_of=None) -> DataFrame:
 
 
 def project_initial_status(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).initial_status
+    return _d(spark, root, as_of).stored("features").initial_status
 
 
 def project_status_override(spark, root, as_of=None) -> DataFrame:
@@ -329,16 +331,37 @@ def project_status_override(spark, root, as_of=None) -> DataFrame:
 
 
 def on_demand_dora(spark, root, as_of=None, stored: DataFrame | None = None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     cf = warehouse.commit_fact(d.commits, d.features, d.projects, d.aliases, d.assignees)
     return warehouse.on_demand_dora(d.raw.dora_requests, d.features, d.runs, d.by_project, cf, d.projects,
                                     d.jobs, stored)
 
 
+def stored_dora_results(spark, root, as_of=None, base: str | None = None) -> DataFrame:
+    """Answers to all on-demand requests, newest period first, from a stored table.
+
+    The table belongs to the input folder and lies below ``base`` (default: the shared
+    folder). Only requests without a stored answer are computed.
+    """
+    d = _d(spark, root, as_of).stored("features", "candidates")
+    table = sinks.KeyedTable(spark, run.job_folder(spark, "dora-answers", d.root, base), "project_code")
+    keys = ["project_code", "date_from", "date_to"]
+    asked = warehouse.valid_requests(d.raw.dora_requests, d.projects).groupBy(*keys).agg(
+        F.min_by("requested_at", F.struct("requested_at", "request_id")).alias("computed_at"), (F.count(F.lit(1)) - 1).alias("reused"))
+    answers = warehouse.on_demand_dora(d.raw.dora_requests, d.features, d.runs, d.by_project, _commit_fact(d), d.projects, d.jobs, table.read())
+    sources = d.by_project.select(F.col("ProjectKey").alias("project_code"), "data_source")
+    new = answers.drop("delay_rate").join(sources, "project_code", "left").join(asked.drop("reused"), keys)
+    table.update(staged(new, "answers"), lambda stored, batch: batch if stored is None else stored.unionByName(batch))
+    stored = table.read()
+    stored = new if stored is None else stored
+    return stored.join(asked.drop("computed_at"), keys).select(*new.columns, "reused").orderBy(
+        F.col("date_from").desc(), F.col("date_to").desc(), "project_code")
+
+
 def dora_project_upsert(spark, root, as_of=None) -> DataFrame:
     """The monthly grid loaded as of 2025-06-30, then merged with the grid as of
     as_of (2026-01-01 by default): the newer load wins per (project, month)."""
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     stored = warehouse.stamped_grid(d.grid("month", dt.datetime(2025, 6, 30)), 1)
     batch = warehouse.stamped_grid(d.grid("month"), 2)
     return sinks.merge_newest(stored, batch, ["project_code", "month_start"], "loaded_at")
@@ -347,13 +370,79 @@ def dora_project_upsert(spark, root, as_of=None) -> DataFrame:
 def snapshot_history_load(spark, root, as_of=None) -> DataFrame:
     """Two dated loads of the by-project table, aligned to the history schema; a
     re-load of a date replaces that date."""
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     first = warehouse.snapshot_rows(d.by_project, dt.date(2025, 12, 31)).withColumn("_v", F.lit(1))
     second = warehouse.snapshot_rows(d.by_project, dt.date(2026, 1, 1)).withColumn("_v", F.lit(2))
     return sinks.merge_newest(first, second, ["snapshot_date", "ProjectKey"], "_v").drop("_v")
 
 
+def _commit_fact(d: Delivery) -> DataFrame:
+    return warehouse.commit_fact(d.commits, d.features, d.projects, d.aliases, d.assignees)
+
+
+def date_dimension(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of).stored("features", "candidates")
+    return warehouse.calendar_activity(warehouse.date_dimension(spark), d.ticket_fact, _commit_fact(d), warehouse.deployment_fact(d.runs))
+
+
+def level_dimensions(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of).stored("features")
+    return warehouse.level_dimensions(d.features, d.snapshot)
+
+
+def warehouse_key_check(spark, root, as_of=None) -> DataFrame:
+    """Every key column of the five facts against its dimension."""
+    d = _d(spark, root, as_of).stored("features", "candidates")
+    d.stored("ticket_fact", "assignees")
+    days = warehouse.date_dimension(spark).select("date_key")
+    levels = spark.range(1, len(warehouse.DORA_LEVELS) + 1)
+    projects, people = d.projects.select("project_key"), d.assignees.select("assignee_key")
+    return warehouse.warehouse_key_check({
+        "ticket_fact": (d.ticket_fact, {
+            "created_date_key": days, "resolved_date_key": days, "due_date_key": days, "project_key": projects,
+            "status_key": d.statuses.select("status_key"), "sprint_key": d.sprints.select("sprint_key"), "assignee_key": people}),
+        "deployment_fact": (warehouse.deployment_fact(d.runs), {"date_key": days}),
+        "commit_fact": (_commit_fact(d), {"date_key": days, "project_key": projects, "assignee_key": people}),
+        "weekly_dora_snapshot": (d.snapshot, {"date_key": days} | dict.fromkeys(warehouse.LEVEL_KEYS, levels)),
+        "team_performance_fact": (warehouse.team_performance_fact(d.ticket_fact, d.features), {"assignee_key": people, "project_key": projects}),
+    })
+
+
+# Flow
+def status_transitions(spark, root, as_of=None) -> DataFrame:
+    return flow.status_transitions(_d(spark, root).history)
+
+
+def weekly_status_flow(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return flow.weekly_status_flow(d.history, d.as_of)
+
+
+def commit_to_production(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return flow.commit_to_production(d.commits, d.runs, fe.current_visits(d.history))
+
+
+def pipeline_duration_percentiles(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of)
+    return flow.pipeline_duration_percentiles(d.runs, warehouse.project_dimension(fe.current_visits(d.history)))
+
+
+def job_flakiness(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root)
+    return flow.job_flakiness(d.jobs, d.runs)
+
+
 # Dashboard
+def projects_by_completion(spark, root, as_of=None) -> DataFrame:
+    return dashboard.projects_by_completion(_d(spark, root, as_of).project_metrics)
+
+
+def assignee_detail(spark, root, as_of=None, name="tomek BRALIN") -> DataFrame:
+    d = _d(spark, root, as_of).stored("features")
+    return dashboard.assignee_detail(d.features, d.assignee_metrics, name)
+
+
 def status_history_page(spark, root, as_of=None, **params) -> DataFrame:
     return dashboard.status_history_page(_d(spark, root).history, **params)
 
@@ -416,12 +505,12 @@ def date_range(spark, root, as_of=None) -> DataFrame:
 
 
 def dashboard_kpis(spark, root, as_of=None, date_from=dt.date(2025, 1, 1), date_to=dt.date(2025, 6, 30)) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     return dashboard.dashboard_kpis(d.snapshot, d.features, date_from, date_to)
 
 
 def project_status_counts(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     return dashboard.project_status_counts(d.initial_status, d.features)
 
 
@@ -436,22 +525,22 @@ def weekly_dora_series(spark, root, as_of=None, date_from=None, date_to=None) ->
 
 
 def threshold_alerts(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     return dashboard.threshold_alerts(d.kpis, d.features)
 
 
 def team_kpis(spark, root, as_of=None, team="Squad Data") -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return dashboard.team_kpis(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))
 
 
 def team_radar(spark, root, as_of=None, team="Squad Data") -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return dashboard.team_radar(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))
 
 
 def member_load(spark, root, as_of=None, team=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return dashboard.member_load(d.features, d.ticket_fact, d.assignees, team)
 
 
@@ -464,7 +553,7 @@ def active_sprint_total(spark, root, as_of=None) -> DataFrame:
 
 
 def project_list(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).project_list
+    return _d(spark, root, as_of).stored("features").project_list
 
 
 def project_kpis(spark, root, as_of=None, project="LAKE", date_from=dt.date(2024, 1, 1),
@@ -495,45 +584,45 @@ def project_monthly_trend(spark, root, as_of=None, project="CRM") -> DataFrame:
 
 
 def personnel_list(spark, root, as_of=None) -> DataFrame:
-    return dashboard.personnel_list(_d(spark, root, as_of).directory)
+    return dashboard.personnel_list(_d(spark, root, as_of).stored("features").directory)
 
 
 def person_kpis(spark, root, as_of=None, person_id=1) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return dashboard.person_kpis(d.features, d.commits, d.aliases, d.directory, person_id)
 
 
 def person_task_types(spark, root, as_of=None, person_id=1) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return dashboard.person_task_types(d.features, d.aliases, d.directory, person_id)
 
 
 def person_monthly_trend(spark, root, as_of=None, person_id=1) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return dashboard.person_monthly_trend(d.features, d.aliases, d.directory, person_id, d.as_of)
 
 
 def person_peers(spark, root, as_of=None, person_id=1) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "candidates")
     return dashboard.person_peers(d.features, d.aliases, d.directory, person_id)
 
 
 def dora_project_month_view(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     return dashboard.dora_project_view(d.grid("month"), d.projects, "month")
 
 
 def dora_project_week_view(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     return dashboard.dora_project_view(d.grid("week"), d.projects, "week")
 
 
 def project_finder(spark, root, as_of=None, q="pay", domain=None, status="Actif") -> DataFrame:
-    return dashboard.project_finder(_d(spark, root, as_of).project_list, q, domain, status)
+    return dashboard.project_finder(_d(spark, root, as_of).stored("features").project_list, q, domain, status)
 
 
 def teams_list(spark, root, as_of=None) -> DataFrame:
-    return dashboard.teams_list(_d(spark, root, as_of).assignees)
+    return dashboard.teams_list(_d(spark, root, as_of).stored("features", "candidates").assignees)
 
 
 # Quality
@@ -543,9 +632,15 @@ def _six_raw(d: Delivery) -> dict:
 
 
 def input_quality_report(spark, root, as_of=None) -> DataFrame:
+    quality.require_keys(spark, root, run.RAW_TABLES)
     return quality.input_quality_report(_six_raw(_d(spark, root)))
 
 
+def load_content_report(spark, root, as_of=None) -> DataFrame:
+    d = _d(spark, root, as_of).stored("features")
+    return quality.load_content_report(d.history, d.commits, d.runs, d.jobs, d.features)
+
+
 def key_uniqueness_check(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of)
     return quality.key_uniqueness_check([
@@ -555,7 +650,7 @@ def key_uniqueness_check(spark, root, as_of=None) -> DataFrame:
 
 
 def feature_invariants(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features")
     return quality.feature_invariants(d.features, d.commits)
 
 
@@ -567,25 +662,30 @@ def load_reconciliation(spark, root, as_of=None) -> DataFrame:
 
 
 def table_row_inventory(spark, root, as_of=None) -> DataFrame:
-    return run.row_inventory(run.all_tables(_d(spark, root, as_of)))
+    return run.row_inventory(run.all_tables(_d(spark, root, as_of).stored("features", "candidates")))
+
+
+def delivery_analytics_run(spark, root, as_of=None, output: str | None = None, strict: bool = False) -> DataFrame:
+    return run.delivery_analytics_run(spark, root, output, as_of, strict)
 
 
-def delivery_analytics_run(spark, root, as_of=None, output: str | None = None) -> DataFrame:
-    return run.delivery_analytics_run(spark, root, output, as_of)
+def finished_run(spark, root, output: str, as_of=None) -> Delivery:
+    """Tables of the last finished run below ``output``, to pass to a query in place of the folder."""
+    return run.finished_run(spark, root, output, as_of)
 
 
 # Streaming
 def streaming_commit_ingest(spark, root, as_of=None, base: str | None = None) -> DataFrame:
-    out = run.scratch_folder(spark, "streaming_commit_ingest", base)
+    out = run.job_folder(spark, "streaming_commit_ingest", root, base)
     return stream_tables.commit_ingest(spark, raw_path(root, "git_commits"), out + "/table", out + "/progress")
 
 
 def streaming_ticket_current_state(spark, root, as_of=None, base: str | None = None) -> DataFrame:
-    out = run.scratch_folder(spark, "streaming_ticket_current_state", base)
+    out = run.job_folder(spark, "streaming_ticket_current_state", root, base)
     return stream_tables.ticket_current_state(spark, raw_path(root, "ticket_history"), out + "/table",
                                               out + "/progress")
 
 
 def streaming_weekly_ci_trend(spark, root, as_of=None, base: str | None = None) -> DataFrame:
-    out = run.scratch_folder(spark, "streaming_weekly_ci_trend", base)
+    out = run.job_folder(spark, "streaming_weekly_ci_trend", root, base)
     return stream_tables.weekly_ci_trend(spark, raw_path(root, "ci_pipelines"), out + "/table", out + "/progress")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -12,17 +14,17 @@ def get_session(app_name: str = "deliverylens", master: str | None = None,
     """Create (or reuse) a session configured for the delivery jobs.
 
     AQE stays on so small shuffles coalesce and skewed join partitions split at
-    run time. Shuffle partitions default to the number of local cores; on a cluster
-    pass a value sized to the data (about 128-256 MB per partition).
+    run time. ``shuffle_partitions`` is left to Spark's configuration unless given;
+    size it to the data (about 128-256 MB per partition), not to the driver.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    parts = shuffle_partitions or os.cpu_count() or 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
         builder
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -44,11 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming progress, staged tables and lineage cuts live here so that they
     survive the loss of an executor. The setting must name storage every node can
-    reach; it is never replaced by a machine-local folder.
+    reach. Only a session that runs in this process alone gets a temporary folder
+    where the setting is missing.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="deliverylens-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before "

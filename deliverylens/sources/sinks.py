@@ -1,12 +1,11 @@
 """Writers: full overwrite, keyed merge (newest load wins), dated snapshots.
 
-A keyed merge never overwrites the table it reads: each merge writes a new version
-folder next to the previous ones and readers take the latest complete version.
+A keyed merge never overwrites the table it reads: each merge writes new versions of
+the parts it touches and readers take the latest complete ones.
 """
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,32 +34,74 @@ def merge_newest(stored: DataFrame | None, batch: DataFrame, keys: list[str], ve
     return both.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_src")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def list_files(spark: SparkSession, path: str, relative_to: str | None = None) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of a file, or of all files below a folder, in any store
+    that Spark reads. A missing path has none. With ``relative_to`` the paths begin with
+    that text, however the store writes them."""
     jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    top = jvm.org.apache.hadoop.fs.Path(path)
+    fs = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(top):
         return []
-    out = []
-    for st in fs.listStatus(hpath):
-        m = _VERSION.match(st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    start = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(relative_to)).toString() if relative_to else ""
+    out, found = [], fs.listFiles(top, True)
+    while found.hasNext():
+        f = found.next()
+        name = f.getPath().toString()
+        out.append((relative_to.rstrip("/") + name[len(start):] if relative_to else name, f.getLen(), f.getModificationTime()))
+    return out
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    v = _versions(spark, path)
-    return spark.read.parquet(os.path.join(path, f"v{v[-1]:06d}")) if v else None
+class KeyedTable:
+    """A table that is brought up to date by key, a part at a time.
+
+    Rows are dealt into parts by a hash of the key. An update writes the parts that it
+    touches as a new version and leaves the others alone, and readers take the latest
+    complete version of each part; no file is changed while it may be read.
+    """
+
+    PARTS = 32
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+
+    def _latest(self) -> dict[int, str]:
+        files = [name for name, _, _ in list_files(self.spark, self.path, relative_to=self.path)]
+        complete = {name.split("/")[-2] for name in files if name.endswith("/_SUCCESS")}
+        parts: dict[int, str] = {}
+        for folder in sorted({name.rsplit("/", 1)[0] for name in files if "/_part=" in name}):
+            version, part = folder.split("/")[-2:]
+            if version in complete and _VERSION.match(version):
+                parts[int(part.removeprefix("_part="))] = folder
+        return parts
+
+    def _next(self) -> str:
+        names = {name[len(self.path) + 1:].split("/")[0] for name, _, _ in list_files(self.spark, self.path, relative_to=self.path)}
+        return f"{self.path}/v{max((int(n[1:]) for n in names if _VERSION.match(n)), default=0) + 1:06d}"
+
+    def read(self, parts: list[int] | None = None) -> DataFrame | None:
+        """The whole table or some parts of it; nothing if they hold no rows yet."""
+        paths = [folder for part, folder in self._latest().items() if parts is None or part in parts]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def part(self) -> F.Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.PARTS)).cast("int")
+
+    def update(self, batch: DataFrame, merge) -> None:
+        """Replace the parts that ``batch`` touches by ``merge(stored rows or None, batch)``.
+
+        ``merge`` keeps a row for every key; an empty batch changes nothing."""
+        touched = [r[0] for r in batch.select(self.part()).distinct().collect()]
+        if touched:
+            merged = merge(self.read(touched), batch).withColumn("_part", self.part())
+            merged.repartition("_part").write.partitionBy("_part").parquet(self._next())
 
 
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """Merge ``batch`` into the versioned table at ``path`` and return the new version."""
-    v = _versions(spark, path)
-    stored = spark.read.parquet(os.path.join(path, f"v{v[-1]:06d}")) if v else None
-    target = os.path.join(path, f"v{(v[-1] + 1) if v else 1:06d}")
-    merge_newest(stored, batch, keys, version).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Merge ``batch`` into the table at ``path``: per key the row with the largest ``version`` stays."""
+    table = KeyedTable(spark, path, keys[0])
+    table.update(batch, lambda stored, new: merge_newest(stored, new, keys, version))
+    return table.read()
 
 
 def append_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date") -> None:

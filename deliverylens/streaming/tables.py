@@ -21,27 +21,29 @@ from deliverylens.functions.numeric import count_if, share_pct
 from deliverylens.operators.dedup import keep_first, total_order
 from deliverylens.plans import cleaning
 from deliverylens.sources.schemas import CI_PIPELINES, GIT_COMMITS, TICKET_HISTORY
-from deliverylens.sources.sinks import _versions, read_latest
+from deliverylens.sources.sinks import KeyedTable, list_files
 
 
-def _write_version(spark: SparkSession, path: str, df: DataFrame) -> None:
-    v = _versions(spark, path)
-    df.write.mode("overwrite").parquet(os.path.join(path, f"v{(v[-1] + 1) if v else 1:06d}"))
+def _or_empty(table: KeyedTable, empty: DataFrame) -> DataFrame:
+    """The table, or ``empty`` if nothing has arrived yet."""
+    found = table.read()
+    return empty if found is None else found
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     q = w.trigger(availableNow=True).start()
     q.awaitTermination()
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
-    """Parquet files arriving in a folder; a path naming one file reads the files of
-    its folder with that name."""
+    """Parquet files arriving in a folder, such as a table of part files; a path that
+    names one file reads the files of its folder with that name."""
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    files = [name for name, _, _ in list_files(spark, path, relative_to=path)]
+    if files == [path.rstrip("/")]:
         folder, name = os.path.split(path.rstrip("/"))
         return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(path)
@@ -57,12 +59,13 @@ def _merge_commits(stored: DataFrame | None, cleaned: DataFrame) -> DataFrame:
 def commit_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                   max_files: int | None = None) -> DataFrame:
     """Stream the commit extract(s) under ``source`` into the cleaned commit table."""
+    commits = KeyedTable(spark, table, "sha")
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        cleaned = cleaning.clean_git_commits(batch)
-        _write_version(spark, table, _merge_commits(read_latest(spark, table), cleaned))
+        commits.update(cleaning.clean_git_commits(batch), _merge_commits)
 
-    _run(_source(spark, source, GIT_COMMITS, max_files), handle, checkpoint, max_files)
-    return read_latest(spark, table)
+    _run(_source(spark, source, GIT_COMMITS, max_files), handle, checkpoint)
+    return _or_empty(commits, cleaning.clean_git_commits(spark.createDataFrame([], GIT_COMMITS)))
 
 
 # Ticket current state
@@ -94,21 +97,19 @@ def current_state(visits: DataFrame) -> DataFrame:
 
 def ticket_current_state(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files: int | None = None) -> DataFrame:
-    visits_path, state_path = os.path.join(table, "visits"), os.path.join(table, "state")
+    visits = KeyedTable(spark, os.path.join(table, "visits"), "TicketKey")
+    states = KeyedTable(spark, os.path.join(table, "state"), "TicketKey")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         cleaned = _clean_visits(batch)
-        visits = _merge_visits(read_latest(spark, visits_path), cleaned)
-        _write_version(spark, visits_path, visits)
-        visits = read_latest(spark, visits_path)
-        touched = cleaned.select("TicketKey").distinct()
-        fresh = current_state(visits.join(touched, "TicketKey", "left_semi"))
-        stored = read_latest(spark, state_path)
-        state = fresh if stored is None else stored.join(touched, "TicketKey", "left_anti").unionByName(fresh)
-        _write_version(spark, state_path, state)
+        visits.update(cleaned, _merge_visits)
+        # Both tables deal tickets into the same parts, so a touched part is rebuilt as a whole.
+        touched = [r[0] for r in cleaned.select(visits.part()).distinct().collect()]
+        if touched:
+            states.update(current_state(visits.read(touched)), lambda stored, new: new)
 
-    _run(_source(spark, source, TICKET_HISTORY, max_files), handle, checkpoint, max_files)
-    return read_latest(spark, state_path)
+    _run(_source(spark, source, TICKET_HISTORY, max_files), handle, checkpoint)
+    return _or_empty(states, current_state(_clean_visits(spark.createDataFrame([], TICKET_HISTORY))))
 
 
 # Weekly CI trend
@@ -132,24 +133,14 @@ def weekly_from_runs(raw_runs: DataFrame) -> DataFrame:
 
 def weekly_ci_trend(spark: SparkSession, source: str, table: str, checkpoint: str,
                     max_files: int | None = None) -> DataFrame:
-    runs_path, weeks_path = os.path.join(table, "runs"), os.path.join(table, "weeks")
+    """Stream pipeline runs into a table with one row an id, and count its weeks.
+
+    A late or repeated run may move between weeks, so the few weekly counts are always
+    taken from the stored runs rather than kept up to date one by one."""
+    runs = KeyedTable(spark, os.path.join(table, "runs"), "pipeline_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        before = read_latest(spark, runs_path)
-        merged = _merge_runs(before, batch)
-        _write_version(spark, runs_path, merged)
-        runs = read_latest(spark, runs_path)
-        ids = batch.select("pipeline_id").distinct()
-        touched = batch.filter(F.col("created_at").isNotNull()).select(week_start("created_at").alias("week_start"))
-        if before is not None:
-            touched = touched.unionByName(before.join(ids, "pipeline_id", "left_semi")
-                                          .select(week_start("created_at").alias("week_start")))
-        touched = touched.distinct()
-        fresh = weekly_from_runs(runs.withColumn("week_start", week_start("created_at"))
-                                 .join(touched, "week_start", "left_semi").drop("week_start"))
-        stored = read_latest(spark, weeks_path)
-        weeks = fresh if stored is None else stored.join(touched, "week_start", "left_anti").unionByName(fresh)
-        _write_version(spark, weeks_path, weeks)
-
-    _run(_source(spark, source, CI_PIPELINES, max_files), handle, checkpoint, max_files)
-    return read_latest(spark, weeks_path)
+        runs.update(batch.filter(F.col("created_at").isNotNull()), _merge_runs)
+
+    _run(_source(spark, source, CI_PIPELINES, max_files), handle, checkpoint)
+    return weekly_from_runs(_or_empty(runs, spark.createDataFrame([], CI_PIPELINES)))
