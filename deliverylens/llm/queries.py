@@ -23,7 +23,7 @@ from deliverylens.llm import (
     token_files,
     vectors,
 )
-from deliverylens.llm.staging import new_folder
+from deliverylens.sources.staging import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
