@@ -55,10 +55,10 @@ def test_successor_crosses_month_buckets(spark):
             assert got[a[0]] == (b[0] if b else None)
 
 
-def test_contains_join_paths_agree(spark):
-    refs = spark.createDataFrame([(1, "FEAT/APAY-12"), (2, "MAIN"), (3, "HOTFIX/PAY-3-PAY"), (4, ""), (5, None)],
+def test_contains_join_pairs_each_row_with_each_key_once(spark):
+    refs = spark.createDataFrame([(1, "FEAT/APAY-12"), (2, "MAIN"), (3, "HOTFIX/PAY-3-PAY"), (3, "HOTFIX/PAY-3-PAY"), (4, ""), (5, None)],
                                  "id int, ref string")
-    keys = spark.createDataFrame([("PAY",), ("APAY",), ("OPS",), (None,)], "k string")
-    small = {tuple(r) for r in contains_join(refs, "ref", keys, "k").select("id", "k").collect()}
-    big = {tuple(r) for r in contains_join(refs, "ref", keys, "k", max_broadcast_keys=0).select("id", "k").collect()}
-    assert small == big == {(1, "PAY"), (1, "APAY"), (3, "PAY")}
+    keys = spark.createDataFrame([("PAY",), ("PAY",), ("APAY",), ("OPS",), ("",), (None,)], "k string")
+    pairs = sorted(tuple(r) for r in contains_join(refs, "ref", keys, "k").select("id", "k").collect())
+    assert pairs == [(1, "APAY"), (1, "PAY"), (3, "PAY"), (3, "PAY")]
+    assert contains_join(refs, "ref", keys.where("false"), "k").collect() == []
