@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverylens import config
-from deliverylens.plans import cleaning, dashboard, dora, features, identity, learning, warehouse
+from deliverylens.plans import cleaning, dashboard, dora, features, identity, warehouse
 from deliverylens.session import use_utc
 from deliverylens.sources.raw import RawTables
 from deliverylens.sources.staging import staged
@@ -139,13 +139,3 @@ class Delivery:
 
     def grid(self, grain: str, as_of=None) -> DataFrame:
         return warehouse.project_grid(self.features, self.runs, self.projects, grain, as_of or self.as_of)
-
-    # Learning layer
-    @cached_property
-    def trained(self):
-        """(fitted pipeline, held-out metrics)."""
-        return learning.train_delay_model(self.features)
-
-    @cached_property
-    def scored(self) -> DataFrame:
-        return learning.delay_scoring(self.trained[0], self.features)

@@ -91,12 +91,21 @@ STAGES = {
 LAST = "table_row_inventory"
 
 
-def _fingerprint(spark: SparkSession, root: str, as_of) -> str:
+def input_fingerprint(spark: SparkSession, root: str, as_of) -> str:
     """Changes whenever a raw file is added, removed or rewritten."""
     files = [f for t in RAW_TABLES for f in list_files(spark, raw_path(root, t))]
     return hashlib.sha1(repr((str(as_of), sorted(files))).encode()).hexdigest()
 
 
+def saved_delay_model(spark: SparkSession, d: Delivery) -> PipelineModel:
+    """The delay model of these raw files: trained and saved once, then loaded."""
+    path = f"{job_folder(spark, 'delay-model', d.root)}/{input_fingerprint(spark, d.root, d.as_of)}"
+    # The metrics are written last, so a model beside them is whole.
+    if not list_files(spark, f"{path}/metrics/_SUCCESS"):
+        write_table(learning.train_delay_model(d.features, f"{path}/model")[1], f"{path}/metrics")
+    return PipelineModel.load(f"{path}/model")
+
+
 class StagedRun:
     """One numbered run below an output folder."""
 
@@ -164,7 +173,7 @@ def delivery_analytics_run(spark: SparkSession, root: str, output: str | None =
     """
     as_of = as_of or config.DEFAULT_AS_OF
     quality.require_keys(spark, root, RAW_TABLES)
-    run = StagedRun.begin(spark, output or job_folder(spark, "run", root), _fingerprint(spark, root, as_of))
+    run = StagedRun.begin(spark, output or job_folder(spark, "run", root), input_fingerprint(spark, root, as_of))
     d = Delivery(spark, root, as_of)
     run.stage("input_quality_report", lambda: quality.input_quality_report({t: d.raw[t] for t in RAW_TABLES}))
 

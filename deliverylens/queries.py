@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,14 +242,11 @@ def delay_model_cross_validation(spark, root, as_of=None) -> DataFrame:
 
 
 def delay_feature_importance(spark, root, as_of=None) -> DataFrame:
-    return learning.feature_importance(_d(spark, root, as_of).trained[0])
+    return learning.feature_importance(_model(_d(spark, root, as_of), None))
 
 
-def _model(d: Delivery, model_path: str | None):
-    if model_path:
-        from pyspark.ml import PipelineModel
-        return PipelineModel.load(model_path)
-    return d.trained[0]
+def _model(d: Delivery, model_path: str | None) -> PipelineModel:
+    return PipelineModel.load(model_path) if model_path else run.saved_delay_model(d.spark, d)
 
 
 def delay_scoring(spark, root, as_of=None, model_path: str | None = None) -> DataFrame:
