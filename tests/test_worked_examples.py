@@ -9,6 +9,7 @@ from deliverylens.functions.text import canon_name
 from deliverylens.operators.numbering import numbered
 from deliverylens.plans import quality, warehouse
 from deliverylens.plans import run as batch
+from deliverylens.plans.context import Delivery
 from deliverylens.sources.schemas import RAW_SCHEMAS
 from pyspark.sql import functions as F
 
@@ -185,6 +186,100 @@ def test_dashboard_lists(spark, small):
     assert report["tickets_outside_tracker", ""] == (0.0, True) and report["job_status", "failed"] == (3.0, None)
 
 
+D = dt.date
+
+# Query, the columns looked at, and all its rows in them.
+EXPECTED = [
+    # Two production runs in 28 days; leads of 17,376, 96 and 48 hours and one merge of 5; two of five runs failed.
+    ("dora_kpis", "deploy_freq_per_week deploy_freq_level lead_time_jira_hours lead_time_git_hours lead_time_global_hours cfr_pct cfr_level"
+     " mttr_jira_hours mttr_jobs_hours mttr_global_hours mttr_level", {(0.5, "High", 5840.0, 5.0, 4381.25, 40.0, "Low", 48.0, 1.67, 24.84, "Medium")}),
+    # Runs that name APAY count for PAY too; the next run after the first failure succeeds a day later.
+    ("dora_by_project", "ProjectKey nb_tickets median_lead_time_h delay_rate_pct git_coverage_pct data_source cfr_pct mttr_hours",
+     {("PAY", 3, 48.0, 33.3, 33.3, "jira+git", 66.7, 24.0), ("APAY", 1, 17376.0, 0.0, 0.0, "jira_only", 50.0, 24.0)}),
+    ("project_ci_recovery", "ProjectKey failed_pipeline_id recovery_pipeline_id recovery_hours", {("PAY", 3, 4, 24.0), ("APAY", 3, 4, 24.0)}),
+    ("dora_week_over_week", "week_start deployments cfr_pct lead_time_hours mttr_hours delta_deployments delta_cfr_pct delta_lead_time_hours", {
+        (D(2024, 1, 1), 2, 0.0, 96.0, None, None, None, None), (D(2024, 1, 8), 0, 50.0, None, 24.0, -2, 50.0, None),
+        (D(2024, 1, 29), 0, 100.0, 48.0, None, 0, 50.0, None)}),
+    ("dora_by_source", "data_source nb_items avg_lead_time median_lead_time", {("jira+git", 3, 5840.0, 96.0), ("git_only", 1, 5.0, 5.0)}),
+    ("revert_commit_stats", "month_start commits reverts revert_pct", {(D(2024, 1, 1), 2, 0, 0.0), (D(2024, 3, 1), 1, 1, 100.0)}),
+    ("task_type_distribution", "Assignee type_norm nb_tasks_type pct_type",
+     {("Ana Bee", "Story", 2, 100.0), ("Bob Cee", "Bug", 1, 100.0), ("Non assigné", "Task", 1, 100.0)}),
+    # Score: 0.4 of the on-time rate, plus 20 for a lead under a week, 20 or 10 for few blocked tickets.
+    ("yearly_performance", "Assignee year nb_tickets_year on_time_rate_year perf_score_year",
+     {("Ana Bee", 2024, 1, 0.0, 40.0), ("Bob Cee", 2024, 1, 100.0, 70.0), ("Non assigné", 2024, 1, 100.0, 60.0)}),
+    ("person_score_detail", "Assignee score_delais score_lead_time score_blocages score_volume performance_score performance_level", {
+        ("Ana Bee", 20.0, 20.0, 20.0, 0.0, 60.0, "Bon"), ("Bob Cee", 40.0, 20.0, 0.0, 0.0, 60.0, "Bon"), ("Non assigné", 40.0, 0.0, 20.0, 0.0, 60.0, "Bon")}),
+    ("assignee_performance", "Assignee nb_tickets_deployed nb_tickets_in_progress nb_commits_linked nb_mrs_linked performance_score",
+     {("Ana Bee", 0, 2, 2, 0, 60.0), ("Bob Cee", 1, 0, 0, 1, 60.0), ("Non assigné", 0, 1, 0, 0, 60.0)}),
+    ("team_performance", "ProjectKey nb_members team_lead_time_median team_lead_time_avg team_on_time_rate team_bug_rate team_velocity_per_week",
+     {("PAY", 2, 48.0, 72.0, 66.7, 33.3, 1.0), ("APAY", 1, 17376.0, 17376.0, 100.0, 0.0, None)}),
+    ("sprint_metrics", "ProjectKey SprintState nb_tickets_sprint sprint_velocity sprint_completion_rate nb_blocked_sprint scope_change_count",
+     {("PAY", "Sprint 1", 3, 1, 33.3, 1, 0), ("APAY", "Sprint 1", 1, 0, 0.0, 0, 0)}),
+    ("person_vs_team", "Assignee team_median_lead_time lead_time_vs_team on_time_vs_team",
+     {("Ana Bee", 48.0, 48.0, -16.7), ("Bob Cee", 48.0, 0.0, 33.3), ("Non assigné", 17376.0, 0.0, 0.0)}),
+    ("monthly_activity", "Assignee month_year nb_tickets_month nb_delayed_month nb_commits_month",
+     {("Ana Bee", None, 1, 0, 0), ("Ana Bee", "2024-01", 1, 1, 2), ("Bob Cee", "2024-02", 1, 0, 0), ("Non assigné", "2024-01", 1, 0, 0)}),
+    ("assignee_metrics", "Assignee nb_tickets_assigned avg_lead_time_person on_time_rate",
+     {("Ana Bee", 2, 96.0, 50.0), ("Bob Cee", 1, 48.0, 100.0), ("Non assigné", 1, 17376.0, 100.0)}),
+    ("assignee_dimension", "assignee_key full_name team role", {(1, "Ana Bee", "Blue", "Dev"), (2, "Bob Cee", None, None), (3, "Non assigné", None, None)}),
+    ("person_metrics", "person_id nom nb_tickets_assigned avg_lead_time on_time_rate equipe",
+     {(1, "Ana Bee", 2, 96.0, 50.0, "Blue"), (2, "Bob Cee", 1, 48.0, 100.0, None), (None, "Non assigné", 1, 17376.0, 100.0, None)}),
+    # Late 40, blocked 30, a lead of over 500 hours 20.
+    ("ticket_fact", "TicketKey project_key assignee_key created_date_key due_date_key risk_score risk_level", {
+        ("PAY-1", 2, 1, 20240101, 20240104, 40.0, "Medium"), ("PAY-2", 2, 1, None, None, 0.0, "Low"), ("PAY-3", 2, 2, 20240201, None, 30.0, "Medium"),
+        ("APAY-1", 1, 3, 20240108, None, 20.0, "Low")}),
+    ("commit_fact", "sha date_key is_linked project_key assignee_key", {("c1", 20240103, True, 2, 1), ("c2", 20240104, False, None, 1), ("c3", 20240301, False, None, 2)}),
+    ("weekly_dora_snapshot", "week_label failed_pipelines cfr_pct lead_time_jira_hours cfr_level_key",
+     {("2024-W01", 0, 0.0, 96.0, 1), ("2024-W02", 1, 50.0, 17376.0, 4), ("2024-W05", 1, 100.0, 48.0, 4)}),
+    ("project_budget", "project_code nb_people active_days", {("PAY", 1, 1)}),
+    ("project_initial_status", "project_code done_pct initial_status status", {("PAY", 66.7, "Actif", "Actif"), ("APAY", 0.0, "En attente", "En attente")}),
+    ("ci_status_summary", "status count production avg_duration", {("failed", 2, 0, 5.5), ("success", 3, 2, 8.0)}),
+    ("project_ticket_stats", "ProjectKey total delayed blocked bugs avg_lead max_lead avg_risk",
+     {("PAY", 3, 1, 1, 1, 72.0, 96.0, 23.33), ("APAY", 1, 0, 0, 0, 17376.0, 17376.0, 20.0)}),
+    ("assignee_table", "rank Assignee completion", {(1, "Bob Cee", 100.0), (2, "Non assigné", 0.0), (3, "Ana Bee", 0.0)}),
+    ("lead_time_percentiles", "ProjectKey n p25 p50 p75", {("PAY", 2, 60.0, 72.0, 84.0), ("APAY", 1, 17376.0, 17376.0, 17376.0)}),
+    ("risk_distribution", "ProjectKey risk_level tickets", {("PAY", "Medium", 2), ("PAY", "Low", 1), ("APAY", "Low", 1)}),
+    ("project_monthly_activity", "ProjectKey month_year tickets deployed delayed", {("APAY", "2024-01", 1, 0, 0), ("PAY", "2024-01", 1, 0, 1), ("PAY", "2024-02", 1, 1, 0)}),
+    ("top_blocked_tickets", "rank TicketKey time_blocked_hours", {(1, "PAY-3", 48.0)}),
+    ("date_range", "min_date max_date", {(D(2024, 1, 1), D(2024, 2, 3))}),
+    ("on_time_gauge", "resolved on_time on_time_pct", {(2, 1, 50.0)}),
+    ("project_status_counts", "status projects tickets delayed", {("Actif", 1, 3, 1), ("En attente", 1, 1, 0)}),
+    ("member_load", "rank full_name tickets open delayed", {(1, "Ana Bee", 2, 2, 1), (2, "Non assigné", 1, 1, 0), (3, "Bob Cee", 1, 0, 0)}),
+    ("active_sprint_total", "ProjectKey sprint_name total remaining", {("PAY", "Sprint 1", 3, 1), ("APAY", "Sprint 1", 1, 1)}),
+    ("planned_effort", "ProjectKey tickets planned_days", {("PAY", 3, 27.0), ("APAY", 1, 2172.0)}),
+    ("project_list", "project_code status tickets progress avg_risk delayed", {("PAY", "Actif", 3, 66.7, 23.33, 1), ("APAY", "En attente", 1, 0.0, 20.0, 0)}),
+    ("person_kpis", "tickets done delayed avg_lead on_time_rate commits", {(2, 1, 1, 96.0, 50.0, 2)}),
+    ("person_task_types", "IssueType tickets", {("Story", 2)}),
+]
+
+
+@pytest.fixture(scope="module")
+def written(spark, small):
+    """The shared layers written once, so that each query below only adds its own work."""
+    d = Delivery(spark, small).stored("history", "commits", "mrs", "runs", "jobs", "features", "candidates")
+    d.complete = True
+    return d
+
+
+@pytest.mark.parametrize(("name", "columns", "rows"), EXPECTED, ids=[e[0] for e in EXPECTED])
+def test_query_by_hand(spark, written, name, columns, rows):
+    found = getattr(q, name)(spark, written).select(*columns.split()).collect()
+    assert {tuple(r) for r in found} == rows and len(found) == len(rows)
+
+
+@pytest.mark.parametrize("grain", ["week", "month"])
+def test_periods_at_both_grains(spark, written, grain):
+    """Each period query gives the same totals at either grain, on the first day of the period."""
+    first = {"week": {D(2024, 1, 1), D(2024, 1, 8), D(2024, 1, 29)}, "month": {D(2024, 1, 1)}}[grain]
+    ci = q.period_ci_stats(spark, written, grain=grain).collect()
+    assert {r["period"] for r in ci} == first and sum(r["total_pipes"] for r in ci) == 5 and sum(r["deploys"] for r in ci) == 2
+    people = q.individual_period_metrics(spark, written, grain=grain).collect()
+    assert sum(r["nb_tickets_assigned"] for r in people) == 3 and {r["grain"] for r in people} == {grain}
+    projects = q.project_period_metrics(spark, written, grain=grain).collect()
+    assert sum(r["tickets"] for r in projects) == 3 and sum(r["bugs"] for r in projects) == 1
+    assert {r["period"] for r in q.period_mttr(spark, written, grain=grain).collect()} >= {D(2024, 1, 8) if grain == "week" else D(2024, 1, 1)}
+
+
 def test_accents_typed_as_separate_marks(spark):
     names = [("Zoë Nguyễn",), ("NGUYỄN  Zoë",)]
     assert {r[0] for r in spark.createDataFrame(names, "n string").select(canon_name("n")).collect()} == {"nguyen zoe"}
