@@ -120,9 +120,9 @@ def load_reconciliation(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]
 def load_content_report(history: DataFrame, commits: DataFrame, runs: DataFrame, jobs: DataFrame, features: DataFrame) -> DataFrame:
     """What a load holds: unknown tickets, linked and production shares, and the spread of
     statuses, risk levels and scores."""
-    no_verdict = F.lit(None).cast("boolean")
+    unchecked = F.lit(None).cast("boolean")
 
-    def row(df: DataFrame, measure: str, item: str, value, passed=no_verdict) -> DataFrame:
+    def row(df: DataFrame, measure: str, item: str, value, passed=unchecked) -> DataFrame:
         return df.agg(value.cast("double").alias("value"), passed.alias("passed")).select(
             F.lit(measure).alias("measure"), F.lit(item).alias("item"), "value", "passed")
 
@@ -135,10 +135,10 @@ def load_content_report(history: DataFrame, commits: DataFrame, runs: DataFrame,
              row(runs, "production_pct", "", share(F.col("is_production")), n > 0)]
     scores = features.agg(*[f("risk_score").cast("double").alias(name) for name, f in (("min", F.min), ("max", F.max), ("mean", F.avg))])
     parts.append(scores.select(F.lit("risk_score").alias("measure"), F.expr("stack(3, 'min', min, 'max', max, 'mean', mean) AS (item, value)"))
-                 .withColumn("passed", no_verdict))
+                 .withColumn("passed", unchecked))
     for measure, df, column in (("ticket_status", features, "CurrentStatus"), ("risk_level", features, "risk_level"), ("job_status", jobs, "status")):
         parts.append(df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("item")).agg(n.cast("double").alias("value"))
-                     .select(F.lit(measure).alias("measure"), "item", "value", no_verdict.alias("passed")))
+                     .select(F.lit(measure).alias("measure"), "item", "value", unchecked.alias("passed")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
