@@ -9,6 +9,7 @@ from the lengths alone.
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,8 @@ _LOADED: dict[str, Tokenizer] = {}
 
 def _tokenizer(definition: str) -> Tokenizer:
     if definition not in _LOADED:
+        # Spark runs a task a core; threads of the library's own would only get in its way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _LOADED.clear()
         _LOADED[definition] = Tokenizer.from_str(definition)
         # Names of special tokens that stand in a text are ordinary text.
