@@ -196,6 +196,39 @@ class Encoder:
         return ids, lengths
 
 
+class Decoder:
+    """Turns token ids back into bytes."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts, self.pool = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes of several texts, whose ids stand one after the other and end at ``ends``."""
+        upto = np.append(0, np.cumsum(self.lengths[ids]))
+        parts = [self.pool[_ranges(self.starts[some], self.lengths[some])] for some in np.array_split(ids, 1 + len(ids) // (1 << 19))]
+        offsets = pa.py_buffer(upto[np.append(0, ends)].astype(np.int64))
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, offsets, pa.py_buffer(np.concatenate(parts))])
+        return texts.cast(pa.binary())
+
+
+def _portions(texts: Iterator[pa.Array], portion: int) -> Iterator[list[str | None]]:
+    held, size = [], 0
+    for batch in texts:
+        for one in batch:
+            held.append(one.as_py())
+            size += len(held[-1] or "")
+            if size >= portion:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def _ids(flat: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(flat, pa.int32()))
+
+
 def encode(text: Column, ranks: Ranks, spark: SparkSession, portion: int = PORTION) -> Column:
     """Token ids of a text as ``array<int>``; a null or empty text gives an empty array."""
     shared = spark.sparkContext.broadcast(vars(ranks))
@@ -203,42 +236,43 @@ def encode(text: Column, ranks: Ranks, spark: SparkSession, portion: int = PORTI
     @F.arrow_udf("array<int>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Ranks(**shared.value))
-
-        def ids(portion_: list[str | None]) -> pa.Array:
-            flat, lengths = encoder.encode(portion_)
-            return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(flat, pa.int32()))
-
-        held, size = [], 0
-        for batch in texts:
-            for one in batch.to_pylist():
-                held.append(one)
-                size += len(one or "")
-                if size >= portion:
-                    yield ids(held)
-                    held, size = [], 0
-        if held:
-            yield ids(held)
+        for held in _portions(texts, portion):
+            flat, lengths = encoder.encode(held)
+            yield _ids(flat, np.cumsum(lengths))
 
     return encoded(text)
 
 
+def round_trip(text: Column, ranks: Ranks, spark: SparkSession, portion: int = PORTION) -> Column:
+    """``ids`` of a text, as ``encode`` gives them, and ``decoded``, the bytes that they stand for.
+
+    One pass in one Python process, for checking a vocabulary or a corpus.
+    """
+    shared = spark.sparkContext.broadcast(vars(ranks))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(Ranks(**shared.value)), Decoder(shared.value["tokens"])
+        for held in _portions(texts, portion):
+            flat, lengths = encoder.encode(held)
+            ends = np.cumsum(lengths)
+            yield pa.StructArray.from_arrays([_ids(flat, ends), decoder.decode(flat, ends)], names=["ids", "decoded"])
+
+    return both(text)
+
+
 def decode(ids: Column, ranks: Ranks, spark: SparkSession) -> Column:
     """The bytes that token ids stand for; null ids give null."""
-    shared = spark.sparkContext.broadcast(vars(ranks))
+    shared = spark.sparkContext.broadcast(ranks.tokens)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = shared.value["tokens"]
-        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        starts, pool = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        decoder = Decoder(shared.value)
         for batch in batches:
             out = []
             for one in batch:
-                if one.is_valid:
-                    these = one.values.to_numpy(zero_copy_only=False)
-                    out.append(pool[_ranges(starts[these], lengths[these])].tobytes())
-                else:
-                    out.append(None)
+                these = one.values.to_numpy(zero_copy_only=False) if one.is_valid else None
+                out.append(None if these is None else decoder.decode(these.astype(np.int64), np.array([len(these)]))[0].as_py())
             yield pa.array(out, pa.binary())
 
     return decoded(ids)

@@ -126,9 +126,8 @@ def byte_ranks(tokenizer_dir: str | None = None) -> byte_bpe.Ranks:
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with byte-level BPE and decoded again, as digests."""
-    ranks = byte_ranks()
-    ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks, spark).alias("ids"))
-    return ids.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks, spark).alias("text")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    found = _table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), byte_ranks(), spark).alias("found"))
+    return found.select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"))

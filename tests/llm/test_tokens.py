@@ -33,6 +33,8 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark, odd_documents, ranks):
         assert row["ids"] == expected.encode_ordinary(row["text"] or "")
         assert bytes(row["back"]).decode() == (row["text"] or "")
     assert found.where("false").collect() == []
+    both = odd_documents.select("text", byte_bpe.round_trip(F.col("text"), ranks, spark, portion=500).alias("b")).collect()
+    assert sorted((r["b"]["ids"], bytes(r["b"]["decoded"])) for r in both) == sorted((r["ids"], bytes(r["back"])) for r in rows)
 
 
 def test_merges_follow_rank_order_in_dense_vocabularies():
