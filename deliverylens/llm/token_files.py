@@ -26,22 +26,13 @@ END = 2
 BLOCK = 1 << 20
 #: Characters of text that are tokenised together; bounds a task's memory.
 PORTION = 16_000_000
-
-
-#: The tokenizer that this process used last; loading one takes as long as using it on many texts.
-_LOADED: dict[str, Tokenizer] = {}
-
-
-def _tokenizer(definition: str) -> Tokenizer:
-    if definition not in _LOADED:
-        # Spark runs a task a core; threads of the library's own would only get in its way.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _LOADED.clear()
-        _LOADED[definition] = Tokenizer.from_str(definition)
-        # Names of special tokens that stand in a text are ordinary text.
-        _LOADED[definition].encode_special_tokens = True
-    return _LOADED[definition]
-
+#: An encoder that knows more words than this starts anew; bounds its memory.
+REMEMBERED = 600_000
+#: Words that are encoded in one call, and the sign after each.
+JOINED = 512
+MARK = "\x01"
+#: Signs that may close a word. No apostrophe: it can belong to the letters around it.
+SIGNS = ".,;:!?&%*#)]}\""
 
 class _Numbers(dict):
     """Numbers keys in the order in which they are first looked up."""
@@ -51,29 +42,96 @@ class _Numbers(dict):
         return number
 
 
-def token_ids(texts: list[str | None], tokenizer: Tokenizer, end: int = END) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, one after the other and each closed by ``end``, and their numbers.
+def _gather(pool: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the runs that stand in ``pool`` one after the other, those numbered ``which``; also where each ends."""
+    lengths = sizes[which]
+    ends = np.cumsum(lengths)
+    moved = (np.cumsum(sizes) - sizes)[which] - (ends - lengths)
+    return pool[np.repeat(moved, lengths) + np.arange(ends[-1] if len(ends) else 0)], ends
+
+
+class Encoder:
+    """A tokenizer that remembers the ids of words it has met.
 
-    The tokenizer has to drop white space, as its tokens then never cross a blank:
-    every different piece between blanks is encoded once.
+    It has to drop white space and to keep letters apart from ``SIGNS``: tokens then
+    never cross a blank, nor the place between a word and the signs that close it.
     """
-    numbers = _Numbers()
-    places = [np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces))
-              for pieces in ((text or "").replace("\n", " ").split(" ") for text in texts)]
-    pieces = list(numbers)
-    # In slices, as the tokenizer's results take far more memory than the ids.
-    found = [piece.ids for i in range(0, len(pieces), 4_096)
-             for piece in tokenizer.encode_batch_fast(pieces[i:i + 4_096], add_special_tokens=False)]
-    found.append([end])
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    pool = np.fromiter(itertools.chain.from_iterable(found), np.int32, int(sizes.sum()))
-    starts = np.cumsum(sizes) - sizes
-    flat = np.concatenate([x for place in places for x in (place, [len(found) - 1])]) if places else np.empty(0, np.int64)
-    lengths = sizes[flat]
-    ends = np.cumsum(lengths)
-    ids = pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[flat] - ends + lengths, lengths)]
-    owner = np.repeat(np.arange(len(places)), [len(x) + 1 for x in places])
-    return ids, np.bincount(owner, weights=lengths, minlength=len(places)).astype(np.int64)
+
+    def __init__(self, definition: str) -> None:
+        # Spark runs a task a core; threads of the library's own would only get in its way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        # Names of special tokens that stand in a text are ordinary text.
+        self.tokenizer.encode_special_tokens = True
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.pool, self.sizes = _Numbers({"": 0}), np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self) -> None:
+        """Encode the words that were numbered since the last call.
+
+        Calls for single words cost more than their encoding, so many are encoded as one
+        text with a mark after each. Words that hold the mark themselves go alone.
+        """
+        words = list(itertools.islice(self.words, len(self.sizes), None))
+        ids, sizes = [self.pool], [self.sizes]
+        for i in range(0, len(words), JOINED):
+            some = words[i:i + JOINED]
+            text = "".join([f"{word} {MARK} " for word in some])
+            if len(self.mark) == 1 and text.count(MARK) == len(some):
+                found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+                marks = np.flatnonzero(found == self.mark[0])
+                ids.append(np.delete(found, marks))
+                sizes.append(np.diff(marks, prepend=-1) - 1)
+            else:
+                alone = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                ids.append(np.fromiter(itertools.chain.from_iterable(alone), np.int32))
+                sizes.append(np.fromiter(map(len, alone), np.int64, len(alone)))
+        self.pool, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, one after the other, and how many each piece has."""
+        if len(self.words) > REMEMBERED:
+            self._forget()
+        # Each piece as two words: what stands before its closing signs, and the signs.
+        halves = []
+        for piece in pieces:
+            word = piece.rstrip(SIGNS)
+            if word[-1:].isalpha():
+                halves += self.words[word], self.words[piece[len(word):]]
+            else:
+                halves += self.words[piece], 0
+        self._learn()
+        ids, ends = _gather(self.pool, self.sizes, np.array(halves, np.int64))
+        return ids, np.diff(ends[1::2], prepend=0)
+
+    def token_ids(self, texts: list[str | None], end: int = END) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other and each closed by ``end``, and their numbers."""
+        if not texts:
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        numbers, places = _Numbers(), []
+        for text in texts:
+            pieces = (text or "").replace("\n", " ").split(" ")
+            places.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+        pool, sizes = self._encode(list(numbers))
+        last = np.array([len(sizes)], np.int32)
+        flat = np.concatenate([x for place in places for x in (place, last)])
+        ids, ends = _gather(np.append(pool, np.int32(end)), np.append(sizes, 1), flat)
+        return ids, np.diff(ends[np.cumsum([len(place) + 1 for place in places]) - 1], prepend=0)
+
+
+#: The encoder that this process used last; loading one takes as long as using it on many texts.
+_LOADED: dict[str, Encoder] = {}
+
+
+def encoder(definition: str) -> Encoder:
+    """The encoder for a tokenizer's JSON, shared by the tasks of a process."""
+    if definition not in _LOADED:
+        _LOADED.clear()
+        _LOADED[definition] = Encoder(definition)
+    return _LOADED[definition]
 
 
 def write_tokens(df: DataFrame, path: str, definition: str, id_col: str = "doc_id", text_col: str = "text",
@@ -90,7 +148,7 @@ def write_tokens(df: DataFrame, path: str, definition: str, id_col: str = "doc_i
             .repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text")).select("id", "text"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, number = _tokenizer(shared.value), TaskContext.get().partitionId(), itertools.count()
+        known, part, number = encoder(shared.value), TaskContext.get().partitionId(), itertools.count()
 
         def block_of(ids: list[pa.Array], tokens: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
             owners = pa.concat_arrays(ids)
@@ -103,7 +161,7 @@ def write_tokens(df: DataFrame, path: str, definition: str, id_col: str = "doc_i
         held = _Held()
         for batch in itertools.chain(_portions(batches, portion), [None]):
             if batch is not None:
-                held.add(batch.column(0), *token_ids(batch.column(1).to_pylist(), tokenizer, end))
+                held.add(batch.column(0), *known.token_ids(batch.column(1).to_pylist(), end))
             while held.size >= block or (batch is None and held.size):
                 yield block_of(*held.take(block))
 
