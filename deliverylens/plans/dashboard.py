@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from deliverylens import config
 from deliverylens.functions import levels
@@ -305,6 +306,22 @@ def threshold_alerts(kpis: DataFrame, features: DataFrame) -> DataFrame:
     return crossed.unionByName(ok)
 
 
+def home_numbers(sections: dict[str, tuple[DataFrame, str | None]]) -> DataFrame:
+    """Every number of several answers as (section, item, measure, value), ranks left out.
+
+    ``sections`` maps a name to an answer and the column that names its rows, if it has
+    more than one. Unknown numbers keep a row with a null value.
+    """
+    out = None
+    for name, (df, item) in sections.items():
+        numbers = [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name != "rank"]
+        cells = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+        rows = df.select(F.lit(name).alias("section"), (F.col(item).cast("string") if item else F.lit("")).alias("item"),
+                         F.inline(cells))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 # Teams
 def team_scope(features: DataFrame, tickets: DataFrame, assignees: DataFrame, team="Squad Data") -> DataFrame:
     """Tickets of the team (via the assignee dimension), or all tickets with scope

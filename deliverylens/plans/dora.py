@@ -16,51 +16,43 @@ from deliverylens.operators.stats import approx_quantiles, lower_median
 DEPLOYED = "To Be Deployed"
 
 
-def _scalar(df: DataFrame, expr):
-    return df.select(expr).scalar()
+def _kpi_measures(features: DataFrame, commits: DataFrame, mrs: DataFrame, runs: DataFrame, jobs: DataFrame,
+                  by: list[str]) -> list[DataFrame]:
+    """What the KPIs are made of, one table for each source, in total or for each value of ``by``."""
+    def mean_minutes(status):
+        return rnd(F.avg(F.when(F.col("status") == status, F.col("duration_minutes"))))
+
+    lead = F.col("lead_time_hours")
+    bug_lead = F.when(F.col("IssueType").isin("Bug", "bug"), lead)
+    git_only = mrs.filter((F.col("state") == "merged") & F.col("TicketKey").isNull())
+    return [
+        runs.groupBy(*by).agg(
+            count_if(F.col("is_production")).alias("total_deploys"), F.count(F.lit(1)).alias("total_pipelines"),
+            count_if(F.col("status") == "failed").alias("failed_pipelines"),
+            F.floor((F.unix_micros(F.max("created_at")) - F.unix_micros(F.min("created_at")))
+                    / F.lit(86_400_000_000)).alias("_days")),
+        features.groupBy(*by).agg(
+            rnd(F.avg(lead)).alias("lead_time_jira_hours"), F.count(lead).alias("_nj"),
+            rnd(F.avg(bug_lead)).alias("mttr_jira_hours"), F.count(bug_lead).alias("nb_bugs_jira")),
+        git_only.groupBy(*by).agg(rnd(F.avg("merge_time_hours")).alias("lead_time_git_hours"), F.count(F.lit(1)).alias("_ng")),
+        jobs.groupBy(*by).agg(
+            mean_minutes("failed").alias("avg_job_fail_min"), mean_minutes("success").alias("avg_job_fix_min"),
+            count_if(F.col("status") == "failed").alias("nb_failed_jobs"),
+            count_if(F.col("status") == "success").alias("nb_success_jobs")),
+        commits.groupBy(*by).agg(count_if(F.col("TicketKey").isNotNull()).alias("commits_jira_git"),
+                                 count_if(F.col("TicketKey").isNull()).alias("commits_git_only")),
+    ]
 
 
-def dora_kpis(features: DataFrame, commits: DataFrame, mrs: DataFrame, runs: DataFrame,
-              jobs: DataFrame) -> DataFrame:
-    """One-row KPI table. Each measure is a scalar subquery over partial aggregates,
-    so the row is assembled by Spark without collecting anything."""
-    spark = features.sparkSession
-    pipe = runs.agg(
-        count_if(F.col("is_production")).alias("deploys"), F.count(F.lit(1)).alias("pipes"),
-        count_if(F.col("status") == "failed").alias("failed"),
-        F.floor((F.unix_micros(F.max("created_at")) - F.unix_micros(F.min("created_at")))
-                / F.lit(86_400_000_000)).alias("days"))
-    lead_j = features.filter(F.col("lead_time_hours").isNotNull()).agg(
-        rnd(F.avg("lead_time_hours")).alias("m"), F.count(F.lit(1)).alias("n"))
-    lead_g = mrs.filter((F.col("state") == "merged") & F.col("TicketKey").isNull()).agg(
-        rnd(F.avg("merge_time_hours")).alias("m"), F.count(F.lit(1)).alias("n"))
-    bugs = features.filter(F.col("IssueType").isin("Bug", "bug") & F.col("lead_time_hours").isNotNull()).agg(
-        F.coalesce(rnd(F.avg("lead_time_hours")), F.lit(0.0)).alias("m"), F.count(F.lit(1)).alias("n"))
-    job = jobs.agg(
-        F.coalesce(rnd(F.avg(F.when(F.col("status") == "failed", F.col("duration_minutes")))), F.lit(0.0)).alias("fail"),
-        F.coalesce(rnd(F.avg(F.when(F.col("status") == "success", F.col("duration_minutes")))), F.lit(0.0)).alias("fix"),
-        count_if(F.col("status") == "failed").alias("nf"), count_if(F.col("status") == "success").alias("ns"))
-    com = commits.agg(count_if(F.col("TicketKey").isNotNull()).alias("linked"),
-                      count_if(F.col("TicketKey").isNull()).alias("unlinked"))
-
-    row = spark.range(1).select(
-        _scalar(pipe, "deploys").alias("total_deploys"), _scalar(pipe, "pipes").alias("total_pipelines"),
-        _scalar(pipe, "failed").alias("failed_pipelines"), _scalar(pipe, "days").alias("_days"),
-        _scalar(lead_j, "m").alias("lead_time_jira_hours"), _scalar(lead_j, "n").alias("_nj"),
-        _scalar(lead_g, "m").alias("lead_time_git_hours"), _scalar(lead_g, "n").alias("_ng"),
-        _scalar(bugs, "m").alias("mttr_jira_hours"), _scalar(bugs, "n").alias("nb_bugs_jira"),
-        _scalar(job, "fail").alias("avg_job_fail_min"), _scalar(job, "fix").alias("avg_job_fix_min"),
-        _scalar(job, "nf").alias("nb_failed_jobs"), _scalar(job, "ns").alias("nb_success_jobs"),
-        _scalar(com, "linked").alias("commits_jira_git"), _scalar(com, "unlinked").alias("commits_git_only"))
+def _kpi_row(row: DataFrame, *first: str) -> DataFrame:
+    """Rates, global figures and levels from the measures, after the columns ``first``."""
+    row = row.fillna(0.0, ["mttr_jira_hours", "avg_job_fail_min", "avg_job_fix_min"])
     weeks = F.greatest(F.lit(1.0), F.coalesce(F.col("_days"), F.lit(0)) / F.lit(7.0))
-    n_all = F.col("_nj") + F.col("_ng")
-    lead_global = rnd(F.try_divide(
-        F.coalesce(F.col("lead_time_jira_hours"), F.lit(0.0)) * F.col("_nj")
-        + F.coalesce(F.col("lead_time_git_hours"), F.lit(0.0)) * F.col("_ng"),
-        F.nullif(n_all, F.lit(0))))
+    jira, git = F.col("lead_time_jira_hours"), F.col("lead_time_git_hours")
+    both = rnd((jira * F.col("_nj") + git * F.col("_ng")) / (F.col("_nj") + F.col("_ng")))
     row = row.withColumns({
         "deploy_freq_per_week": rnd(F.col("total_deploys") / weeks),
-        "lead_time_global_hours": lead_global,
+        "lead_time_global_hours": F.when(jira.isNull(), git).when(git.isNull(), jira).otherwise(both),
         "cfr_pct": pct(F.col("failed_pipelines").cast("double"), F.col("total_pipelines"), 2),
         "mttr_jobs_hours": rnd((F.col("avg_job_fail_min") + F.col("avg_job_fix_min")) / 60.0),
     })
@@ -75,13 +67,38 @@ def dora_kpis(features: DataFrame, commits: DataFrame, mrs: DataFrame, runs: Dat
         "mttr_level": levels.mttr_level(F.col("mttr_global_hours")),
     })
     return row.select(
-        "deploy_freq_per_week", "deploy_freq_level", "lead_time_jira_hours", "lead_time_git_hours",
+        *first, "deploy_freq_per_week", "deploy_freq_level", "lead_time_jira_hours", "lead_time_git_hours",
         "lead_time_global_hours", "lead_time_level", "cfr_pct", "cfr_level", "mttr_jira_hours",
         "mttr_jobs_hours", "mttr_global_hours", "mttr_level", "commits_jira_git", "commits_git_only",
         "total_deploys", "total_pipelines", "failed_pipelines", "nb_bugs_jira", "nb_failed_jobs",
         "nb_success_jobs", "avg_job_fail_min", "avg_job_fix_min")
 
 
+def dora_kpis(features: DataFrame, commits: DataFrame, mrs: DataFrame, runs: DataFrame,
+              jobs: DataFrame) -> DataFrame:
+    """One-row KPI table. Each measure is a scalar subquery over partial aggregates,
+    so the row is assembled by Spark without collecting anything."""
+    measures = _kpi_measures(features, commits, mrs, runs, jobs, [])
+    return _kpi_row(features.sparkSession.range(1).select(
+        *[table.select(c).scalar().alias(c) for table in measures for c in table.columns]))
+
+
+def dora_kpis_by_team(features: DataFrame, commits: DataFrame, mrs: DataFrame, runs: DataFrame, jobs: DataFrame,
+                      teams: DataFrame) -> DataFrame:
+    """The KPI row of every team in ``teams``, over the records that have its name in ``team``.
+
+    A team without records has zero counts and rates, and no lead times.
+    """
+    row = teams.select("team")
+    for table in _kpi_measures(features, commits, mrs, runs, jobs, ["team"]):
+        row = row.join(table, "team", "left")
+    counts = [c for c, kind in row.dtypes if kind == "bigint" and c != "_days"]
+    return _kpi_row(row.fillna(0, counts), "team").fillna(0.0, ["cfr_pct"]).withColumns({
+        "cfr_level": levels.cfr_level(F.col("cfr_pct")),
+        "lead_time_level": F.when(F.col("lead_time_global_hours").isNotNull(), F.col("lead_time_level")),
+    })
+
+
 def dora_summary(kpis: DataFrame) -> DataFrame:
     """The KPI row unpivoted into eight (metric, source, value, unit, level) rows."""
     k = kpis.withColumns({

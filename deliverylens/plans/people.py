@@ -110,8 +110,37 @@ def _join_team(df: DataFrame, team: DataFrame) -> DataFrame:
     return df.join(t, df["ProjectKey"].eqNullSafe(t["_tp"]), "left").drop("_tp")
 
 
+PERSON_DASHBOARD = [
+    "Assignee", "ProjectKey", "nb_tickets_assigned", "performance_score", "performance_level", "nb_story", "nb_epic", "nb_task", "nb_bug",
+    "team_median_lead_time", "team_avg_on_time_rate", "lead_time_vs_team", "on_time_vs_team", "commits_vs_team", "charge_level"]
+
+
 def person_dashboard(features: DataFrame) -> DataFrame:
     """Person scores beside team baselines and task-type counts, deltas, load level."""
+    return _people_beside_teams(features).select(*PERSON_DASHBOARD)
+
+
+def contributor_dashboard(features: DataFrame, git_only: DataFrame) -> DataFrame:
+    """The person dashboard, with a row for each name that commits but has no tickets.
+
+    ``git_only`` holds the contributors without tickets, one row an e-mail; those that
+    share the part before the ``@`` become one row.
+    """
+    activity = ["data_source_dominant", "nb_commits_total", "nb_mrs_total"]
+    people = _people_beside_teams(features).select(*PERSON_DASHBOARD, *activity)
+    extra = git_only.groupBy(F.col("local_part").alias("Assignee")).agg(
+        F.sum("nb_commits").alias("nb_commits_total"), F.sum("nb_mrs_merged").alias("nb_mrs_total"))
+    n = F.col("nb_commits_total")
+    zero = F.lit(0).cast("long")
+    extra = extra.withColumns({
+        "ProjectKey": F.lit("GITLAB"), "data_source_dominant": F.lit("git_only"), "charge_level": F.lit("GitLab only"),
+        "performance_score": F.when(n >= 100, 30.0).when(n >= 50, 25.0).otherwise(20.0), "performance_level": F.lit("À améliorer"),
+        **{c: zero for c in ["nb_tickets_assigned", "nb_story", "nb_epic", "nb_task", "nb_bug"]}})
+    return people.unionByName(extra, allowMissingColumns=True).select(
+        "Assignee", "ProjectKey", "data_source_dominant", "nb_tickets_assigned", "nb_commits_total", "nb_mrs_total", *PERSON_DASHBOARD[3:])
+
+
+def _people_beside_teams(features: DataFrame) -> DataFrame:
     ps = person_score_detail(features)
     types = (features.groupBy(F.col("Assignee").alias("_a"), F.col("ProjectKey").alias("_p"))
              .agg(*[count_if(type_norm("IssueType") == t).alias(f"nb_{t.lower()}")
@@ -128,11 +157,7 @@ def person_dashboard(features: DataFrame) -> DataFrame:
                          .when(F.col("nb_tickets_assigned") < 0.5 * load, "Sous-chargé")
                          .otherwise("Normal"),
     })
-    return df.select("Assignee", "ProjectKey", "nb_tickets_assigned", "performance_score",
-                     "performance_level", *[F.coalesce(f"nb_{t}", F.lit(0)).cast("long").alias(f"nb_{t}")
-                                            for t in ["story", "epic", "task", "bug"]],
-                     "team_median_lead_time", "team_avg_on_time_rate", "lead_time_vs_team",
-                     "on_time_vs_team", "commits_vs_team", "charge_level")
+    return df.fillna(0, ["nb_story", "nb_epic", "nb_task", "nb_bug"])
 
 
 def git_only_contributors(features: DataFrame, commits: DataFrame, mrs: DataFrame) -> DataFrame:

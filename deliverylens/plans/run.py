@@ -162,6 +162,17 @@ def finished_run(spark: SparkSession, root: str, output: str, as_of=None) -> Del
     return d
 
 
+def latest_run(spark: SparkSession, root: str, as_of=None) -> Delivery:
+    """The tables of this input's last run in the shared folder, which is made first if it is missing or out of date."""
+    output = job_folder(spark, "run", root)
+    fresh = input_fingerprint(spark, root, as_of or config.DEFAULT_AS_OF)
+    numbers = StagedRun.numbers(spark, output)
+    last = StagedRun(spark, output, numbers[-1]) if numbers else None
+    if not (last and last.has(LAST) and last.read("run_input").first()[0] == fresh):
+        delivery_analytics_run(spark, root, output, as_of)
+    return finished_run(spark, root, output, as_of)
+
+
 def delivery_analytics_run(spark: SparkSession, root: str, output: str | None = None, as_of=None,
                            strict: bool = False) -> DataFrame:
     """Write every table in dependency order below ``output`` and return their row counts.
@@ -206,6 +217,7 @@ def delivery_analytics_run(spark: SparkSession, root: str, output: str | None =
         "task_type_distribution": lambda: people.task_type_distribution(f), "yearly_performance": lambda: people.yearly_performance(f),
         "person_score_detail": lambda: people.person_score_detail(f), "person_dashboard": lambda: people.person_dashboard(f),
         "git_only_contributors": lambda: people.git_only_contributors(f, d.commits, d.mrs),
+        "contributor_dashboard": lambda: people.contributor_dashboard(f, run.read("git_only_contributors")),
         "person_metrics": lambda: identity.person_metrics(d.assignee_metrics, f, d.aliases, d.directory),
         "assignee_performance": lambda: people.assignee_performance(f), "team_performance": lambda: people.team_performance(f),
         "sprint_metrics": lambda: people.sprint_metrics(f), "person_vs_team": lambda: people.person_vs_team(f),

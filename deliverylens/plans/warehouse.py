@@ -21,6 +21,7 @@ from deliverylens.functions.text import canon_name, norm_email
 from deliverylens.operators.contains_join import contains_join
 from deliverylens.operators.grid import period_grid
 from deliverylens.operators.numbering import numbered
+from deliverylens.plans.features import author_emails
 from deliverylens.plans.identity import roster_by_name
 
 DONE_ANY = list(config.FINAL_STATUSES)
@@ -223,6 +224,26 @@ def commit_fact(commits: DataFrame, features: DataFrame, projects: DataFrame, al
                     "assignee_key")
 
 
+def records_by_team(features: DataFrame, commits: DataFrame, mrs: DataFrame, runs: DataFrame, jobs: DataFrame, tickets: DataFrame,
+                    commit_facts: DataFrame, aliases: DataFrame, assignees: DataFrame) -> list[DataFrame]:
+    """Tickets, commits, merge requests, pipelines and jobs with the ``team`` of the person behind them.
+
+    A pipeline belongs to the author of its commit, a job to its pipeline. Records that
+    lead to no team are left out.
+    """
+    people = assignees.filter(F.trim("team") != "").select("assignee_key", "team")
+    # Several people may share an e-mail; the first one counts, as in the commit fact.
+    emails = (assignees.groupBy(F.col("email").alias("canonical_email")).agg(F.min("assignee_key").alias("assignee_key"))
+              .join(people, "assignee_key").select("canonical_email", "team"))
+    own_commits = commit_facts.join(people, "assignee_key").select("sha", "TicketKey", "team")
+    own_runs = runs.join(own_commits.select("sha", "team"), "sha")
+    author = F.when(F.col("author").contains("@"), F.col("author")).otherwise(F.col("author_email"))
+    own_mrs = (mrs.join(author_emails(commits), "author", "left").withColumn("alias_email", norm_email(author))
+               .join(aliases, "alias_email").join(emails, "canonical_email"))
+    return [features.join(tickets.select("TicketKey", "assignee_key").join(people, "assignee_key"), "TicketKey"), own_commits, own_mrs,
+            own_runs, jobs.join(own_runs.select("pipeline_id", "team"), "pipeline_id")]
+
+
 def weekly_dora_snapshot(features: DataFrame, runs: DataFrame) -> DataFrame:
     p = runs.groupBy(week_start("created_at").alias("week_start")).agg(
         F.count(F.lit(1)).alias("total_pipelines"), count_if(F.col("status") == "failed").alias("failed_pipelines"))

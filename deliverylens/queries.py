@@ -81,6 +81,15 @@ def dora_kpis(spark, root, as_of=None) -> DataFrame:
     return dora.dora_kpis(d.features, d.commits, d.mrs, d.runs, d.jobs)
 
 
+def dora_kpis_by_team(spark, root, as_of=None) -> DataFrame:
+    """The KPI row of each team of the roster, over the records of its people."""
+    d = _d(spark, root, as_of).stored("commits", "runs", "features", "candidates", "assignees")
+    commit_facts = warehouse.commit_fact(d.commits, d.features, d.projects, d.aliases, d.assignees)
+    features, commits, mrs, runs, jobs = warehouse.records_by_team(
+        d.features, d.commits, d.mrs, d.runs, d.jobs, d.ticket_fact, commit_facts, d.aliases, d.assignees)
+    return dora.dora_kpis_by_team(features, commits, mrs, runs, jobs, dashboard.teams_list(d.assignees))
+
+
 def dora_summary(spark, root, as_of=None) -> DataFrame:
     return dora.dora_summary(dora_kpis(spark, root, as_of))
 
@@ -148,6 +157,12 @@ def git_only_contributors(spark, root, as_of=None) -> DataFrame:
     return people.git_only_contributors(d.features, d.commits, d.mrs)
 
 
+def contributor_dashboard(spark, root, as_of=None) -> DataFrame:
+    """The person dashboard with the people who only commit, written to the shared folder."""
+    d = _d(spark, root, as_of).stored("features")
+    return staged(people.contributor_dashboard(d.features, people.git_only_contributors(d.features, d.commits, d.mrs)), "contributor_dashboard")
+
+
 def assignee_performance(spark, root, as_of=None) -> DataFrame:
     return people.assignee_performance(_d(spark, root, as_of).features)
 
@@ -527,6 +542,27 @@ def threshold_alerts(spark, root, as_of=None) -> DataFrame:
     return dashboard.threshold_alerts(d.kpis, d.features)
 
 
+def dashboard_home(spark, root, as_of=None, output: str | None = None) -> DataFrame:
+    """All numbers of the dashboard's home page, from the tables of a finished run.
+
+    ``output`` is the folder that the run was written to; without a finished run there
+    the call fails. By default the last run of this input is used, or made first.
+    """
+    if isinstance(root, Delivery):
+        d = root
+    else:
+        d = run.finished_run(spark, root, output, as_of) if output else run.latest_run(spark, root, as_of)
+    return dashboard.home_numbers({
+        "dashboard_kpis": (dashboard_kpis(spark, d, date_from=None, date_to=None), None),
+        "project_status_counts": (project_status_counts(spark, d), "status"),
+        "created_resolved_by_month": (created_resolved_by_month(spark, d), "month_start"),
+        "weekly_dora_series": (weekly_dora_series(spark, d), "week_start"),
+        "on_time_gauge": (on_time_gauge(spark, d), None),
+        "top_failing_jobs": (top_failing_jobs(spark, d), "name"),
+        "threshold_alerts": (threshold_alerts(spark, d), "alert"),
+    })
+
+
 def team_kpis(spark, root, as_of=None, team="Squad Data") -> DataFrame:
     d = _d(spark, root, as_of).stored("features", "candidates")
     return dashboard.team_kpis(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))

@@ -193,6 +193,10 @@ EXPECTED = [
     # Two production runs in 28 days; leads of 17,376, 96 and 48 hours and one merge of 5; two of five runs failed.
     ("dora_kpis", "deploy_freq_per_week deploy_freq_level lead_time_jira_hours lead_time_git_hours lead_time_global_hours cfr_pct cfr_level"
      " mttr_jira_hours mttr_jobs_hours mttr_global_hours mttr_level", {(0.5, "High", 5840.0, 5.0, 4381.25, 40.0, "Low", 48.0, 1.67, 24.84, "Medium")}),
+    # Ana's tickets and commits, the runs on her commit, and the job of one of them.
+    ("dora_kpis_by_team", "team total_deploys total_pipelines deploy_freq_per_week lead_time_jira_hours lead_time_git_hours lead_time_global_hours"
+     " lead_time_level cfr_pct mttr_jira_hours mttr_global_hours mttr_level commits_jira_git commits_git_only nb_success_jobs nb_failed_jobs",
+     {("Blue", 2, 2, 2.0, 96.0, None, 96.0, "High", 0.0, 0.0, 1.0, "Elite", 1, 1, 1, 0)}),
     # Runs that name APAY count for PAY too; the next run after the first failure succeeds a day later.
     ("dora_by_project", "ProjectKey nb_tickets median_lead_time_h delay_rate_pct git_coverage_pct data_source cfr_pct mttr_hours",
      {("PAY", 3, 48.0, 33.3, 33.3, "jira+git", 66.7, 24.0), ("APAY", 1, 17376.0, 0.0, 0.0, "jira_only", 50.0, 24.0)}),
@@ -315,6 +319,15 @@ def test_run_resumes_restarts_and_serves_queries(spark, tmp_path, monkeypatch):
     counts = {r["table_name"]: r["row_count"] for r in q.delivery_analytics_run(spark, folder, output=out).collect()}
     assert counts["git_commits"] == 4 and counts["clean_git_commits"] == 4 and batch.StagedRun.numbers(spark, out) == [1, 2]
 
+    # The new commit's author has no tickets.
+    extra = q.contributor_dashboard(spark, folder).where("ProjectKey = 'GITLAB'")
+    assert _rows(extra, "Assignee", "nb_commits_total", "performance_score", "nb_tickets_assigned", "lead_time_vs_team") == {("x", 1, 20.0, 0, None)}
+    home = {r[:3]: r[3] for r in q.dashboard_home(spark, folder, output=out).collect()}
+    assert home["on_time_gauge", "", "on_time_pct"] == 50.0 and home["dashboard_kpis", "", "total_tickets"] == 4.0
+    assert home["project_status_counts", "Actif", "tickets"] == 3.0 and home["top_failing_jobs", "test", "failures"] == 3.0
+    with pytest.raises(FileNotFoundError):
+        q.dashboard_home(spark, folder, output=str(tmp_path / "nothing"))
+
     done = q.finished_run(spark, folder, out)
     for query in (q.risk_distribution, q.ticket_fact, q.commit_page):
         direct, stored = query(spark, folder), query(spark, done)
