@@ -7,7 +7,7 @@ import pytest
 from deliverylens import queries as q
 from deliverylens.functions.text import canon_name
 from deliverylens.operators.numbering import numbered
-from deliverylens.plans import quality, warehouse
+from deliverylens.plans import people, quality, warehouse
 from deliverylens.plans import run as batch
 from deliverylens.plans.context import Delivery
 from deliverylens.sources.schemas import RAW_SCHEMAS
@@ -284,6 +284,22 @@ def test_periods_at_both_grains(spark, written, grain):
     assert {r["period"] for r in q.period_mttr(spark, written, grain=grain).collect()} >= {D(2024, 1, 8) if grain == "week" else D(2024, 1, 1)}
 
 
+def test_contributors_without_tickets_join_the_dashboard(spark, written):
+    git_only = spark.createDataFrame([("x", 60, 1), ("x", 50, 2), ("", 50, 0)], "local_part string, nb_commits long, nb_mrs_merged long")
+    got = _rows(people.contributor_dashboard(written.features, git_only), "Assignee", "ProjectKey", "data_source_dominant",
+                "nb_tickets_assigned", "nb_commits_total", "nb_mrs_total", "performance_score")
+    assert got == {("x", "GITLAB", "git_only", 0, 110, 3, 30.0), ("", "GITLAB", "git_only", 0, 50, 0, 25.0), ("Ana Bee", "PAY", "jira+git", 2, 2, 0, 60.0),
+                   ("Bob Cee", "PAY", "jira_only", 1, 0, 1, 60.0), ("Non assigné", "APAY", "jira_only", 1, 0, 0, 60.0)}
+
+
+def test_home_page_numbers(spark, written, small, tmp_path):
+    home = {tuple(r)[:3]: r["value"] for r in q.dashboard_home(spark, written).collect()}
+    assert home["on_time_gauge", "", "on_time_pct"] == 50.0 and home["dashboard_kpis", "", "total_tickets"] == 4.0
+    assert home["project_status_counts", "Actif", "tickets"] == 3.0 and home["top_failing_jobs", "test", "failures"] == 3.0
+    with pytest.raises(FileNotFoundError):
+        q.dashboard_home(spark, small, output=str(tmp_path / "nothing"))
+
+
 def test_accents_typed_as_separate_marks(spark):
     names = [("Zoë Nguyễn",), ("NGUYỄN  Zoë",)]
     assert {r[0] for r in spark.createDataFrame(names, "n string").select(canon_name("n")).collect()} == {"nguyen zoe"}
@@ -319,15 +335,6 @@ def test_run_resumes_restarts_and_serves_queries(spark, tmp_path, monkeypatch):
     counts = {r["table_name"]: r["row_count"] for r in q.delivery_analytics_run(spark, folder, output=out).collect()}
     assert counts["git_commits"] == 4 and counts["clean_git_commits"] == 4 and batch.StagedRun.numbers(spark, out) == [1, 2]
 
-    # The new commit's author has no tickets.
-    extra = q.contributor_dashboard(spark, folder).where("ProjectKey = 'GITLAB'")
-    assert _rows(extra, "Assignee", "nb_commits_total", "performance_score", "nb_tickets_assigned", "lead_time_vs_team") == {("x", 1, 20.0, 0, None)}
-    home = {r[:3]: r[3] for r in q.dashboard_home(spark, folder, output=out).collect()}
-    assert home["on_time_gauge", "", "on_time_pct"] == 50.0 and home["dashboard_kpis", "", "total_tickets"] == 4.0
-    assert home["project_status_counts", "Actif", "tickets"] == 3.0 and home["top_failing_jobs", "test", "failures"] == 3.0
-    with pytest.raises(FileNotFoundError):
-        q.dashboard_home(spark, folder, output=str(tmp_path / "nothing"))
-
     done = q.finished_run(spark, folder, out)
     for query in (q.risk_distribution, q.ticket_fact, q.commit_page):
         direct, stored = query(spark, folder), query(spark, done)
