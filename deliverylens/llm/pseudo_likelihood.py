@@ -5,176 +5,241 @@ predicts it. The sum of the log-probabilities of all words, each hidden in turn,
 document's pseudo-log-likelihood: high for text that reads like the corpus, low for
 jumbled or foreign text.
 
-Words are hashed to a fixed number of tokens. Tokens are grouped into classes of about
-equal weight in the corpus, so that the network predicts a class, and the token's share
-of its class does the rest. Token counts cover every document, and every document
-trains the network: tasks train copies on their own rows, which are then averaged.
+All words of the corpus are counted in a table that grows with it, and the documents'
+words are joined to that table. Each frequent word has an output and an embedding of
+its own. The rarer ones form classes of nearly equal counts: the network predicts the
+class, and its words have equal parts of that. Words that the corpus lacks have a low
+probability of their own. Every document trains the network: tasks train copies on
+their own rows, which are then averaged.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKENS = 1 << 16
-CLASSES = 128
+from deliverylens.sources.staging import staged
+
+#: Words with an output and an embedding of their own, at most.
+FREQUENT = 255
 SIDE = 2  # words read on either side
 WIDTH, HIDDEN = 8, 32
 #: Words that are predicted at once.
 BATCH = 4_096
+#: Documents are encoded together up to about so many words.
+PORTION = 1 << 20
+#: How often a word that the corpus lacks counts as seen.
+UNSEEN = 0.5
+#: Weights that are averaged together.
+BLOCK = 1 << 14
 
-FOUND = "struct<n_words:bigint,log_likelihood:double>"
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words of a corpus by falling frequency, and their classes in the same order.
 
-def tokens_of(text: bytes) -> np.ndarray:
-    """Hashed tokens of the lower-cased words of a text."""
-    words = text.lower().split()
-    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) & np.uint32(TOKENS - 1)
+    ``words`` has a row for each word with its count ``n`` and its place ``rank``. The
+    last class is that of unseen words, whose rank is the number of words.
+    """
 
+    words: DataFrame
+    sizes: np.ndarray
+    mass: np.ndarray
 
-def classes_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token, from 1, and the log of its share of the class.
 
-    Frequent tokens have classes of their own; class 0 stands for the ends of a text.
-    """
-    weight = np.sqrt(counts + 1.0)
-    order = np.argsort(-weight, kind="stable")
-    upto = np.cumsum(weight[order]) - weight[order] / 2
-    classes = np.empty(TOKENS, dtype=np.int64)
-    classes[order] = 1 + np.minimum(CLASSES - 2, (upto / weight.sum() * (CLASSES - 1)).astype(np.int64))
-    mass = np.bincount(classes, weights=counts + 1.0, minlength=CLASSES)
-    return classes, np.log((counts + 1.0) / mass[classes])
+def encode(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts in portions: each has its different words, their counts, and the texts as places in that list."""
+    kind = df.schema[id_col].dataType.simpleString()
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, lengths, done = [], [], 0
+            for i, text in enumerate(batch.column(1), 1):
+                own = (text.as_py() or b"").lower().split()
+                words += own
+                lengths.append(len(own))
+                if len(words) >= PORTION or i == batch.num_rows:
+                    found = pa.array(words, pa.binary()).dictionary_encode()
+                    places = found.indices.to_numpy()
+                    times = np.bincount(places, minlength=len(found.dictionary))
+                    lists = [batch.column(0).slice(done, i - done), pa.array(lengths, pa.int64()), found.dictionary, pa.array(times, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
+                         pa.array([places.astype(np.int32).tobytes()], pa.binary())], names=["ids", "lengths", "words", "times", "places"])
+                    words, lengths, done = [], [], i
+
+    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    portions = texts.mapInArrow(coded, f"ids array<{kind}>, lengths array<bigint>, words array<binary>, times array<bigint>, places binary")
+    return staged(portions.withColumn("portion", F.monotonically_increasing_id()), "encoded-words")
+
+
+def count_words(encoded: DataFrame) -> Vocabulary:
+    """Count and order all words. The driver gets the counts of frequent words and one row a class."""
+    each = encoded.select(F.explode(F.arrays_zip("words", "times")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.times").alias("n"))
+    counted = staged(each.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    top = [r["n"] for r in counted.select("n").orderBy(F.desc("n")).limit(FREQUENT + 1).collect()]
+    least = top[FREQUENT] + 1 if len(top) > FREQUENT else 1
+    # Counts that agree in their first three binary digits form a class.
+    digits = F.expr("cast(pow(2, greatest(0, length(bin(n)) - 3)) as bigint)")
+    level = F.when(F.col("n") >= least, F.col("n")).otherwise(F.col("n") - F.col("n") % digits)
+    ordered = staged(counted.withColumn("level", level).orderBy(F.desc("level"), "word")
+                     .withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}), "words")
+    held = {r["part"]: r["count"] for r in ordered.groupBy("part").count().collect()}
+    before = np.cumsum([0, *(held.get(i, 0) for i in range(max(held, default=0) + 1))]).tolist()
+    rank = F.col("at") + F.element_at(F.array(*[F.lit(n).cast("long") for n in before]), F.col("part") + 1)
+    rarer = ordered.where(F.col("n") < least).groupBy("level").agg(F.count("*").alias("size"), F.sum("n").alias("n")).orderBy(F.desc("level")).collect()
+    own = [n for n in top if n >= least]
+    return Vocabulary(ordered.select("word", "n", rank.alias("rank")), np.array([1] * len(own) + [r["size"] for r in rarer] + [1]),
+                      np.array([*own, *(r["n"] for r in rarer), UNSEEN], dtype=np.float64))
+
+
+def number(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the words of each portion by their ranks in the vocabulary."""
+    unseen = int(vocabulary.sizes.sum()) - 1
+    ranks = (encoded.select("portion", F.posexplode("words").alias("place", "word"))
+             .join(vocabulary.words.select("word", "rank"), "word", "left")
+             .groupBy("portion").agg(F.collect_list(F.struct("place", F.coalesce("rank", F.lit(unseen)).alias("rank"))).alias("ranks")))
+    return staged(encoded.drop("words", "times").join(ranks, "portion", "left"), "numbered-words")
 
 
 class Network:
-    """Embeddings of the neighbours' classes, one hidden layer, and a softmax over classes."""
+    """Embeddings of the neighbours, one hidden layer and a softmax over classes.
 
-    SHAPES = ((CLASSES, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+    Class 0 stands for the ends of a text. An untrained network gives each word its share of the corpus.
+    """
 
-    def __init__(self, weights: np.ndarray | None = None):
+    def __init__(self, sizes: np.ndarray, mass: np.ndarray, weights: np.ndarray | None = None):
+        self.sizes, self.classes = np.append(1, sizes), len(sizes) + 1
+        self.first = np.cumsum(sizes) - sizes
+        shapes = ((self.classes, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, self.classes), (self.classes,))
+        ends = np.cumsum([int(np.prod(s)) for s in shapes])
+        self.flat = np.zeros(ends[-1], dtype=np.float32) if weights is None else np.array(weights, dtype=np.float32)
+        self.room = np.empty((BATCH, self.classes), dtype=np.float32)
+        self.squares = np.full(len(self.flat), 1e-6, dtype=np.float32)
+        self.parts = [self.flat[e - int(np.prod(s)):e].reshape(s) for e, s in zip(ends, shapes, strict=True)]
         if weights is None:
             rng = np.random.default_rng(3)
-            weights = np.concatenate([rng.normal(0, 0.3 if len(s) > 1 else 0, s).ravel() for s in self.SHAPES])
-        self.flat = np.array(weights, dtype=np.float32)
-        self.squares = np.full(len(self.flat), 1e-4, dtype=np.float32)
-        ends = np.cumsum([int(np.prod(s)) for s in self.SHAPES])
-        self.parts = [self.flat[e - int(np.prod(s)):e].reshape(s) for e, s in zip(ends, self.SHAPES, strict=True)]
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden layer and log-probabilities for rows of neighbouring classes."""
+            for part in self.parts[:2]:
+                part[:] = rng.normal(0, 0.3, part.shape)
+            self.parts[0][-1] = 0  # an unseen neighbour tells nothing
+            self.parts[4][:] = np.log(np.append(1e-9, mass) / mass.sum())
+
+    def places(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class of each word, and its place in the class."""
+        classes = np.searchsorted(self.first, ranks, side="right")
+        return classes, ranks - self.first[classes - 1]
+
+    def forward(self, around: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Inputs, hidden layer, weights of all classes with their sums, and log-probabilities of the right ones.
+
+        The weights are only valid until the next call.
+        """
         embedding, inner, inner_bias, outer, outer_bias = self.parts
         read = embedding[around].reshape(len(around), -1)
         hidden = np.tanh(read @ inner + inner_bias)
-        logits = hidden @ outer + outer_bias
+        logits = np.matmul(hidden, outer, out=self.room[:len(around)])
+        logits += outer_bias
         logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return read, hidden, logits
+        right = logits[np.arange(len(classes)), classes]
+        chances = np.exp(logits, out=logits)
+        sums = chances @ np.ones(self.classes, np.float32)
+        return read, hidden, chances, sums, right - np.log(sums)
+
+    def log_probability(self, around: np.ndarray, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Log-probability of each word between its neighbours."""
+        return self.forward(around, classes)[4] - np.log(self.sizes[classes])
 
-    def learn(self, around: np.ndarray, hidden_words: np.ndarray, rate: float = 0.05) -> None:
+    def learn(self, around: np.ndarray, classes: np.ndarray, rate: float = 0.05) -> None:
         """One step down the gradient, scaled by what each weight has moved so far."""
-        read, hidden, logs = self.forward(around)
-        error = np.exp(logs)
-        error[np.arange(len(error)), hidden_words] -= 1
-        error /= len(error)
-        inside = (error @ self.parts[3].T) * (1 - hidden**2)
+        read, hidden, error, sums, _ = self.forward(around, classes)
+        error *= (1 / (sums * len(error)))[:, None]
+        error[np.arange(len(error)), classes] -= 1 / len(error)
+        inside = error @ self.parts[3].T
+        inside *= 1 - hidden**2
         back = (inside @ self.parts[1].T).reshape(-1, WIDTH)
-        embedding = np.stack([np.bincount(around.ravel(), weights=back[:, i], minlength=CLASSES) for i in range(WIDTH)], axis=1)
-        gradient = np.concatenate([x.ravel() for x in (embedding, read.T @ inside, inside.sum(axis=0), hidden.T @ error, error.sum(axis=0))])
-        self.squares += gradient.astype(np.float32)**2
-        self.flat -= (rate * gradient / np.sqrt(self.squares)).astype(np.float32)
-
-
-def _around(classes: np.ndarray) -> np.ndarray:
-    """For each word the classes of its neighbours; 0 beyond the ends."""
-    padded = np.pad(classes, SIDE)
-    n = len(classes)
-    return np.stack([padded[i:i + n] for i in range(2 * SIDE + 1) if i != SIDE], axis=1)
-
-
-def count_tokens(df: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often each hashed token occurs in the whole table: a fixed number of figures."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(TOKENS, dtype=np.int64)
-        for batch in batches:
-            tokens = [tokens_of(text) for text in batch.column(0).to_pylist()]
-            sums += np.bincount(np.concatenate([*tokens, np.empty(0, np.uint32)]), minlength=TOKENS)
-        seen = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(sums[seen])], names=["token", "n"])
-
-    texts = df.select(F.col(text_col).cast("binary").alias("text")).dropna()
-    found = texts.mapInArrow(count, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(TOKENS, dtype=np.int64)
-    counts[found["token"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
-    return counts
-
-
-def train(df: DataFrame, counts: np.ndarray, text_col: str = "text", rounds: int = 1) -> np.ndarray:
+        embedding = np.stack([np.bincount(around.ravel(), weights=back[:, i], minlength=self.classes) for i in range(WIDTH)], axis=1)
+        gradient = np.concatenate([x.ravel() for x in (embedding, read.T @ inside, inside.sum(axis=0), hidden.T @ error, np.ones(len(error), np.float32) @ error)])
+        gradient = gradient.astype(np.float32)
+        self.squares += gradient**2
+        self.flat -= rate * gradient / np.sqrt(self.squares)
+
+
+def _around(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each word of several texts the classes of its neighbours; 0 beyond the ends of its text."""
+    # Texts are laid out with gaps between them.
+    at = np.arange(len(classes)) + SIDE * np.repeat(np.arange(1, len(lengths) + 1), lengths)
+    laid = np.zeros(len(classes) + SIDE * (len(lengths) + 1), dtype=np.int32)
+    laid[at] = classes
+    return np.stack([laid[at + i] for i in range(-SIDE, SIDE + 1) if i], axis=1)
+
+
+def _read(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, list[tuple[np.ndarray, ...]]]]:
+    """Ids and lengths of each portion's texts, and its words: neighbours, classes and places, ``BATCH`` at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, lengths, coded, ranks = (batch.column(name)[i] for name in ("ids", "lengths", "places", "ranks"))
+            lengths, coded = lengths.values.to_numpy(), np.frombuffer(coded.as_py(), dtype=np.int32)
+            if not len(coded):
+                yield ids.values, lengths, []
+                continue
+            place, rank = (ranks.values.field(k).to_numpy() for k in (0, 1))
+            ordered = np.empty(len(rank), dtype=np.int64)
+            ordered[place] = rank
+            classes, places = (x[coded] for x in network.places(ordered))
+            around = _around(classes, lengths)
+            yield ids.values, lengths, [(around[k:k + BATCH], classes[k:k + BATCH], places[k:k + BATCH]) for k in range(0, len(coded), BATCH)]
+
+
+def train(numbered: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> np.ndarray:
     """Weights of a network trained on all texts. An empty table gives the weights it starts with."""
-    context = df.sparkSession.sparkContext
-    weights = Network().flat
-    texts = df.select(F.col(text_col).cast("binary").alias("text")).dropna()
+    context = numbered.sparkSession.sparkContext
+    sizes, mass = vocabulary.sizes, vocabulary.mass
+    weights = Network(sizes, mass).flat
     for _ in range(rounds):
-        shared = context.broadcast((classes_of(counts)[0], weights))
-
-        def fit(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
-            classes, start = shared.value
-            network, seen = Network(start), 0
-            for around, words in _batches((classes[tokens_of(text)] for batch in batches for text in batch.column(0).to_pylist())):
-                network.learn(around, words)
-                seen += len(words)
+        shared = context.broadcast(weights)
+
+        def fit(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            network, seen = Network(sizes, mass, shared.value), 0
+            for _, _, words in _read(network, batches):
+                for some in words:
+                    network.learn(*some[:2])
+                    seen += len(some[0])
             if seen:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(network.flat)), pa.int32()), pa.array(network.flat.astype(np.float64) * seen),
-                     pa.array(np.full(len(network.flat), seen), pa.int64())], names=["place", "weighted", "seen"])
-
-        # Averaged by Spark, by the words each copy has seen: one figure a weight reaches the driver.
-        found = (texts.mapInArrow(fit, "place int, weighted double, seen bigint").groupBy("place")
-                 .agg((F.sum("weighted") / F.sum("seen")).alias("weight")).toPandas().sort_values("place"))
-        if len(found):
-            weights = found["weight"].to_numpy(dtype=np.float32)
+                blocks = [network.flat[i:i + BLOCK].tobytes() for i in range(0, len(network.flat), BLOCK)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary()),
+                                                  pa.array([seen] * len(blocks), pa.int64())], names=["block", "weights", "seen"])
+
+        def average(copies: pa.Table) -> pa.Table:
+            seen = copies["seen"].to_numpy()
+            mean = sum(np.frombuffer(w.as_py(), np.float32) * (n / seen.sum()) for w, n in zip(copies["weights"], seen, strict=True))
+            return pa.table({"block": copies["block"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+
+        # Averaged by Spark, by the words each copy has seen: one set of weights reaches the driver.
+        found = (numbered.mapInArrow(fit, "block int, weights binary, seen bigint")
+                 .groupBy("block").applyInArrow(average, "block int, weights binary").collect())
+        if found:
+            weights = np.frombuffer(b"".join(bytes(r["weights"]) for r in sorted(found, key=lambda r: r["block"])), dtype=np.float32)
     return weights
 
 
-def _batches(texts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words with their neighbours, ``BATCH`` at a time across texts."""
-    around, words, held = [], [], 0
-    for classes in texts:
-        around.append(_around(classes))
-        words.append(classes)
-        held += len(classes)
-        if held >= BATCH:
-            a, w = np.concatenate(around), np.concatenate(words)
-            whole = held - held % BATCH
-            for i in range(0, whole, BATCH):
-                yield a[i:i + BATCH], w[i:i + BATCH]
-            around, words, held = [a[whole:]], [w[whole:]], held - whole
-    if held:
-        yield np.concatenate(around), np.concatenate(words)
-
-
-def score(text: Column, df: DataFrame, counts: np.ndarray, weights: np.ndarray) -> Column:
-    """Number of words and pseudo-log-likelihood of a text; a null or empty text has 0 of both."""
-    shared = df.sparkSession.sparkContext.broadcast((*classes_of(counts), weights))
-
-    @F.arrow_udf(FOUND)
-    def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classes, share, start = shared.value
-        network = Network(start)
-        for batch in texts:
-            tokens = [tokens_of(one or b"") for one in batch.cast(pa.binary()).to_pylist()]
-            lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-            logs = [share[t] for t in tokens]
-            known = [network.forward(a)[2][np.arange(len(w)), w] for a, w in _batches(classes[t] for t in tokens)]
+def score(numbered: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, id_col: str = "doc_id") -> DataFrame:
+    """Id, number of words and pseudo-log-likelihood of each text; a null or empty text has 0 of both."""
+    shared = numbered.sparkSession.sparkContext.broadcast(weights)
+    sizes, mass = vocabulary.sizes, vocabulary.mass
+    kind = numbered.schema["ids"].dataType.elementType.simpleString()
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = Network(sizes, mass, shared.value)
+        for ids, lengths, words in _read(network, batches):
             # Texts are scored together; running totals part them again.
-            total = np.append(0.0, np.cumsum(np.concatenate([*known, np.empty(0)]) + np.concatenate([*logs, np.empty(0)])))
+            total = np.append(0.0, np.cumsum(np.concatenate([np.empty(0), *(network.log_probability(*some) for some in words)])))
             ends = np.cumsum(lengths)
-            yield pa.StructArray.from_arrays([pa.array(lengths), pa.array(total[ends] - total[ends - lengths])], names=["n_words", "log_likelihood"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(lengths), pa.array(total[ends] - total[ends - lengths])],
+                                             names=[id_col, "n_words", "log_likelihood"])
 
-    return scored(text)
+    return numbered.mapInArrow(scored, f"`{id_col}` {kind}, n_words bigint, log_likelihood double")

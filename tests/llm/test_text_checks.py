@@ -71,19 +71,43 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark, odd_documents):
         return out
 
     corpus = spark.createDataFrame([(" ".join(text(300)),) for _ in range(400)] + [(None,)], "text string").repartition(2)
-    counts = pseudo_likelihood.count_tokens(corpus)
-    assert counts.sum() == 120_000
-    weights = pseudo_likelihood.train(corpus, counts)
+    encoded = pseudo_likelihood.encode(corpus.withColumn("doc_id", F.lit(0)))
+    vocabulary = pseudo_likelihood.count_words(encoded)
+    assert vocabulary.words.agg(F.sum("n")).first()[0] == 120_000
+    weights = pseudo_likelihood.train(pseudo_likelihood.number(encoded, vocabulary), vocabulary)
+
+    def scores(table):
+        numbered = pseudo_likelihood.number(pseudo_likelihood.encode(table), vocabulary)
+        return {r["doc_id"]: r for r in pseudo_likelihood.score(numbered, vocabulary, weights).collect()}
+
     fresh = [text(200) for _ in range(20)]
-    pairs = spark.createDataFrame([(i, " ".join(t), " ".join(rng.permutation(t))) for i, t in enumerate(fresh)], "i int, good string, jumbled string")
-    rows = pairs.select(*[pseudo_likelihood.score(F.col(c), corpus, counts, weights).alias(c) for c in ("good", "jumbled")]).collect()
-    assert all(r["good"]["log_likelihood"] > r["jumbled"]["log_likelihood"] + 20 for r in rows)
-    odd = odd_documents.select("text", pseudo_likelihood.score(F.col("text"), corpus, counts, weights).alias("s")).collect()
-    for row in odd:
-        n = len((row["text"] or "").encode().split())
-        assert row["s"]["n_words"] == n and (row["s"]["log_likelihood"] < 0 if n else row["s"]["log_likelihood"] == 0)
-    nothing = pseudo_likelihood.count_tokens(corpus.where("false"))
-    assert nothing.sum() == 0 and np.isfinite(pseudo_likelihood.train(corpus.where("false"), nothing)).all()
+    good = scores(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(fresh)], "doc_id int, text string"))
+    jumbled = scores(spark.createDataFrame([(i, " ".join(rng.permutation(t))) for i, t in enumerate(fresh)], "doc_id int, text string"))
+    assert all(good[i]["log_likelihood"] > jumbled[i]["log_likelihood"] + 20 for i in range(20))
+    texts = [r["text"] for r in odd_documents.select("text").collect()]
+    odd = scores(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert len(odd) == len(texts)
+    for i, row in odd.items():
+        n = len((texts[i] or "").encode().split())
+        assert row["n_words"] == n and (row["log_likelihood"] < 0 if n else row["log_likelihood"] == 0)
+    empty = pseudo_likelihood.encode(odd_documents.where("false"))
+    nothing = pseudo_likelihood.count_words(empty)
+    assert nothing.words.count() == 0
+    assert np.isfinite(pseudo_likelihood.train(pseudo_likelihood.number(empty, nothing), nothing)).all()
+
+
+def test_rare_and_unseen_words_are_told_apart(spark):
+    # A made-up corpus with more different words than a table of 65,536 places could tell apart.
+    corpus = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(i * 2_000, i * 2_000 + 2_000)) + " often" * 50) for i in range(50)], "doc_id long, text string")
+    encoded = pseudo_likelihood.encode(corpus)
+    vocabulary = pseudo_likelihood.count_words(encoded)
+    assert sorted(r["rank"] for r in vocabulary.words.collect()) == list(range(100_001))
+    assert {r["word"]: r["n"] for r in vocabulary.words.where("n > 1").collect()} == {b"often": 2_500}
+    tried = spark.createDataFrame([(i, f"often often {w} often often") for i, w in enumerate(["often", "w7", "nowhere"])], "doc_id long, text string")
+    numbered = pseudo_likelihood.number(pseudo_likelihood.encode(tried), vocabulary)
+    start = pseudo_likelihood.Network(vocabulary.sizes, vocabulary.mass).flat
+    often, rare, unseen = (r["log_likelihood"] for r in sorted(pseudo_likelihood.score(numbered, vocabulary, start).collect()))
+    assert often > rare + 5 and rare > unseen + 0.5
 
 
 def test_licenses_by_sentences_and_rules(spark, made_up, odd_documents):
