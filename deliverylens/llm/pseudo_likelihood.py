@@ -8,9 +8,10 @@ jumbled or foreign text.
 All words of the corpus are counted in a table that grows with it, and the documents'
 words are joined to that table. Each frequent word has an output and an embedding of
 its own. The rarer ones form classes of nearly equal counts: the network predicts the
-class, and its words have equal parts of that. Words that the corpus lacks have a low
-probability of their own. Every document trains the network: tasks train copies on
-their own rows, which are then averaged.
+class, then finds the word in the class's alphabetical order by halving it again and
+again, and every such decision reads the context too. Words that the corpus lacks have
+a low probability of their own. Every document trains the network: tasks train copies
+on their own rows, which are then averaged.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from deliverylens.sources.staging import staged
 FREQUENT = 255
 SIDE = 2  # words read on either side
 WIDTH, HIDDEN = 8, 32
+#: Weight vectors for the decisions inside classes. Those far down, which few words reach, share them.
+NODES = 1 << 13
 #: Words that are predicted at once.
 BATCH = 4_096
 #: Documents are encoded together up to about so many words.
@@ -108,7 +111,7 @@ def number(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Network:
-    """Embeddings of the neighbours, one hidden layer and a softmax over classes.
+    """Embeddings of the neighbours, one hidden layer, a softmax over classes, and decisions inside them.
 
     Class 0 stands for the ends of a text. An untrained network gives each word its share of the corpus.
     """
@@ -116,7 +119,7 @@ class Network:
     def __init__(self, sizes: np.ndarray, mass: np.ndarray, weights: np.ndarray | None = None):
         self.sizes, self.classes = np.append(1, sizes), len(sizes) + 1
         self.first = np.cumsum(sizes) - sizes
-        shapes = ((self.classes, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, self.classes), (self.classes,))
+        shapes = ((self.classes, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, self.classes), (self.classes,), (NODES, HIDDEN))
         ends = np.cumsum([int(np.prod(s)) for s in shapes])
         self.flat = np.zeros(ends[-1], dtype=np.float32) if weights is None else np.array(weights, dtype=np.float32)
         self.room = np.empty((BATCH, self.classes), dtype=np.float32)
@@ -139,7 +142,7 @@ class Network:
 
         The weights are only valid until the next call.
         """
-        embedding, inner, inner_bias, outer, outer_bias = self.parts
+        embedding, inner, inner_bias, outer, outer_bias, _ = self.parts
         read = embedding[around].reshape(len(around), -1)
         hidden = np.tanh(read @ inner + inner_bias)
         logits = np.matmul(hidden, outer, out=self.room[:len(around)])
@@ -150,23 +153,60 @@ class Network:
         sums = chances @ np.ones(self.classes, np.float32)
         return read, hidden, chances, sums, right - np.log(sums)
 
+    def decisions(self, hidden: np.ndarray, classes: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Halve the classes until one word is left: rows, weight vectors' numbers, log-odds of the later half, and whether it is right."""
+        rows = np.flatnonzero(self.sizes[classes] > 1)
+        low, high, path = np.zeros(len(rows), np.int64), self.sizes[classes[rows]], classes[rows].astype(np.uint64)
+        place = places[rows]
+        while len(rows):
+            middle = (low + high) >> 1
+            later = place >= middle
+            nodes = ((path * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(51)).astype(np.uint16)
+            odds = np.einsum("ij,ij->i", self.parts[5][nodes], hidden[rows]) + np.log((high - middle) / (middle - low))
+            yield rows, nodes, odds, later
+            low, high = np.where(later, middle, low), np.where(later, high, middle)
+            path = path * np.uint64(2) + later + np.uint64(self.classes)
+            going = high - low > 1
+            rows, low, high, path, place = rows[going], low[going], high[going], path[going], place[going]
+
     def log_probability(self, around: np.ndarray, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of each word between its neighbours."""
-        return self.forward(around, classes)[4] - np.log(self.sizes[classes])
+        _, hidden, _, _, logs = self.forward(around, classes)
+        found = logs.astype(np.float64)
+        for rows, _, odds, later in self.decisions(hidden, classes, places):
+            found[rows] -= np.logaddexp(0, np.where(later, -odds, odds))
+        return found
 
-    def learn(self, around: np.ndarray, classes: np.ndarray, rate: float = 0.05) -> None:
+    def learn(self, around: np.ndarray, classes: np.ndarray, places: np.ndarray, rate: float = 0.05) -> None:
         """One step down the gradient, scaled by what each weight has moved so far."""
         read, hidden, error, sums, _ = self.forward(around, classes)
         error *= (1 / (sums * len(error)))[:, None]
         error[np.arange(len(error)), classes] -= 1 / len(error)
         inside = error @ self.parts[3].T
+        nodes, pulls = [np.empty(0, np.uint16)], [np.empty((0, HIDDEN), np.float32)]
+        for rows, at, odds, later in self.decisions(hidden, classes, places):
+            wrong = ((1 / (1 + np.exp(-odds)) - later) / len(error)).astype(np.float32)[:, None]
+            inside[rows] += wrong * self.parts[5][at]
+            nodes.append(at)
+            pulls.append(wrong * hidden[rows])
         inside *= 1 - hidden**2
         back = (inside @ self.parts[1].T).reshape(-1, WIDTH)
         embedding = np.stack([np.bincount(around.ravel(), weights=back[:, i], minlength=self.classes) for i in range(WIDTH)], axis=1)
         gradient = np.concatenate([x.ravel() for x in (embedding, read.T @ inside, inside.sum(axis=0), hidden.T @ error, np.ones(len(error), np.float32) @ error)])
-        gradient = gradient.astype(np.float32)
-        self.squares += gradient**2
-        self.flat -= rate * gradient / np.sqrt(self.squares)
+        self._move(self.flat[:len(gradient)], self.squares[:len(gradient)], gradient.astype(np.float32), rate)
+        # Only the weights of decisions that were made move.
+        met, node = np.unique(np.concatenate(nodes), return_inverse=True)
+        cells = (node[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+        pull = np.bincount(cells, weights=np.concatenate(pulls).ravel(), minlength=len(met) * HIDDEN).reshape(-1, HIDDEN).astype(np.float32)
+        weights, squares = self.parts[5], self.squares[-NODES * HIDDEN:].reshape(NODES, HIDDEN)
+        moved, sums = weights[met], squares[met]
+        self._move(moved, sums, pull, rate)
+        weights[met], squares[met] = moved, sums
+
+    @staticmethod
+    def _move(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        squares += gradient**2
+        weights -= rate * gradient / np.sqrt(squares)
 
 
 def _around(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -207,7 +247,7 @@ def train(numbered: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> np.nd
             network, seen = Network(sizes, mass, shared.value), 0
             for _, _, words in _read(network, batches):
                 for some in words:
-                    network.learn(*some[:2])
+                    network.learn(*some)
                     seen += len(some[0])
             if seen:
                 blocks = [network.flat[i:i + BLOCK].tobytes() for i in range(0, len(network.flat), BLOCK)]

@@ -110,6 +110,34 @@ def test_rare_and_unseen_words_are_told_apart(spark):
     assert often > rare + 5 and rare > unseen + 0.5
 
 
+def test_every_word_has_a_probability_that_reads_the_context(spark):
+    # A made-up corpus: 3,000 rare words in pairs that always stand together, among common ones.
+    rng = np.random.default_rng(5)
+    pairs = [(f"north{i:04}", f"south{i:04}") for i in range(1_500)]
+    lines = []
+    for k in range(12):
+        for a, b in pairs:
+            side = ("up", a) if k % 2 else ("down", b)
+            lines.append(" ".join([*rng.choice(["one", "two", "three"], 2), *side, side[0]]))
+    corpus = spark.createDataFrame([(i, " ".join(lines[i::40])) for i in range(40)], "doc_id long, text string").repartition(2)
+    encoded = pseudo_likelihood.encode(corpus)
+    vocabulary = pseudo_likelihood.count_words(encoded)
+    ranks = sorted(r["rank"] for r in vocabulary.words.collect())
+    assert ranks == list(range(3_005)) and vocabulary.sizes.sum() == 3_006
+    assert (vocabulary.sizes[:5] == 1).all()
+    weights = pseudo_likelihood.train(pseudo_likelihood.number(encoded, vocabulary), vocabulary, rounds=8)
+    tried = [f"one two up {word} up one two" for word in ("north0007", "south0007", "north0008", "nowhere")]
+    table = spark.createDataFrame(list(enumerate(tried)), "doc_id long, text string")
+    numbered = pseudo_likelihood.number(pseudo_likelihood.encode(table), vocabulary)
+    fits, swapped, other, unseen = (r["log_likelihood"] for r in sorted(pseudo_likelihood.score(numbered, vocabulary, weights).collect()))
+    assert fits > swapped + 0.5 and fits != other and unseen < min(fits, other) - 1
+    # The probabilities of all words, and of an unseen one, add up to 1 between any neighbours.
+    network = pseudo_likelihood.Network(vocabulary.sizes, vocabulary.mass, weights)
+    classes, places = network.places(np.arange(3_006))
+    total = np.exp(network.log_probability(np.tile([1, 2, 3, 6], (3_006, 1)), classes, places)).sum()
+    assert abs(total - 1) < 1e-3
+
+
 def test_licenses_by_sentences_and_rules(spark, made_up, odd_documents):
     grant, condition = licenses.SENTENCES["mit-grant"][0], licenses.SENTENCES["mit-condition"][0]
     wrapped = "\n".join(f"# {line}" for line in re.findall(r".{1,60}(?:\s|$)", f"{grant}: {condition}."))
