@@ -2,7 +2,9 @@
 
 A text is cut into sentences, and each is normalised and looked up in a table of known
 licence sentences. The identifiers found, in order, are then matched against rules: a
-rule names a licence and the sequence of sentences that states it.
+rule names a licence and the sequence of sentences that states it. Sentences that say
+something of a subject, such as "Foo is released under the MIT License", are known for
+any subject. SPDX lines name their licences themselves.
 """
 
 from __future__ import annotations
@@ -69,6 +71,63 @@ RULES = [
     ("all-rights-reserved", ("rights-reserved",), 0),
 ]
 
+# What licences are called in sentences such as "Released under the ...".
+NAMES = {
+    "MIT": ["MIT License", "MIT", "Expat License", "MIT (Expat) License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0 License", "Apache License, Version 2"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0 License", "MPLv2"],
+    "ISC": ["ISC License", "ISC"],
+    "Unlicense": ["Unlicense", "Unlicense License"],
+    "BSD": ["BSD License", "BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v. 2.0", "Eclipse Public License v2.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+}
+for _short, _long, _versions in (("GPL", "General Public License", "23"), ("LGPL", "Lesser General Public License", ("2.1", "3")), ("AGPL", "Affero General Public License", "3")):
+    NAMES[_short] = [_short, f"GNU {_short}", f"GNU {_long}"]
+    for _v in _versions:
+        _full = _v if "." in _v else f"{_v}.0"
+        _said = [f"{name}{sign}{v}" for name in NAMES[_short] for v in {_v, _full} for sign in (" ", " v", "v", " version ", "-")]
+        NAMES[f"{_short}-{_full}-only"] = [*_said, *(f"{x} only" for x in _said)]
+        NAMES[f"{_short}-{_full}-or-later"] = [f"{x} {later}" for x in _said for later in ("or later", "or any later version", "or (at your option) any later version", "or newer")]
+        _free = f"free software: you can redistribute it and/or modify it under the terms of the GNU {_long}"
+        _by = "as published by the Free Software Foundation"
+        # The standard headers; any program or library may be their subject.
+        SENTENCES[f"{_short}-{_full}-or-later header"] = [f"{_free} {_by}, either version {_v} of the License, or (at your option) any later version"]
+        SENTENCES[f"{_short}-{_full}-only header"] = [f"{_free} {x} {_by}" for x in (f"version {_v}", f"version {_v} only", f", version {_full},")] + [
+            f"{_free} {_by}, version {_v}", f"{_free} {_by}, version {_v} of the License", f"{_free} {_by}, either version {_v} of the License"]
+        RULES += [(f"{_short}-{_full}-{x}", (f"{_short}-{_full}-{x} header", *more), 1) for x in ("or-later", "only") for more in (("gpl-hope",), ("lgpl-hope",), ("agpl-hope",), ())]
+
+for _kind, _object in (("lgpl", "library"), ("agpl", "software")):
+    SENTENCES[f"{_kind}-hope"] = [SENTENCES["gpl-hope"][0].replace("This program", f"This {_object}")]
+
+SENTENCES |= {
+    "mpl2-header": ["subject to the terms of the Mozilla Public License, v. 2.0"],
+    "isc-grant": [f"Permission to use, copy, modify, {x} distribute this software for any purpose with or without fee is hereby granted, provided that"
+                  " the above copyright notice and this permission notice appear in all copies" for x in ("and/or", "and")],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "unlicense-grant": ["free and unencumbered software released into the public domain"],
+    "boost-named": ["Distributed under the Boost Software License, Version 1.0"],
+    "eclipse-header": ["made available under the terms of the Eclipse Public License 2.0 which is available at"],
+}
+RULES += [("MPL-2.0", ("mpl2-header",), 0), ("ISC", ("isc-grant",), 0), ("0BSD", ("0bsd-grant",), 0), ("Unlicense", ("unlicense-grant",), 0),
+          ("BSL-1.0", ("boost-named",), 0), ("EPL-2.0", ("eclipse-header",), 0)]
+
+_VERBS = ("released", "licensed", "distributed", "available", "made available", "provided", "published", "open source")
+for _license, _names in NAMES.items():
+    SENTENCES[f"{_license} stated"] = [f"{start} {name}" for name in _names for start in (
+        "License:", *(f"{verb} under {the}" for verb in _VERBS for the in ("", "a", "an", "the", "the terms of the")))]
+    RULES.append((_license, (f"{_license} stated",), 0))
+
+# A sentence with one of these before its verb states nothing.
+_DOUBTS = frozenset("if whether unless when until once no not none nothing neither which what".split())
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n]*)", re.IGNORECASE)
+_TERM = re.compile(r"[\s()]*([A-Za-z0-9][\w.+:-]*)[ \t)]*")
+_GNU = re.compile(r"((?:A|L)?GPL-\d\.\d)(\+?)", re.IGNORECASE)
+
 FOUND = "array<struct<license:string,start:bigint,stop:bigint>>"
 
 # Sentences end with a full stop, colon or the like before a blank, and with their line.
@@ -81,6 +140,27 @@ def normalised(sentence: str) -> tuple[str, ...]:
     return tuple(_WORD.findall(sentence.lower()))
 
 
+def spdx(text: str) -> list[tuple[str, int, int]]:
+    """Licences named by SPDX lines, each with the range of its line up to the end of the expression."""
+    found = []
+    for line in _SPDX.finditer(text):
+        names, at, stop, joint = [], line.start(1), line.start(1), "OR"
+        while joint and (term := _TERM.match(text, at, line.end())):
+            name = term[1]
+            if old := _GNU.fullmatch(name):
+                name = f"{old[1].upper()}-{'or-later' if old[2] else 'only'}"
+            if joint == "WITH":
+                names[-1] += f" WITH {name}"
+            else:
+                names.append(name)
+            at, stop = term.end(), term.end(1)
+            after = _TERM.match(text, at, line.end())
+            joint = after[1].upper() if after and after[1].upper() in ("AND", "OR", "WITH") else None
+            at = after.end() if after else at
+        found += [(name, line.start(), stop) for name in names]
+    return found
+
+
 class Scanner:
     """Recognises licence sentences, and licences by their sequence."""
 
@@ -93,27 +173,42 @@ class Scanner:
                 if form.endswith("*"):
                     self.begun[words[0]].append((words, name))
                 else:
-                    self.whole[words] = name
+                    self.whole.setdefault(words, name)
         # A sentence may be wrapped over lines: all its beginnings are worth reading on.
         self.openings = {words[:i] for words in self.whole for i in range(1, len(words))}
         self.rules = defaultdict(list)
         for license_, names, between in sorted(rules, key=lambda rule: -len(rule[1])):
             self.rules[names[0]].append((license_, names, between))
 
+    def _named(self, words: tuple[str, ...]) -> str | None:
+        """Identifier of a whole sentence, which may go on with "..., see LICENSE for details"."""
+        return self.whole.get(words) or (self.whole.get(words[:words.index("see")]) if "see" in words else None)
+
+    def _known(self, pieces: list[tuple[int, int, tuple[str, ...]]], i: int, words: tuple[str, ...]) -> tuple[str | None, int]:
+        """The longest known sentence that begins with ``words`` of piece i, and its last piece."""
+        name, last, j = self._named(words), i, i
+        while words in self.openings and j + 1 < len(pieces):
+            j += 1
+            words += pieces[j][2]
+            if longer := self._named(words):
+                name, last = longer, j
+        return name, last
+
     def sentences(self, text: str) -> list[tuple[str, int, int, int, int]]:
         """Known sentences in order: identifier, first and last piece, start and stop in the text."""
         pieces = [(m.start(), m.end(), words) for m in _PIECE.finditer(text) if (words := normalised(m[0]))]
         found, i = [], 0
         while i < len(pieces):
             start, _, words = pieces[i]
-            name, last, j = self.whole.get(words), i, i
-            while words in self.openings and j + 1 < len(pieces):
-                j += 1
-                words += pieces[j][2]
-                if words in self.whole:
-                    name, last = self.whole[words], j
+            name, last = self._known(pieces, i, words)
             if name is None:
-                first = pieces[i][2]
+                # Up to eight words may name the subject.
+                for k, word in enumerate(words[1:9], 1):
+                    if word in ("is", "are") and _DOUBTS.isdisjoint(words[:k]):
+                        name, last = self._known(pieces, i, words[k + 1:])
+                        break
+            if name is None:
+                first = words
                 name = next((n for start_, n in self.begun.get(first[0], ())
                              if first[:len(start_)] == start_ and 1 <= len(first) - len(start_) <= 8), None)
             if name is not None:
@@ -134,7 +229,7 @@ class Scanner:
                     i += len(names) - 1
                     break
             i += 1
-        return found
+        return sorted([*found, *spdx(text or "")], key=lambda statement: statement[1])
 
 
 def licenses(text: Column) -> Column:

@@ -157,3 +157,31 @@ def test_licenses_by_sentences_and_rules(spark, made_up, odd_documents):
         assert [f["license"] for f in row["found"]] == cases[row["text"]]
         assert all(0 <= f["start"] < f["stop"] <= len(row["text"]) for f in row["found"])
     assert all(r["f"] == [] for r in odd_documents.select(licenses.licenses(F.col("text")).alias("f")).collect())
+
+
+def test_common_license_headers():
+    free = "is free software; you can redistribute it and/or\n * modify it under the terms of the GNU"
+    by = "as published by\n * the Free Software Foundation; either version"
+    later = "of the License, or\n * (at your option) any later version."
+    cases = {
+        f"/* This program {free} General Public License\n * {by} 2 {later}": ["GPL-2.0-or-later"],
+        f"/* This program {free} General Public License\n * {by} 3 {later}": ["GPL-3.0-or-later"],
+        f"/* This library {free} Lesser General Public\n * License {by} 2.1 {later}": ["LGPL-2.1-or-later"],
+        f"/* Foo {free} Affero General Public License\n * {by} 3 {later}": ["AGPL-3.0-or-later"],
+        f"/* Foo {free} General Public License version 2 as\n * published by the Free Software Foundation.": ["GPL-2.0-only"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "// SPDX-License-Identifier: (MIT OR GPL-2.0+) */": ["MIT", "GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0-only WITH Classpath-exception-2.0"],
+        "Foo is released under the MIT License.": ["MIT"],
+        "Foo and its tools are licensed\nunder the terms of the GNU GPL v3 or later, see COPYING.": ["GPL-3.0-or-later"],
+        "Ask whether Foo is released under the MIT License.": [],
+        "Foo is not released under the MIT License.": [],
+    }
+    scanner = licenses.Scanner()
+    for text, expected in cases.items():
+        found = scanner.licenses(text)
+        assert [name for name, _, _ in found] == expected, text
+        assert all(0 <= start < stop <= len(text) for _, start, stop in found)
