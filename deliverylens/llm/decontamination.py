@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 WINDOW = 10
 #: Items searched in one pass over the documents; more items take more passes.
 ITEMS_A_PASS = 10_000
+#: Words of items searched in one pass, about; each may begin a pattern.
+WORDS_A_PASS = 250_000
 
 # Words are runs of 0-9, a-z and non-ASCII characters once A-Z are lower-cased.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -122,8 +124,25 @@ def _scanned(text: Column, before: Column, items: Broadcast, window: int) -> Col
     return find(text, before)
 
 
+def pieces(items: DataFrame, window: int, most: int) -> DataFrame:
+    """Cut items (item, text) into pieces of up to ``most`` words that overlap, so that every pattern is whole in one."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                words = words_of(text)
+                step = most - window + 1
+                parts = [words[i:i + most] for i in range(0, max(1, len(words) - window + 1), step)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([item] * len(parts), pa.string()), pa.array([b" ".join(part) for part in parts], pa.binary()),
+                     pa.array([len(part) for part in parts], pa.int64())], names=["item", "text", "n_words"])
+
+    return items.mapInArrow(cut, "item string, text binary, n_words bigint")
+
+
 def find_leaks(df: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", window: int = WINDOW, items_a_pass: int = ITEMS_A_PASS) -> DataFrame:
+               item_text_col: str = "text", window: int = WINDOW, items_a_pass: int = ITEMS_A_PASS,
+               words_a_pass: int = WORDS_A_PASS) -> DataFrame:
     """Add ``leaks``: the number of words, the word ranges that benchmark items cover, and those items.
 
     ``leaks.spans`` are disjoint ranges of word places in order, ``leaks.items`` sorted
@@ -131,13 +150,16 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text_col: str = "text", item
     nothing; items with equal texts are all reported. A column named ``leaks`` is
     replaced. The documents are never shuffled.
 
-    The items travel to every task, ``items_a_pass`` items at a time, so a benchmark
-    of any size needs bounded memory and a pass over the documents for each portion.
+    The items travel to every task in portions of about ``items_a_pass`` items and
+    ``words_a_pass`` words at most, long items in overlapping pieces. So a benchmark of
+    any size needs bounded memory and a pass over the documents for each portion.
     """
     spark = df.sparkSession
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("binary").alias("text"))
              .dropna().distinct())
-    portions = max(1, -(-items.count() // items_a_pass))
+    items = pieces(items, window, max(2 * window, words_a_pass // 16))
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum("n_words"), F.lit(0)).alias("words")).first()
+    portions = max(1, -(-size["items"] // items_a_pass), -(-size["words"] // words_a_pass))
     out = df.withColumn("leaks", F.lit(None).cast(FOUND))
     for k in range(portions):
         portion = items if portions == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(portions)) == k)

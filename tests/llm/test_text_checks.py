@@ -43,6 +43,18 @@ def test_leaks_match_brute_force(spark, made_up, odd_texts):
     assert all(not r["leaks"]["items"] for r in decontamination.find_leaks(documents, benchmark.where("false")).collect())
 
 
+def test_long_items_are_searched_in_pieces(spark, made_up):
+    items = [("1", made_up(1, 900)), ("2", made_up(2, 12)), ("3", "two words")]
+    benchmark = spark.createDataFrame(items, "item string, text string").selectExpr("item", "cast(text as binary) as text")
+    parts = decontamination.pieces(benchmark, 10, 40).collect()
+    assert max(p["n_words"] for p in parts) <= 40 and len(parts) > 20
+    words = items[0][1].split()
+    # Every run of ten words of the long item is a document.
+    documents = spark.createDataFrame([(i, " ".join(words[i:i + 10])) for i in range(891)], "doc_id long, text string")
+    found = decontamination.find_leaks(documents, benchmark, item_col="item", words_a_pass=300).collect()
+    assert len(found) == 891 and all("1" in r["leaks"]["items"] for r in found)
+
+
 def test_quality_is_learned_and_scored(spark, made_up, odd_documents):
     # Poor texts are made up of words with signs behind them.
     def poor(i):
