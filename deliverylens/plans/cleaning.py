@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylens import config
@@ -58,15 +58,22 @@ def clean_ticket_history(raw: DataFrame) -> DataFrame:
     return df.select(*raw.columns)
 
 
+def typed_commits(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        "sha", F.trim("author").alias("author"), F.lower(F.trim("email")).alias("email"),
+        parse_timestamp("date").alias("date"), F.trim("title").alias("title"))
+
+
+def commit_order(typed: DataFrame) -> list[Column]:
+    """Copies of a commit, the preferred one first."""
+    return total_order(typed, [F.col("title").asc_nulls_last(), F.col("email").asc_nulls_last()])
+
+
 def clean_git_commits(raw: DataFrame) -> DataFrame:
     """One row per sha with a readable date; the ticket key named in the title and a
     revert/hotfix/rollback flag."""
-    df = raw.select(
-        "sha", F.trim("author").alias("author"), F.lower(F.trim("email")).alias("email"),
-        parse_timestamp("date").alias("date"), F.trim("title").alias("title"))
-    df = df.filter(F.col("sha").isNotNull() & F.col("date").isNotNull())
-    order = total_order(df, [F.col("title").asc_nulls_last(), F.col("email").asc_nulls_last()])
-    df = keep_first(df, ["sha"], order)
+    df = typed_commits(raw).filter(F.col("sha").isNotNull() & F.col("date").isNotNull())
+    df = keep_first(df, ["sha"], commit_order(df))
     return df.select(
         "sha", "author", "email", "date", "title",
         ticket_key_in("title").alias("TicketKey"),
@@ -74,13 +81,17 @@ def clean_git_commits(raw: DataFrame) -> DataFrame:
          .cast("int").alias("is_revert"))
 
 
-def clean_merge_requests(raw: DataFrame) -> DataFrame:
-    """One row per mr_id (final state first), recomputed merge time, ticket key."""
+def merge_request_order(raw: DataFrame) -> list[Column]:
+    """Copies of a merge request, the preferred one (a final state) first."""
     state = F.lower(F.trim("state"))
     rank = (F.when(state == "merged", 0).when(state == "closed", 1)
             .when(state == "opened", 2).otherwise(3))
-    order = total_order(raw, [rank, F.col("merged_at").desc_nulls_last()])
-    df = keep_first(raw, ["mr_id"], order).withColumn("state", state)
+    return total_order(raw, [rank, F.col("merged_at").desc_nulls_last()])
+
+
+def clean_merge_requests(raw: DataFrame) -> DataFrame:
+    """One row per mr_id (final state first), recomputed merge time, ticket key."""
+    df = keep_first(raw, ["mr_id"], merge_request_order(raw)).withColumn("state", F.lower(F.trim("state")))
     df = df.filter(F.col("state").isin(*config.MR_STATES))
     mt = F.when(F.col("merged_at").isNotNull() & F.col("created_at").isNotNull(),
                 clamp0(rnd(hours_between("created_at", "merged_at")))).otherwise(F.lit(0.0))
@@ -90,11 +101,15 @@ def clean_merge_requests(raw: DataFrame) -> DataFrame:
         ticket_key_in(F.trim("title")).alias("TicketKey"))
 
 
+def ci_run_order(raw: DataFrame) -> list[Column]:
+    """Copies of a pipeline, the latest first."""
+    return total_order(raw, [F.col("updated_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
+
+
 def clean_ci_runs(raw: DataFrame) -> DataFrame:
     """One row per pipeline (latest re-send wins), known statuses, production flag."""
     df = raw.filter(F.col("created_at").isNotNull())
-    order = total_order(df, [F.col("updated_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
-    df = keep_first(df, ["pipeline_id"], order)
+    df = keep_first(df, ["pipeline_id"], ci_run_order(df))
     df = df.withColumn("status", F.lower(F.trim("status"))).filter(
         F.col("status").isin(*config.PIPELINE_STATUSES))
     dur = F.when(F.col("duration_minutes").isNull() | (F.col("duration_minutes") < 0), F.lit(0.0)) \
@@ -104,11 +119,15 @@ def clean_ci_runs(raw: DataFrame) -> DataFrame:
                      dur.alias("duration_minutes"), prod.alias("is_production"))
 
 
+def ci_job_order(raw: DataFrame) -> list[Column]:
+    """Copies of a job, the one that finished last first."""
+    return total_order(raw, [F.col("finished_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
+
+
 def clean_ci_jobs(raw: DataFrame) -> DataFrame:
     """One row per job with a pipeline; invalid end dropped; duration in minutes."""
     df = raw.filter(F.col("pipeline_id").isNotNull())
-    order = total_order(df, [F.col("finished_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
-    df = keep_first(df, ["job_id"], order)
+    df = keep_first(df, ["job_id"], ci_job_order(df))
     df = df.withColumn("finished_at",
                        F.when(F.col("finished_at") < F.col("started_at"), F.lit(None).cast("timestamp"))
                         .otherwise(F.col("finished_at")))

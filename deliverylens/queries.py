@@ -18,7 +18,7 @@ from deliverylens.plans import features as fe
 from deliverylens.plans.context import Delivery
 from deliverylens.sources import sinks
 from deliverylens.sources.raw import raw_path
-from deliverylens.sources.staging import staged
+from deliverylens.sources.staging import new_folder, staged
 from deliverylens.streaming import tables as stream_tables
 
 
@@ -339,8 +339,17 @@ def project_initial_status(spark, root, as_of=None) -> DataFrame:
 
 
 def project_status_override(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
-    return warehouse.project_status_override(d.raw.status_updates, d.projects)
+    """The latest valid status update of each project code.
+
+    Writes two tables to a folder of this call's own in the shared folder: the rejected updates with their
+    reason, and the project dimension with the accepted statuses."""
+    d = _d(spark, root, as_of).stored("projects")
+    folder = new_folder(spark, "project-status")
+    checked = warehouse.status_updates_checked(d.raw.status_updates, d.projects)
+    sinks.write_table(checked.where("reason is not null"), f"{folder}/rejected")
+    latest = staged(warehouse.project_status_override(d.raw.status_updates, d.projects), "latest")
+    sinks.write_table(d.projects.join(latest.where("update_id is not null").select("project_code", "status"), "project_code", "left"), f"{folder}/projects")
+    return latest
 
 
 def on_demand_dora(spark, root, as_of=None, stored: DataFrame | None = None) -> DataFrame:
@@ -373,20 +382,23 @@ def stored_dora_results(spark, root, as_of=None, base: str | None = None) -> Dat
 
 def dora_project_upsert(spark, root, as_of=None) -> DataFrame:
     """The monthly grid loaded as of 2025-06-30, then merged with the grid as of
-    as_of (2026-01-01 by default): the newer load wins per (project, month)."""
-    d = _d(spark, root, as_of).stored("features")
-    stored = warehouse.stamped_grid(d.grid("month", dt.datetime(2025, 6, 30)), 1)
-    batch = warehouse.stamped_grid(d.grid("month"), 2)
-    return sinks.merge_newest(stored, batch, ["project_code", "month_start"], "loaded_at")
+    as_of (2026-01-01 by default): the newer load wins per (project, month).
+
+    Both loads go into a table of this call's own in the shared folder."""
+    d = _d(spark, root, as_of).stored("features", "projects")
+    table, keys = new_folder(spark, "project-months"), ["project_code", "month_start"]
+    sinks.upsert_table(spark, table, warehouse.stamped_grid(d.grid("month", dt.datetime(2025, 6, 30)), 1), keys, "loaded_at")
+    return sinks.upsert_table(spark, table, warehouse.stamped_grid(d.grid("month"), 2), keys, "loaded_at")
 
 
 def snapshot_history_load(spark, root, as_of=None) -> DataFrame:
     """Two dated loads of the by-project table, aligned to the history schema; a
     re-load of a date replaces that date."""
-    d = _d(spark, root, as_of).stored("features")
-    first = warehouse.snapshot_rows(d.by_project, dt.date(2025, 12, 31)).withColumn("_v", F.lit(1))
-    second = warehouse.snapshot_rows(d.by_project, dt.date(2026, 1, 1)).withColumn("_v", F.lit(2))
-    return sinks.merge_newest(first, second, ["snapshot_date", "ProjectKey"], "_v").drop("_v")
+    d = _d(spark, root, as_of).stored("features", "by_project")
+    history = new_folder(spark, "project-history")
+    for day in (dt.date(2025, 12, 31), dt.date(2026, 1, 1)):
+        sinks.append_snapshot(warehouse.snapshot_rows(d.by_project, day), history)
+    return sinks.align_to(spark.read.parquet(history), warehouse.HISTORY_TARGET)
 
 
 def _commit_fact(d: Delivery) -> DataFrame:

@@ -53,8 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
-        path = tempfile.mkdtemp(prefix="deliverylens-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        # Spark refuses to change the setting of a running session, but keeps the folder in its context.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deliverylens-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before "

@@ -21,7 +21,8 @@ from deliverylens.functions.numeric import count_if, share_pct
 from deliverylens.operators.dedup import keep_first, total_order
 from deliverylens.plans import cleaning
 from deliverylens.sources.schemas import CI_PIPELINES, GIT_COMMITS, TICKET_HISTORY
-from deliverylens.sources.sinks import KeyedTable, list_files
+from deliverylens.sources.sinks import KeyedTable, list_files, replace_rows
+from deliverylens.sources.staging import staged
 
 
 def _or_empty(table: KeyedTable, empty: DataFrame) -> DataFrame:
@@ -50,10 +51,9 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
 
 
 # Commits
-def _merge_commits(stored: DataFrame | None, cleaned: DataFrame) -> DataFrame:
+def merge_commits(stored: DataFrame | None, cleaned: DataFrame) -> DataFrame:
     both = cleaned if stored is None else stored.unionByName(cleaned)
-    order = total_order(both, [F.col("title").asc_nulls_last(), F.col("email").asc_nulls_last()])
-    return keep_first(both, ["sha"], order)
+    return keep_first(both, ["sha"], cleaning.commit_order(both))
 
 
 def commit_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -62,14 +62,14 @@ def commit_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
     commits = KeyedTable(spark, table, "sha")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        commits.update(cleaning.clean_git_commits(batch), _merge_commits)
+        commits.update(cleaning.clean_git_commits(batch), merge_commits)
 
     _run(_source(spark, source, GIT_COMMITS, max_files), handle, checkpoint)
     return _or_empty(commits, cleaning.clean_git_commits(spark.createDataFrame([], GIT_COMMITS)))
 
 
 # Ticket current state
-def _clean_visits(batch: DataFrame) -> DataFrame:
+def clean_visits(batch: DataFrame) -> DataFrame:
     """Cleaned visits that keep the raw (TicketKey, Status, StatusEntryDate) text and
     raw time so repeats arriving in later batches are still recognised."""
     raw = batch.withColumns({"_raw_status": F.col("Status"), "_raw_entry": F.col("StatusEntryDate"),
@@ -77,7 +77,7 @@ def _clean_visits(batch: DataFrame) -> DataFrame:
     return cleaning.clean_ticket_history(raw)
 
 
-def _merge_visits(stored: DataFrame | None, visits: DataFrame) -> DataFrame:
+def merge_visits(stored: DataFrame | None, visits: DataFrame) -> DataFrame:
     both = visits if stored is None else stored.unionByName(visits)
     order = total_order(both, [F.col("_raw_time").asc_nulls_last()])
     return keep_first(both, ["TicketKey", "_raw_status", "_raw_entry"], order)
@@ -101,23 +101,21 @@ def ticket_current_state(spark: SparkSession, source: str, table: str, checkpoin
     states = KeyedTable(spark, os.path.join(table, "state"), "TicketKey")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        cleaned = _clean_visits(batch)
-        visits.update(cleaned, _merge_visits)
-        # Both tables deal tickets into the same parts, so a touched part is rebuilt as a whole.
-        touched = [r[0] for r in cleaned.select(visits.part()).distinct().collect()]
-        if touched:
-            states.update(current_state(visits.read(touched)), lambda stored, new: new)
+        cleaned = visits.update(clean_visits(batch), merge_visits)
+        tickets = staged(cleaned.select("TicketKey").distinct(), "tickets")
+        known = visits.read(near=tickets)
+        if known is not None:
+            states.update(current_state(known.join(tickets, "TicketKey", "left_semi")), replace_rows(["TicketKey"]))
 
     _run(_source(spark, source, TICKET_HISTORY, max_files), handle, checkpoint)
-    return _or_empty(states, current_state(_clean_visits(spark.createDataFrame([], TICKET_HISTORY))))
+    return _or_empty(states, current_state(clean_visits(spark.createDataFrame([], TICKET_HISTORY))))
 
 
 # Weekly CI trend
-def _merge_runs(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_runs(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     both = batch if stored is None else stored.unionByName(batch)
     both = both.filter(F.col("created_at").isNotNull())
-    order = total_order(both, [F.col("updated_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
-    return keep_first(both, ["pipeline_id"], order)
+    return keep_first(both, ["pipeline_id"], cleaning.ci_run_order(both))
 
 
 def weekly_from_runs(raw_runs: DataFrame) -> DataFrame:
@@ -140,7 +138,7 @@ def weekly_ci_trend(spark: SparkSession, source: str, table: str, checkpoint: st
     runs = KeyedTable(spark, os.path.join(table, "runs"), "pipeline_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        runs.update(batch.filter(F.col("created_at").isNotNull()), _merge_runs)
+        runs.update(batch.filter(F.col("created_at").isNotNull()), merge_runs)
 
     _run(_source(spark, source, CI_PIPELINES, max_files), handle, checkpoint)
     return weekly_from_runs(_or_empty(runs, spark.createDataFrame([], CI_PIPELINES)))

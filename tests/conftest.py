@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -8,11 +7,8 @@ from deliverylens import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = get_session(app_name="deliverylens-tests", master="local[4]", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch)
     yield s
 
 
