@@ -57,10 +57,10 @@ def display_name_from_email(e: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Characters with diacritics in the Latin blocks mapped to their base letter by
+    """Latin, Greek and Cyrillic letters with diacritics mapped to their base letter by
     Unicode decomposition."""
     src, dst = [], []
-    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
+    for code in (*range(0x00C0, 0x0530), *range(0x1E00, 0x2000)):
         ch = chr(code)
         base = "".join(x for x in unicodedata.normalize("NFD", ch)
                        if not unicodedata.combining(x))
@@ -74,7 +74,7 @@ _ACCENTS_FROM, _ACCENTS_TO = _accent_table()
 
 
 def fold_accents(c: Column) -> Column:
-    """Drop diacritics, whether part of a Latin letter or typed as separate marks."""
+    """Drop diacritics, whether part of a letter or typed as separate marks."""
     return F.regexp_replace(F.translate(c, _ACCENTS_FROM, _ACCENTS_TO), r"\p{M}", "")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylens.functions import levels
@@ -10,6 +12,7 @@ from deliverylens.functions.numeric import count_if, hours_between, pct, rnd, sh
 from deliverylens.functions.periods import calendar_week_label, month_start, week_start
 from deliverylens.functions.text import norm_email, project_of_key
 from deliverylens.operators.contains_join import contains_join
+from deliverylens.operators.grid import period_grid
 from deliverylens.operators.sequence import with_successor
 from deliverylens.operators.stats import approx_quantiles, lower_median
 
@@ -267,3 +270,36 @@ def approx_lead_time_quantiles(features: DataFrame) -> DataFrame:
               approx_quantiles("lead_time_hours", [0.25, 0.5, 0.75, 0.9]).alias("_q")))
     return q.select("ProjectKey", "n", *[F.col("_q")[i].alias(n)
                                          for i, n in enumerate(["p25", "p50", "p75", "p90"])])
+
+
+def rolling_project_dora(features: DataFrame, runs: DataFrame, projects: DataFrame, first: dt.date, last: dt.date,
+                         days: int = 28) -> DataFrame:
+    """The four DORA measures of every project for each day, over that day and the ``days`` - 1 before it.
+
+    Rows are totalled by project and day first, so a window holds one row a day, and days
+    without records count as such. ``projects`` lists the ``project_code`` of each.
+    """
+    def sums(rows: DataFrame, project: str, time: str, **measures: Column) -> DataFrame:
+        return rows.groupBy(F.col(project).alias("project_code"), F.to_date(time).alias("day")).agg(*[F.sum(m).alias(n) for n, m in measures.items()])
+    one = F.lit(1).cast("long")
+    finished = features.where("lead_time_is_final = 1 and lead_time_hours is not null")
+    recovered = project_ci_recovery(features, runs)
+    counted = [
+        sums(project_pipelines(features, runs), "ProjectKey", "created_at", pipelines=one,
+             deployments=F.col("is_production").cast("long"), failed=(F.col("status") == "failed").cast("long")),
+        sums(finished, "ProjectKey", "ResolutionDate", lead=F.col("lead_time_hours"), leads=one),
+        sums(recovered, "ProjectKey", "failed_at", recovery=F.col("recovery_hours"), recoveries=one),
+    ]
+    rows = period_grid(projects, "project_code", first, last, "day", "day")
+    for table in counted:
+        rows = rows.unionByName(table, allowMissingColumns=True)
+    measures = [c for c in rows.columns if c not in ("project_code", "day")]
+    daily = rows.groupBy("project_code", "day").agg(*[F.sum(m).alias(m) for m in measures])
+    window = Window.partitionBy("project_code").orderBy(F.unix_date("day")).rangeBetween(1 - days, Window.currentRow)
+    rolling = (daily.select("project_code", "day", *[F.sum(m).over(window).alias(m) for m in measures])
+               .where(F.col("day").between(first, last)).join(projects.select("project_code"), "project_code", "left_semi")
+               .fillna(0, ["pipelines", "deployments", "failed"]))
+    return rolling.select(
+        "project_code", "day", "pipelines", "deployments", (F.col("deployments") * 7.0 / days).alias("deploy_freq_per_week"),
+        F.try_divide(F.col("failed") * 100.0, "pipelines").alias("cfr_pct"),
+        F.try_divide("lead", "leads").alias("lead_time_hours"), F.try_divide("recovery", "recoveries").alias("mttr_hours"))

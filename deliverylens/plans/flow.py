@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deliverylens import config
 from deliverylens.functions.numeric import count_if, hours_between
 from deliverylens.functions.periods import month_start
+from deliverylens.operators.asof import latest_before
 from deliverylens.operators.contains_join import contains_join
 from deliverylens.operators.stats import continuous_percentile
 
@@ -103,3 +104,18 @@ def job_flakiness(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     return totals.join(good, "name", "left").select(
         "name", "runs", "failed_runs", recovered.alias("recovered_runs"),
         F.try_divide(recovered * 100.0, F.nullif(F.col("failed_runs").cast("double"), F.lit(0.0))).alias("flaky_pct"))
+
+
+def commit_ticket_status(history: DataFrame, commits: DataFrame) -> DataFrame:
+    """The status in which a ticket stood when a commit named it.
+
+    ``phase`` is before (the ticket had not entered any status yet), after (its status was final),
+    during, or unknown if the ticket has no dated visit. A ticket keeps its last status for good.
+    """
+    named = commits.where(F.col("TicketKey").isNotNull()).select("sha", "TicketKey", "date")
+    found = latest_before(named, history, "TicketKey", "date", "StatusEntryDate", ["Status"])
+    entered = F.col("state.StatusEntryDate")
+    phase = (F.when(~F.col("has_states"), "unknown").when(entered.isNull(), "before")
+             .when(F.col("state.Status").isin(*config.FINAL_STATUSES), "after").otherwise("during"))
+    return found.select("sha", "TicketKey", F.col("state.Status").alias("Status"), entered.alias("entered_at"),
+                        hours_between(entered, F.col("date")).alias("hours_in_status"), phase.alias("phase"))

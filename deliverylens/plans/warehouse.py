@@ -201,6 +201,33 @@ def ticket_fact(features: DataFrame, projects: DataFrame, statuses: DataFrame, s
         "risk_score", "risk_level")
 
 
+#: Grouping columns of the ticket totals, by the name of their level.
+TOTAL_LEVELS = {
+    "all": [], "domain": ["domain"], "project": ["domain", "project_code"], "team": ["team"], "month": ["month_start"],
+    "project_month": ["domain", "project_code", "month_start"], "team_month": ["team", "month_start"],
+}
+
+
+def delivery_totals(tickets: DataFrame, projects: DataFrame, assignees: DataFrame) -> DataFrame:
+    """Ticket totals by domain, project, team and month, with subtotals and the grand total, in one pass.
+
+    ``level`` tells a subtotal from a group whose value is unknown: both hold a null.
+    """
+    rows = (tickets.join(projects.select("project_key", "domain", "project_code"), "project_key", "left")
+            .join(assignees.select("assignee_key", "team"), "assignee_key", "left")
+            .withColumn("month_start", F.trunc(F.to_date(F.col("created_date_key").cast("string"), "yyyyMMdd"), "month")))
+    columns = ["domain", "project_code", "team", "month_start"]
+    totals = rows.groupingSets([[F.col(c) for c in level] for level in TOTAL_LEVELS.values()], *columns).agg(
+        F.grouping_id(*columns).alias("outside"), F.count(F.lit(1)).alias("tickets"), count_if(F.col("is_delayed") == 1).alias("delayed"),
+        F.countDistinct("assignee_key").alias("people"), F.avg("lead_time_hours").alias("mean_lead_hours"))
+    level = F.lit(None).cast("string")
+    for name, inside in TOTAL_LEVELS.items():
+        # A bit is set for each column outside the level, the first column's being the highest.
+        outside = sum(1 << i for i, c in enumerate(reversed(columns)) if c not in inside)
+        level = F.when(F.col("outside") == outside, name).otherwise(level)
+    return totals.select(level.alias("level"), *columns, "tickets", "delayed", "people", "mean_lead_hours")
+
+
 def deployment_fact(runs: DataFrame) -> DataFrame:
     return runs.select("pipeline_id", date_key("created_at").alias("date_key"), "status", "ref",
                        "is_production", (F.col("status") == "failed").alias("is_failed"), "duration_minutes")

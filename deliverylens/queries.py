@@ -13,9 +13,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.plans import dashboard, dora, flow, identity, learning, people, quality, run, temporal, warehouse
+from deliverylens.plans import dashboard, dora, flow, identity, learning, people, quality, ranges, run, temporal, warehouse
 from deliverylens.plans import features as fe
 from deliverylens.plans.context import Delivery
+from deliverylens.session import use_utc
 from deliverylens.sources import sinks
 from deliverylens.sources.raw import raw_path
 from deliverylens.sources.staging import new_folder, staged
@@ -123,6 +124,12 @@ def dora_week_over_week(spark, root, as_of=None) -> DataFrame:
     return dora.dora_week_over_week(d.features, d.runs)
 
 
+def rolling_project_dora(spark, root, as_of=None, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """The four DORA measures of every project on every day, over the last 28 days."""
+    d = _d(spark, root, as_of).stored("features", "runs")
+    return dora.rolling_project_dora(d.features, d.runs, d.projects, first, last)
+
+
 def revert_commit_stats(spark, root, as_of=None) -> DataFrame:
     return dora.revert_commit_stats(_d(spark, root).commits)
 
@@ -401,6 +408,19 @@ def snapshot_history_load(spark, root, as_of=None) -> DataFrame:
     return sinks.align_to(spark.read.parquet(history), warehouse.HISTORY_TARGET)
 
 
+def period_people_and_lead_times(spark, root, as_of=None) -> DataFrame:
+    """Committers and lead times for each requested project and date range, from stored daily summaries."""
+    d = _d(spark, root, as_of).stored("features", "candidates", "projects")
+    summaries = staged(ranges.daily_summaries(_commit_fact(d), d.features, d.projects), "daily-summaries")
+    return ranges.over_ranges(summaries, warehouse.valid_requests(d.raw.dora_requests, d.projects))
+
+
+def delivery_totals(spark, root, as_of=None) -> DataFrame:
+    """Ticket totals by domain, project, team and month, with subtotals."""
+    d = _d(spark, root, as_of).stored("features", "candidates", "assignees", "projects", "ticket_fact")
+    return warehouse.delivery_totals(d.ticket_fact, d.projects, d.assignees)
+
+
 def _commit_fact(d: Delivery) -> DataFrame:
     return warehouse.commit_fact(d.commits, d.features, d.projects, d.aliases, d.assignees)
 
@@ -434,6 +454,12 @@ def warehouse_key_check(spark, root, as_of=None) -> DataFrame:
 
 
 # Flow
+def commit_ticket_status(spark, root, as_of=None) -> DataFrame:
+    """The status of the named ticket at the time of each commit."""
+    d = _d(spark, root, as_of)
+    return flow.commit_ticket_status(d.history, d.commits)
+
+
 def status_transitions(spark, root, as_of=None) -> DataFrame:
     return flow.status_transitions(_d(spark, root).history)
 
@@ -735,3 +761,10 @@ def streaming_ticket_current_state(spark, root, as_of=None, base: str | None = N
 def streaming_weekly_ci_trend(spark, root, as_of=None, base: str | None = None) -> DataFrame:
     out = run.job_folder(spark, "streaming_weekly_ci_trend", root, base)
     return stream_tables.weekly_ci_trend(spark, raw_path(root, "ci_pipelines"), out + "/table", out + "/progress")
+
+
+def event_sessions(spark, root, as_of=None, base: str | None = None) -> DataFrame:
+    """Sessions of each user, from the events read as a stream that goes on where it stopped."""
+    use_utc(spark)
+    out = run.job_folder(spark, "event_sessions", root, base)
+    return stream_tables.event_sessions(spark, raw_path(root, "events"), f"{out}/table", f"{out}/progress")

@@ -46,6 +46,9 @@ DORA_REQUESTS = _schema(
 STATUS_UPDATES = _schema(("update_id", L), ("project_code", S), ("status", S),
                          ("updated_at", TS))
 
+# Product events; their times have no zone and are UTC.
+EVENTS = _schema(("event_id", L), ("ts", T.TimestampNTZType()), ("user_id", L), ("event_type", S))
+
 RAW_SCHEMAS = {
     "ticket_history": TICKET_HISTORY,
     "git_commits": GIT_COMMITS,

@@ -118,7 +118,8 @@ class KeyedTable:
         else:
             stored = self.read(near=batch)
         merged = merge(stored, batch).withColumn("_part", self._part(of))
-        merged.repartition("_part").write.partitionBy("_part").parquet(f"{self.path}/v{started + 1:06d}-of-{of}")
+        # Spark joins small parts in one task, and has several tasks write a very large one.
+        merged.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.path}/v{started + 1:06d}-of-{of}")
         return batch
 
 

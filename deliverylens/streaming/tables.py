@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from deliverylens import config
 from deliverylens.functions.periods import week_start
-from deliverylens.functions.numeric import count_if, share_pct
+from deliverylens.functions.numeric import count_if, hours_between, share_pct
+from deliverylens.operators.asof import latest_before
 from deliverylens.operators.dedup import keep_first, total_order
+from deliverylens.operators.sequence import with_successor
 from deliverylens.plans import cleaning
-from deliverylens.sources.schemas import CI_PIPELINES, GIT_COMMITS, TICKET_HISTORY
+from deliverylens.sources.schemas import CI_PIPELINES, EVENTS, GIT_COMMITS, TICKET_HISTORY
 from deliverylens.sources.sinks import KeyedTable, list_files, replace_rows
 from deliverylens.sources.staging import staged
 
@@ -142,3 +144,43 @@ def weekly_ci_trend(spark: SparkSession, source: str, table: str, checkpoint: st
 
     _run(_source(spark, source, CI_PIPELINES, max_files), handle, checkpoint)
     return weekly_from_runs(_or_empty(runs, spark.createDataFrame([], CI_PIPELINES)))
+
+
+# Sessions of users
+def sessions(events: DataFrame, gap_hours: int = 4) -> DataFrame:
+    """Runs of a user's events with less than ``gap_hours`` between neighbours.
+
+    A session begins at a user's first event and after each gap; an event belongs to the
+    latest beginning up to its time. Both steps work a day at a time, so a user with very many events is no
+    task of their own. ``events`` and ``purchases`` count distinct event ids.
+    """
+    times = events.select("user_id", "ts").distinct()
+    gaps = with_successor(times, ["user_id"], "ts", "ts", ["ts"]).where(hours_between("ts", "next_ts") >= gap_hours)
+    starts = (times.groupBy("user_id").agg(F.min("ts").alias("session_start"))
+              .unionByName(gaps.select("user_id", F.col("next_ts").alias("session_start"))))
+    placed = latest_before(events, starts, "user_id", "ts", "session_start", [])
+    once = placed.groupBy("user_id", "state.session_start", "event_id").agg(F.max("ts").alias("last"), F.max("is_purchase").alias("bought"))
+    return once.groupBy("user_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.count("event_id").alias("events"), count_if(F.col("bought") & F.col("event_id").isNotNull()).alias("purchases"))
+
+
+def event_sessions(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Stream events into a table of sessions; events may come in any order and however late.
+
+    A late event can extend a session or join two, so the sessions of all users in a batch are made anew from their stored events."""
+    events = KeyedTable(spark, os.path.join(table, "events"), "user_id")
+    found = KeyedTable(spark, os.path.join(table, "sessions"), "user_id")
+
+    def timed(batch: DataFrame) -> DataFrame:
+        return batch.select("user_id", F.col("ts").cast("timestamp").alias("ts"), "event_id",
+                            (F.col("event_type") == "purchase").alias("is_purchase")).where("user_id is not null and ts is not null")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        new = events.update(timed(batch), lambda stored, more: (more if stored is None else stored.unionByName(more)).distinct())
+        users = staged(new.select("user_id").distinct(), "users")
+        known = events.read(near=users)
+        if known is not None:
+            found.update(sessions(known.join(users, "user_id", "left_semi")), replace_rows(["user_id"]))
+
+    _run(_source(spark, source, EVENTS, max_files), handle, checkpoint)
+    return _or_empty(found, sessions(timed(spark.createDataFrame([], EVENTS))))
