@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 # Layouts tried in order; the first that reads the whole text wins.
 # Fractions of 1 to 6 digits are optional on the two ISO-like layouts.
-TIMESTAMP_LAYOUTS = [
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    "dd/MM/yyyy HH:mm",
-    "dd/MM/yyyy",
-    "yyyy/MM/dd",
-    "yyyy-MM-dd",
-]
+# Each stands with the shape of its texts: a failed attempt to read a date is slow.
+TIMESTAMP_LAYOUTS = {
+    "yyyy-MM-dd HH:mm:ss[.SSSSSS]": "____-__-__ %",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]": "____-__-__T%",
+    "dd/MM/yyyy HH:mm": "__/__/____ %",
+    "dd/MM/yyyy": "__/__/____",
+    "yyyy/MM/dd": "____/__/__",
+    "yyyy-MM-dd": "____-__-__",
+}
 # Layouts of due dates.
-DUE_DATE_LAYOUTS = ["yyyy/MM/dd", "yyyy-MM-dd", "dd/MM/yyyy"]
+DUE_DATE_LAYOUTS = {layout: TIMESTAMP_LAYOUTS[layout] for layout in ("yyyy/MM/dd", "yyyy-MM-dd", "dd/MM/yyyy")}
 
 # A trailing zone designator: 'Z' or +hh:mm / -hh:mm. The offset is dropped, not
 # applied, so the wall-clock time is kept as written.
@@ -27,8 +28,8 @@ def strip_zone(c: Column) -> Column:
     return F.trim(F.regexp_replace(F.trim(c), _ZONE_SUFFIX, ""))
 
 
-def _first_layout(text: Column, layouts: list[str]) -> Column:
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in layouts])
+def _first_layout(text: Column, layouts: dict[str, str]) -> Column:
+    return F.coalesce(*[F.when(text.like(shape), F.try_to_timestamp(text, F.lit(layout))) for layout, shape in layouts.items()])
 
 
 def parse_timestamp(c: Column | str) -> Column:

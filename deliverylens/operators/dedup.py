@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def keep_first(df: DataFrame, keys: list[str | Column], order: list[Column]) ->
               .filter(F.col("_keep_rn") == 1).drop("_keep_rn"))
 
 
-def total_order(df: DataFrame, first: list[Column], exclude: tuple[str, ...] = ()) -> list[Column]:
+def total_order(df: DataFrame, first: list[Column], exclude: Collection[str] = ()) -> list[Column]:
     """``first`` followed by every other column ascending (nulls last) as tie-breakers."""
     rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in exclude]
     return list(first) + rest

@@ -11,6 +11,8 @@ from deliverylens.functions.text import ticket_key_in
 from deliverylens.functions.timeparse import parse_timestamp
 from deliverylens.operators.dedup import keep_first, total_order
 
+#: Long texts, which no measure needs.
+TICKET_TEXTS = ("Summary", "Description")
 TICKET_TIMESTAMPS = ["StatusEntryDate", "StatusExitDate", "Created", "Updated", "ResolutionDate"]
 
 
@@ -20,8 +22,11 @@ def _not_missing(c: str):
 
 def dedup_ticket_visits(raw: DataFrame) -> DataFrame:
     """Repeats of the raw (TicketKey, Status, StatusEntryDate) text: keep the copy
-    with the smallest TimeInStatusHours (null last)."""
-    order = total_order(raw, [F.col("TimeInStatusHours").asc_nulls_last()])
+    with the smallest TimeInStatusHours (null last).
+
+    The long texts decide last, so that without them the same visits are kept."""
+    texts = [c for c in TICKET_TEXTS if c in raw.columns]
+    order = total_order(raw, [F.col("TimeInStatusHours").asc_nulls_last()], exclude=texts) + [F.col(c).asc_nulls_last() for c in texts]
     return keep_first(raw, ["TicketKey", "Status", "StatusEntryDate"], order)
 
 

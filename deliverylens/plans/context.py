@@ -36,14 +36,25 @@ class Delivery:
         small, and each use reads only its own columns.
         """
         for name in () if self.complete else tables:
-            self.__dict__[name] = staged(getattr(self, name), name)
+            self.take(name, staged(getattr(self, name), name))
         return self
 
+    def take(self, name: str, table: DataFrame) -> None:
+        """Use a written table from now on in place of the plan that leads to it."""
+        self.__dict__[name] = table
+        if name == "history":
+            self.__dict__["visits"] = table.drop(*cleaning.TICKET_TEXTS)
+
     # Cleaned layer
     @cached_property
     def history(self) -> DataFrame:
         return cleaning.clean_ticket_history(self.raw.ticket_history)
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        """The history without its long texts, which are then never read."""
+        return cleaning.clean_ticket_history(self.raw.ticket_history.drop(*cleaning.TICKET_TEXTS))
+
     @cached_property
     def commits(self) -> DataFrame:
         return cleaning.clean_git_commits(self.raw.git_commits)
@@ -63,11 +74,11 @@ class Delivery:
     # Feature layer
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return features.ticket_lifecycle(self.history, self.as_of)
+        return features.ticket_lifecycle(self.visits, self.as_of)
 
     @cached_property
     def features_base(self) -> DataFrame:
-        return features.ticket_features_base(self.history, self.commits, self.mrs, self.as_of)
+        return features.ticket_features_base(self.visits, self.commits, self.mrs, self.as_of)
 
     @cached_property
     def project_metrics(self) -> DataFrame:
@@ -75,7 +86,8 @@ class Delivery:
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.ticket_features(self.features_base, self.project_metrics)
+        totals = features.project_totals(features.current_visits(self.visits), "Status")
+        return features.ticket_features(self.features_base, totals)
 
     @cached_property
     def assignee_metrics(self) -> DataFrame:
@@ -110,7 +122,7 @@ class Delivery:
 
     @cached_property
     def statuses(self) -> DataFrame:
-        return warehouse.status_dimension(self.history)
+        return warehouse.status_dimension(self.visits)
 
     @cached_property
     def sprints(self) -> DataFrame:

@@ -79,11 +79,11 @@ def _kpi_row(row: DataFrame, *first: str) -> DataFrame:
 
 def dora_kpis(features: DataFrame, commits: DataFrame, mrs: DataFrame, runs: DataFrame,
               jobs: DataFrame) -> DataFrame:
-    """One-row KPI table. Each measure is a scalar subquery over partial aggregates,
-    so the row is assembled by Spark without collecting anything."""
+    """One-row KPI table. The measures of each source are one scalar subquery, so a source
+    is read once and Spark assembles the row without collecting anything."""
     measures = _kpi_measures(features, commits, mrs, runs, jobs, [])
-    return _kpi_row(features.sparkSession.range(1).select(
-        *[table.select(c).scalar().alias(c) for table in measures for c in table.columns]))
+    row = features.sparkSession.range(1).select(*[table.select(F.struct("*")).scalar().alias(f"_{i}") for i, table in enumerate(measures)])
+    return _kpi_row(row.select(*[F.col(f"_{i}.{c}") for i, table in enumerate(measures) for c in table.columns]))
 
 
 def dora_kpis_by_team(features: DataFrame, commits: DataFrame, mrs: DataFrame, runs: DataFrame, jobs: DataFrame,

@@ -190,6 +190,13 @@ FEATURE_COLUMNS = [
 ]
 
 
+def project_totals(tickets: DataFrame, status: str) -> DataFrame:
+    """Per project: tickets, deployed tickets and their share; ``status`` names the column of the current status."""
+    totals = tickets.groupBy("ProjectKey").agg(
+        F.count(F.lit(1)).alias("nb_tickets_total"), count_if(F.col(status) == config.DEPLOYED_STATUS).alias("nb_tickets_done"))
+    return totals.withColumn("completion_rate", pct(F.col("nb_tickets_done").cast("double"), F.col("nb_tickets_total"), 1))
+
+
 def project_metrics(base: DataFrame, commits: DataFrame, mrs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per project: ticket totals and means, enriched with git, merge-request and
     pipeline counts (0 when a source has nothing for the project)."""

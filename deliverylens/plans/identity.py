@@ -6,14 +6,17 @@ on the driver and every choice is made by a total order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylens import config
 from deliverylens.functions.numeric import rnd
 from deliverylens.functions.text import (canon_name, display_name_from_email, domain_department,
                                          domain_rank, email_is_valid, first_line, norm_email)
+from deliverylens.operators.components import connected_components
 from deliverylens.operators.numbering import numbered
+from deliverylens.operators.similar import similar_texts
+from deliverylens.sources.staging import staged
 
 SOURCE_RANK = {"git+jira": 1, "jira": 2, "git": 3}
 
@@ -139,3 +142,46 @@ def identity_overlap(features: DataFrame, commits: DataFrame, roster: DataFrame,
         row = base.select(F.lit(name).alias("measure"), v.cast("long").alias("value"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def linked_accounts(history: DataFrame, commits: DataFrame) -> DataFrame:
+    """All accounts of each person: author ids, e-mails, tracker accounts and names.
+
+    Accounts that stand together in a commit or a status visit belong to one person, and so do all
+    that a chain of such rows connects. ``person`` is the smallest e-mail among them, or the
+    smallest account if there is none.
+    """
+    def account(kind: str, value: Column) -> Column:
+        return F.when(F.trim(value) != "", F.struct(F.lit(kind).alias("kind"), value.alias("account")))
+
+    def email(column: str) -> Column:
+        e = norm_email(column)
+        return account("email", F.when(email_is_valid(e), e))
+    named = F.when(F.col("Assignee") != config.DEFAULT_ASSIGNEE, canon_name("Assignee"))
+    rows = commits.select(F.array(account("author", F.col("author")), email("email")).alias("seen")).unionByName(
+        history.select(F.array(email("AssigneeEmail"), account("tracker", F.col("AssigneeAccountID")), account("name", named)).alias("seen")))
+    rows = rows.select(F.array_compact("seen").alias("seen")).where(F.size("seen") > 0).distinct()
+    # Every account of a row is joined to the row's first one; the first one also to itself.
+    edges = staged(rows.select(F.col("seen")[0].alias("b"), F.explode("seen").alias("a")).distinct(), "accounts")
+    roots = connected_components(edges)
+    members = (edges.select(F.col("a").alias("node")).distinct().join(roots, "node", "left")
+               .select("node.*", F.coalesce("root", "node").alias("root")))
+    people = members.groupBy("root").agg(
+        F.coalesce(F.min(F.when(F.col("kind") == "email", F.col("account"))), F.min("account")).alias("person"), F.count(F.lit(1)).alias("accounts"))
+    return members.join(people, "root").select("kind", "account", "person", "accounts")
+
+
+def similar_people(typed: DataFrame, directory: DataFrame) -> DataFrame:
+    """The person most likely meant by each ``typed_name``, a canonical name that may hold up to two typing errors.
+
+    ``email`` is the nearest person's (ties: the first name), ``distance`` the number of errors and ``rivals`` the other people
+    at that distance. Names like nobody's have no e-mail and no distance.
+    """
+    people = directory.select(canon_name("nom").alias("known_name"), "email")
+    pairs = similar_texts(typed.select("typed_name"), people.select("known_name")).join(people, "known_name")
+    best = pairs.groupBy("typed_name", "distance").agg(
+        F.min(F.struct("known_name", "email")).alias("first"), (F.count(F.lit(1)) - 1).alias("rivals"))
+    best = best.groupBy("typed_name").agg(F.min(F.struct("distance", "first", "rivals")).alias("best"))
+    return typed.join(best, "typed_name", "left").select(
+        *typed.columns, F.col("best.first.email").alias("email"), F.col("best.distance").alias("distance"),
+        F.coalesce("best.rivals", F.lit(0)).cast("long").alias("rivals"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deliverylens import config
 from deliverylens.functions.numeric import count_if, pct, rnd, share_pct
 from deliverylens.functions.periods import week_start
 from deliverylens.functions.text import local_part, norm_email, type_norm
 from deliverylens.operators.stats import lower_median
+from deliverylens.plans.features import author_emails
 
 DEPLOYED = "To Be Deployed"
 
@@ -256,3 +260,30 @@ def monthly_activity(features: DataFrame) -> DataFrame:
         rnd(F.avg("cycle_time_hours")).alias("avg_cycle_time_month"),
         F.sum("nb_commits").cast("long").alias("nb_commits_month"))
         .orderBy("Assignee", "month_year"))
+
+
+def contributor_totals(commit_facts: DataFrame, commits: DataFrame, mrs: DataFrame, features: DataFrame, aliases: DataFrame,
+                       directory: DataFrame) -> DataFrame:
+    """Commits, merge requests and tickets of every e-mail; records without one share the row with a null e-mail.
+
+    Addresses are mapped to their person's main one. ``git_only`` marks people without tickets.
+    """
+    def of_person(rows: DataFrame, email: Column) -> DataFrame:
+        known = rows.withColumn("alias_email", norm_email(email)).join(aliases, "alias_email", "left")
+        return known.withColumn("email", F.coalesce("canonical_email", "alias_email"))
+    author = F.when(F.col("author").contains("@"), F.col("author")).otherwise(F.col("author_email"))
+    requests = of_person(mrs.join(author_emails(commits), "author", "left"), author)
+    one, merged = F.lit(1).cast("long"), F.col("state") == "merged"
+    records = [
+        commit_facts.select(F.col("canonical_email").alias("email"), one.alias("commits"), F.col("is_linked").cast("long").alias("linked_commits")),
+        requests.select("email", one.alias("merge_requests"), merged.cast("long").alias("merged"),
+                        F.when(merged, F.col("merge_time_hours")).alias("hours")),
+        of_person(features, F.col("AssigneeEmail")).select("email", one.alias("tickets")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), records)
+    email = F.when((F.trim("email") != "") & (F.col("email") != config.DEFAULT_ASSIGNEE_EMAIL), F.col("email"))
+    counts = ["commits", "linked_commits", "merge_requests", "merged", "tickets"]
+    totals = rows.groupBy(email.alias("email")).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], F.avg("hours").alias("mean_merge_hours"))
+    return totals.join(directory.select("email", "nom"), "email", "left").select(
+        "email", "nom", "commits", "linked_commits", "merge_requests", "merged", "mean_merge_hours", "tickets", (F.col("tickets") == 0).alias("git_only"))

@@ -157,7 +157,7 @@ def finished_run(spark: SparkSession, root: str, output: str, as_of=None) -> Del
     run = StagedRun.finished(spark, output)
     d = Delivery(spark, root, as_of)
     for attribute, table in STAGES.items():
-        d.__dict__[attribute] = run.read(table)
+        d.take(attribute, run.read(table))
     d.complete = True
     return d
 
@@ -196,7 +196,7 @@ def delivery_analytics_run(spark: SparkSession, root: str, output: str | None =
                 table = getattr(d, name)
                 month = (F.col("created_date_key") / 100).cast("int")
                 return table.withColumn("created_month", month) if name == "ticket_fact" else table
-            d.__dict__[name] = run.stage(STAGES[name], build, partition_by)
+            d.take(name, run.stage(STAGES[name], build, partition_by))
 
     stages("history", "commits", "mrs", "runs", "jobs", "features", "project_metrics", "assignee_metrics", "candidates", "directory", "aliases")
     run.stage("cleaning_report", lambda: cleaning.cleaning_report(d.raw["ticket_history"], d.history, d.commits, d.runs))

@@ -60,12 +60,12 @@ def ticket_features(spark, root, as_of=None) -> DataFrame:
 
 def commit_ticket_links(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of)
-    return fe.commit_ticket_links(d.history, d.commits, d.as_of)
+    return fe.commit_ticket_links(d.visits, d.commits, d.as_of)
 
 
 def mr_ticket_links(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of)
-    return fe.mr_ticket_links(d.history, d.commits, d.mrs, d.as_of)
+    return fe.mr_ticket_links(d.visits, d.commits, d.mrs, d.as_of)
 
 
 def project_metrics(spark, root, as_of=None) -> DataFrame:
@@ -109,14 +109,14 @@ def job_stats(spark, root, as_of=None) -> DataFrame:
 
 
 def dora_by_project(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "runs")
     return dora.dora_by_project(d.features, d.runs)
 
 
 def project_ci_recovery(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of)
     # The projects of the feature table are those of the current visits.
-    return dora.project_ci_recovery(fe.current_visits(d.history).select("ProjectKey"), d.runs)
+    return dora.project_ci_recovery(fe.current_visits(d.visits).select("ProjectKey"), d.runs)
 
 
 def dora_week_over_week(spark, root, as_of=None) -> DataFrame:
@@ -159,6 +159,12 @@ def person_dashboard(spark, root, as_of=None) -> DataFrame:
     return people.person_dashboard(_d(spark, root, as_of).features)
 
 
+def contributor_totals(spark, root, as_of=None) -> DataFrame:
+    """Commits, merge requests and tickets of every person."""
+    d = _d(spark, root, as_of).stored("commits", "features", "candidates", "directory", "assignees")
+    return people.contributor_totals(_commit_fact(d), d.commits, d.mrs, d.features, d.aliases, d.directory)
+
+
 def git_only_contributors(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of).stored("features")
     return people.git_only_contributors(d.features, d.commits, d.mrs)
@@ -192,12 +198,12 @@ def monthly_activity(spark, root, as_of=None) -> DataFrame:
 
 # Periods
 def project_weekly_metrics(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "runs")
     return temporal.project_period_table(d.features, d.runs, "week")
 
 
 def project_monthly_metrics(spark, root, as_of=None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored("features", "runs")
     return temporal.project_period_table(d.features, d.runs, "month")
 
 
@@ -248,6 +254,12 @@ def person_metrics(spark, root, as_of=None) -> DataFrame:
     return identity.person_metrics(d.assignee_metrics, d.features, d.aliases, d.directory)
 
 
+def linked_accounts(spark, root, as_of=None) -> DataFrame:
+    """All accounts of each person, by chains of shared addresses, ids and names."""
+    d = _d(spark, root)
+    return staged(identity.linked_accounts(d.visits, d.commits), "linked-accounts")
+
+
 def identity_overlap(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of).stored("features", "candidates")
     return identity.identity_overlap(d.features, d.commits, d.raw.team_roster, d.candidates)
@@ -307,7 +319,7 @@ def assignee_dimension(spark, root, as_of=None) -> DataFrame:
 
 
 def ticket_fact(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).stored("features", "candidates").ticket_fact
+    return _d(spark, root, as_of).stored("features", "candidates", "directory", "projects", "assignees").ticket_fact
 
 
 def deployment_fact(spark, root, as_of=None) -> DataFrame:
@@ -329,11 +341,11 @@ def team_performance_fact(spark, root, as_of=None) -> DataFrame:
 
 
 def project_month_grid(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).grid("month")
+    return _d(spark, root, as_of).stored("features", "runs").grid("month")
 
 
 def project_week_grid(spark, root, as_of=None) -> DataFrame:
-    return _d(spark, root, as_of).grid("week")
+    return _d(spark, root, as_of).stored("features", "runs").grid("week")
 
 
 def project_budget(spark, root, as_of=None) -> DataFrame:
@@ -457,7 +469,7 @@ def warehouse_key_check(spark, root, as_of=None) -> DataFrame:
 def commit_ticket_status(spark, root, as_of=None) -> DataFrame:
     """The status of the named ticket at the time of each commit."""
     d = _d(spark, root, as_of)
-    return flow.commit_ticket_status(d.history, d.commits)
+    return flow.commit_ticket_status(d.visits, d.commits)
 
 
 def status_transitions(spark, root, as_of=None) -> DataFrame:
@@ -466,17 +478,17 @@ def status_transitions(spark, root, as_of=None) -> DataFrame:
 
 def weekly_status_flow(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of)
-    return flow.weekly_status_flow(d.history, d.as_of)
+    return flow.weekly_status_flow(d.visits, d.as_of)
 
 
 def commit_to_production(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of)
-    return flow.commit_to_production(d.commits, d.runs, fe.current_visits(d.history))
+    return flow.commit_to_production(d.commits, d.runs, fe.current_visits(d.visits))
 
 
 def pipeline_duration_percentiles(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of)
-    return flow.pipeline_duration_percentiles(d.runs, warehouse.project_dimension(fe.current_visits(d.history)))
+    return flow.pipeline_duration_percentiles(d.runs, warehouse.project_dimension(fe.current_visits(d.visits)))
 
 
 def job_flakiness(spark, root, as_of=None) -> DataFrame:
@@ -602,17 +614,17 @@ def dashboard_home(spark, root, as_of=None, output: str | None = None) -> DataFr
 
 
 def team_kpis(spark, root, as_of=None, team="Squad Data") -> DataFrame:
-    d = _d(spark, root, as_of).stored("features", "candidates")
+    d = _d(spark, root, as_of).stored("features", "candidates", "directory", "projects", "assignees", "ticket_fact")
     return dashboard.team_kpis(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))
 
 
 def team_radar(spark, root, as_of=None, team="Squad Data") -> DataFrame:
-    d = _d(spark, root, as_of).stored("features", "candidates")
+    d = _d(spark, root, as_of).stored("features", "candidates", "directory", "projects", "assignees", "ticket_fact")
     return dashboard.team_radar(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))
 
 
 def member_load(spark, root, as_of=None, team=None) -> DataFrame:
-    d = _d(spark, root, as_of).stored("features", "candidates")
+    d = _d(spark, root, as_of).stored("features", "candidates", "directory", "projects", "assignees", "ticket_fact")
     return dashboard.member_load(d.features, d.ticket_fact, d.assignees, team)
 
 
