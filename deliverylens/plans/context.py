@@ -7,6 +7,7 @@ layer is an ordinary DataFrame; nothing is computed until an action runs.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,11 @@ from deliverylens.sources.staging import staged
 class Delivery:
     """All derived tables of one input folder and one reference instant."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, fmt: str = "parquet", absent: Collection[str] = ()):
         self.spark = use_utc(spark)
         self.root = root
         self.as_of = as_of or config.DEFAULT_AS_OF
-        self.raw = RawTables(spark, root, fmt)
+        self.raw = RawTables(spark, root, fmt, absent)
         #: All tables come from a finished run, so none needs to be written again.
         self.complete = False
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deliverylens import config
 from deliverylens.functions.numeric import count_if, pct, rnd
 from deliverylens.plans.cleaning import dedup_ticket_visits
-from deliverylens.sources.raw import raw_path
+from deliverylens.sources.raw import REQUIRED, RawTables, raw_path
 from deliverylens.sources.schemas import RAW_KEYS
 
 # Expected vocabulary per (table, column), applied after the given normalisation.
@@ -147,7 +147,8 @@ def load_content_report(history: DataFrame, commits: DataFrame, runs: DataFrame,
 
 def require_keys(spark, root: str, tables: list[str]) -> None:
     """Fail if a raw extract lacks its key column. Reads the files' own schemas, as the
-    explicit ones supply missing columns as nulls."""
+    explicit ones supply missing columns as nulls. Optional extracts may be missing as a whole."""
+    raw = RawTables(spark, root)
     for table in tables:
-        if RAW_KEYS[table] not in spark.read.parquet(raw_path(root, table)).columns:
+        if (table == REQUIRED or raw.has(table)) and RAW_KEYS[table] not in spark.read.parquet(raw_path(root, table)).columns:
             raise MissingKeyColumn(f"{table} lacks its key column {RAW_KEYS[table]}")

@@ -76,6 +76,22 @@ def row_inventory(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
     return out
 
 
+#: Tables that others are built from several times over; written first where no run is at hand.
+KEPT = ("features", "candidates", "directory", "projects", "assignees", "ticket_fact")
+
+
+def load_checks(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """The inventory of written tables with the number of rows that lack their key.
+
+    Spark answers both from the statistics in the files: it counts rows without reading
+    them, and passes over every block of rows whose keys are all there.
+    """
+    counted = row_inventory(tables)
+    lacking = row_inventory({key: df.where(F.col(KEYS[key[1]]).isNull()) for key, df in tables.items() if key[1] in KEYS})
+    return (counted.join(lacking.select("table_name", F.col("row_count").alias("null_keys")), "table_name", "left").fillna(0, ["null_keys"])
+            .select("layer", "table_name", "row_count", "null_keys", (F.col("null_keys") == 0).alias("passed")))
+
+
 class FailedChecks(RuntimeError):
     """The features of a run break an invariant."""
 
@@ -89,6 +105,10 @@ STAGES = {
     "assignees": "assignee_dimension", "ticket_fact": "ticket_fact", "snapshot": "weekly_dora_snapshot",
 }
 LAST = "table_row_inventory"
+#: Columns that no row of a table may lack.
+KEYS = {"clean_ticket_history": "TicketKey", "clean_git_commits": "sha", "clean_merge_requests": "mr_id", "clean_ci_runs": "pipeline_id",
+        "clean_ci_jobs": "job_id", "ticket_features": "TicketKey", "person_directory": "email", "ticket_fact": "TicketKey",
+        "deployment_fact": "pipeline_id", "commit_fact": "sha"}
 
 
 def input_fingerprint(spark: SparkSession, root: str, as_of) -> str:
@@ -245,5 +265,6 @@ def delivery_analytics_run(spark: SparkSession, root: str, output: str | None =
     run.stage("team_performance_fact", lambda: warehouse.team_performance_fact(d.ticket_fact, f))
     run.stage("project_month_grid", lambda: d.grid("month"))
     run.stage("project_week_grid", lambda: d.grid("week"))
-    inventory = {(layer, name): df if layer == "raw" else run.read(name) for (layer, name), df in all_tables(d).items()}
-    return run.stage(LAST, lambda: row_inventory(inventory))
+    checks = run.stage("load_checks", lambda: load_checks({key: run.read(key[1]) for key in all_tables(d) if key[0] != "raw"}))
+    raw = row_inventory({("raw", t): d.raw[t] for t in RAW_TABLES})
+    return run.stage(LAST, lambda: raw.unionByName(checks.select(*raw.columns)))

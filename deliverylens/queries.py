@@ -614,17 +614,17 @@ def dashboard_home(spark, root, as_of=None, output: str | None = None) -> DataFr
 
 
 def team_kpis(spark, root, as_of=None, team="Squad Data") -> DataFrame:
-    d = _d(spark, root, as_of).stored("features", "candidates", "directory", "projects", "assignees", "ticket_fact")
+    d = _d(spark, root, as_of).stored(*run.KEPT)
     return dashboard.team_kpis(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))
 
 
 def team_radar(spark, root, as_of=None, team="Squad Data") -> DataFrame:
-    d = _d(spark, root, as_of).stored("features", "candidates", "directory", "projects", "assignees", "ticket_fact")
+    d = _d(spark, root, as_of).stored(*run.KEPT)
     return dashboard.team_radar(dashboard.team_scope(d.features, d.ticket_fact, d.assignees, team))
 
 
 def member_load(spark, root, as_of=None, team=None) -> DataFrame:
-    d = _d(spark, root, as_of).stored("features", "candidates", "directory", "projects", "assignees", "ticket_fact")
+    d = _d(spark, root, as_of).stored(*run.KEPT)
     return dashboard.member_load(d.features, d.ticket_fact, d.assignees, team)
 
 
@@ -746,7 +746,7 @@ def load_reconciliation(spark, root, as_of=None) -> DataFrame:
 
 
 def table_row_inventory(spark, root, as_of=None) -> DataFrame:
-    return run.row_inventory(run.all_tables(_d(spark, root, as_of).stored("features", "candidates")))
+    return run.row_inventory(run.all_tables(_d(spark, root, as_of).stored(*run.KEPT)))
 
 
 def delivery_analytics_run(spark, root, as_of=None, output: str | None = None, strict: bool = False) -> DataFrame:

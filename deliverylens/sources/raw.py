@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverylens.sources.schemas import RAW_SCHEMAS
+from deliverylens.sources.sinks import list_files
 
 
 def raw_path(root: str, table: str, fmt: str = "parquet") -> str:
@@ -29,16 +31,28 @@ def read_raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
+#: Without this extract there is nothing to analyse; any other may be missing.
+REQUIRED = "ticket_history"
+
+
 class RawTables:
-    """Lazy access to the raw extracts under one folder."""
+    """Lazy access to the raw extracts under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark, self.root, self.fmt = spark, root, fmt
+    An extract that doesn't exist, or is named in ``absent``, counts as one without rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", absent: Collection[str] = ()):
+        self.spark, self.root, self.fmt, self.absent = spark, root, fmt, absent
         self._cache: dict[str, DataFrame] = {}
 
+    def has(self, table: str) -> bool:
+        return table not in self.absent and bool(list_files(self.spark, raw_path(self.root, table, self.fmt)))
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
-            self._cache[table] = read_raw(self.spark, self.root, table, self.fmt)
+            there = table == REQUIRED or self.has(table)
+            self._cache[table] = (read_raw(self.spark, self.root, table, self.fmt) if there
+                                  else self.spark.createDataFrame([], RAW_SCHEMAS[table]))
         return self._cache[table]
 
     def __getattr__(self, table: str) -> DataFrame:
