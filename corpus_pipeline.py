@@ -20,9 +20,9 @@ LEAST_SHARE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in which no language prevails."""
     found = language.detect(F.col("text"), queries.language_model(docs))
-    return (docs.withColumn("_found", found)
-            .where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.proportions")[0] >= LEAST_SHARE))
-            .drop("_found"))
+    return (docs.select(F.struct("*").alias("row"), found.alias("found"))
+            .where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.proportions")[0] >= LEAST_SHARE))
+            .select("row.*"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
-    return found.where(F.size("leaks.spans") == 0).drop("leaks")
+    benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
+    found = decontamination.find_leaks(docs.select(F.struct("*").alias("row")), benchmark, text_col="row.text")
+    return found.where(F.size("leaks.spans") == 0).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

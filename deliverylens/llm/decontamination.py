@@ -17,6 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deliverylens.sources.staging import staged
+
 WINDOW = 10
 #: Items searched in one pass over the documents; more items take more passes.
 ITEMS_A_PASS = 10_000
@@ -165,4 +167,7 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text_col: str = "text", item
         portion = items if portions == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(portions)) == k)
         texts = spark.sparkContext.broadcast(sorted((r["item"], bytes(r["text"])) for r in portion.toLocalIterator()))
         out = out.withColumn("leaks", _scanned(F.col(text_col), F.col("leaks"), texts, window))
+        if k < portions - 1:
+            # Written in between, so that no task holds the patterns of two portions.
+            out = staged(out, "leaks")
     return out

@@ -9,7 +9,6 @@ document's length.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +24,6 @@ GRAMS = 1 << HASH_BITS
 OVERLAP = 3.0
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes that aren't letters become spaces; bytes of longer characters stay.
 _SPACED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -52,7 +50,7 @@ class LanguageModel:
 
     def mixture(self, text: str | None) -> tuple[list[str], list[float], float]:
         """Languages in falling order of proportion, their proportions, and a score from 0 to 1."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return [], [], 0.0
         counts = gram_counts(text)
         seen = np.flatnonzero(counts)
@@ -111,7 +109,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(GRAMS, dtype=np.int64))
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if _LETTER.search(text):
+                if any(map(str.isalpha, text)):
                     sums[lang] += gram_counts(text)
         for lang, counts in sums.items():
             seen = np.flatnonzero(counts)

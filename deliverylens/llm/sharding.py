@@ -24,7 +24,7 @@ def _unit(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 12) / F.lit(float(1 << 52))
 
 
-def _rank_in_source(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def _rank_in_source(rows: DataFrame, keys: DataFrame, ties: list[Column]) -> DataFrame:
     """Add ``_rank`` (from 0, by hash) and ``_of`` (rows of the source)."""
     before = Window.partitionBy("_src").orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (
@@ -33,7 +33,7 @@ def _rank_in_source(rows: DataFrame, keys: DataFrame) -> DataFrame:
         .withColumn("_of", F.sum("_n").over(Window.partitionBy("_src")))
         .select(F.col("_src").alias("_s"), F.col("_hb").alias("_b"), "_before", "_of")
     )
-    inside = Window.partitionBy("_src", "_hb").orderBy("_h", *_ties(rows))
+    inside = Window.partitionBy("_src", "_hb").orderBy("_h", *ties)
     return (
         rows.withColumn("_in", F.row_number().over(inside) - 1)
         .join(sizes, F.col("_src").eqNullSafe(F.col("_s")) & (F.col("_hb") == F.col("_b")))
@@ -42,10 +42,6 @@ def _rank_in_source(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def _ties(rows: DataFrame) -> list[str]:
-    return [c for c, kind in rows.dtypes if not c.startswith("_") and not kind.startswith(("map", "variant"))]
-
-
 def interleave(df: DataFrame, id_col: str = "doc_id", source_col: str = "source", shards: int = 8,
                seed: int = 20_240_501) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (place in the shard, from 0).
@@ -59,16 +55,15 @@ def interleave(df: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     ``df`` and join them back by id where they are needed: all columns are shuffled.
     """
     rows = df.drop("shard", "slot")
-    for made in ("_h", "_src", "_hb"):
-        if made in rows.columns:
-            raise ValueError(f"column name {made} is reserved")
+    ties = [F.col(f"row.`{c}`") for c, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
 
-    def keyed(table: DataFrame) -> DataFrame:
-        hashed = F.xxhash64(F.lit(seed), F.col(id_col), F.col(source_col))
-        return (table.withColumn("_h", hashed).withColumn("_src", F.col(source_col))
-                .withColumn("_hb", F.shiftrightunsigned("_h", 64 - BUCKET_BITS)))
+    def keyed(columns: list[str]) -> DataFrame:
+        """Those columns packed into ``row``, so that no name of theirs meets one made here."""
+        packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+                             F.xxhash64(F.lit(seed), F.col(id_col), F.col(source_col)).alias("_h"), F.col(source_col).alias("_src"))
+        return packed.withColumn("_hb", F.shiftrightunsigned("_h", 64 - BUCKET_BITS))
 
-    ranked = _rank_in_source(keyed(rows), keyed(rows.select(id_col, source_col)))
+    ranked = _rank_in_source(keyed(rows.columns), keyed([id_col, source_col]), ties)
     # One offset a source keeps sources of a single row from all standing at the same fraction.
     offset = _unit(F.xxhash64(F.lit(seed + 1), F.col("_src")))
     ranked = (ranked.withColumn("_at", (F.col("_rank") + offset) / F.col("_of"))
@@ -91,5 +86,5 @@ def interleave(df: DataFrame, id_col: str = "doc_id", source_col: str = "source"
         # Whole-number division: exact at every table size.
         .withColumn("shard", F.expr(f"cast((_place * {shards}) div _total as int)"))
         .withColumn("slot", F.expr(f"_place - (shard * _total + {shards - 1}) div {shards}"))
-        .select(*rows.columns, "shard", "slot")
+        .select("row.*", "shard", "slot")
     )

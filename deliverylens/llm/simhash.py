@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deliverylens.llm.components import connected_components
+from deliverylens.operators.components import connected_components
 from deliverylens.sources.staging import staged
 
 SEED = 42
@@ -211,9 +211,9 @@ def keep_one(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", word
     text one stays, whatever their other columns hold.
     """
     _, leaders = _classes(df, id_col, text_col, words, distance)
-    kept = leaders.select(F.col("leader.id").alias("_id"), F.col("leader.text_hash").alias("_hash")).distinct()
-    others = [c for c in df.columns if c not in (id_col, text_col)]
-    repeats = Window.partitionBy("_id", "_hash").orderBy(*[F.col(f"`{c}`").cast("string") for c in others] or [F.lit(0)])
-    return (df.withColumn("_own", F.xxhash64(text_col))
-            .join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
-            .withColumn("_nth", F.row_number().over(repeats)).where("_nth = 1").select(*[f"`{c}`" for c in df.columns]))
+    kept = leaders.select(F.col("leader.id").alias("kept_id"), F.col("leader.text_hash").alias("kept_hash")).distinct()
+    others = [F.col(f"row.`{c}`").cast("string") for c in df.columns if c not in (id_col, text_col)]
+    repeats = Window.partitionBy("kept_id", "kept_hash").orderBy(*others or [F.lit(0)])
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")))
+            .withColumn("nth", F.row_number().over(repeats)).where("nth = 1").select("row.*"))

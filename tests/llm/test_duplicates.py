@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from deliverylens.llm import simhash, vectors
-from deliverylens.llm.components import connected_components
+from deliverylens.llm import sharding, simhash, vectors
+from deliverylens.operators.components import connected_components
 
 
 def _components(n, linked):
@@ -108,3 +108,14 @@ def test_large_keys_are_compared_in_pieces(spark, monkeypatch):
     rows = [(i, (np.ones(16) + rng.normal(scale=0.01, size=16)).tolist()) for i in range(90)]
     found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {(r["n_links"], r["component_id"]) for r in found} == {(89, 0)}
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["_id", "_hash", "_own", "_nth", "_h", "_src", "_hb", "_start", "_rank", "_in", "_at", "row", "id", "hash", "kept_id"]
+    df = spark.createDataFrame([(i, f"text number {i % 3} of three", "s") for i in range(6)], "doc_id long, text string, source string").selectExpr(
+        "*", *[f"'{name}' as `{name}`" for name in names])
+    one, dealt = simhash.keep_one(df), sharding.interleave(df, shards=2)
+    assert one.columns == df.columns and dealt.columns == [*df.columns, "shard", "slot"]
+    assert sorted(r.doc_id for r in one.collect()) == [0, 1, 2]
+    assert sorted((r.shard, r.slot) for r in dealt.collect()) == [(s, i) for s in range(2) for i in range(3)]
+    assert all(r[name] == name for r in [*one.collect(), *dealt.collect()] for name in names)

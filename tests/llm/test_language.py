@@ -37,3 +37,7 @@ def test_no_labelled_rows(odd_documents):
     model = language.train(odd_documents.where("false"))
     rows = odd_documents.select(language.detect(F.col("text"), model).alias("f")).collect()
     assert {(r["f"]["lang_pred"], r["f"]["score"]) for r in rows} == {("und", 0.0)}
+
+
+def test_numerals_are_no_letters(model):
+    assert all(model.mixture(text) == ([], [], 0.0) for text in ("½ ²", "Ⅷ", "12 _ 3"))
