@@ -5,37 +5,53 @@ predicts it. The sum of the log-probabilities of all words, each hidden in turn,
 document's pseudo-log-likelihood: high for text that reads like the corpus, low for
 jumbled or foreign text.
 
-All words of the corpus are counted in a table that grows with it, and the documents'
-words are joined to that table. Each frequent word has an output and an embedding of
-its own. The rarer ones form classes of nearly equal counts: the network predicts the
-class, then finds the word in the class's alphabetical order by halving it again and
-again, and every such decision reads the context too. Words that the corpus lacks have
-a low probability of their own. Every document trains the network: tasks train copies
-on their own rows, which are then averaged.
+All words of the corpus are counted in a table that grows with it. A word's probability
+is its count times a factor that depends on the context, divided by the sum of these
+products over the whole vocabulary. Frequent words have a factor of their own. Any other
+word's factor is the product of one for its first letters and one for its last, which
+tell much about its language and kind. The sum over the vocabulary then needs only the
+total count of each combination. Counts don't pass through the network, so those of
+rarer words are joined to the scored documents at the end.
+
+Every document trains the network: tasks train copies on their own rows, which are then
+averaged. Scores therefore depend slightly on how the rows are dealt to tasks.
+
+Words are runs of bytes between blanks, A-Z in lower case. Null, empty and blank texts
+have no words and a likelihood of 0. Long texts are read whole. Repeated rows and
+repeated or missing ids each keep their row. An empty corpus gives an untrained network.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylens.sources.staging import staged
 
-#: Words with an output and an embedding of their own, at most.
-FREQUENT = 255
+#: Words with a factor and an embedding of their own, at most.
+FREQUENT = 128
+#: Factors for beginnings, and as many for endings, dealt by checksum; both are so many bytes long.
+FACTORS, LETTERS = 61, 3
+#: Embeddings that rarer neighbours are dealt to by their checksum.
+NEIGHBOURS = 1 << 14
 SIDE = 2  # words read on either side
 WIDTH, HIDDEN = 8, 32
-#: Weight vectors for the decisions inside classes. Those far down, which few words reach, share them.
-NODES = 1 << 13
-#: Words that are predicted at once.
-BATCH = 4_096
-#: Documents are encoded together up to about so many words.
-PORTION = 1 << 20
+#: Words whose counts every task holds, and the bytes that such a word has at most.
+HELD, HELD_BYTES = 1 << 16, 64
+#: Words between two changes of the weights, and words that are predicted at once: few enough for a processor's cache.
+BATCH, TOGETHER = 4_096, 512
+#: Texts are read together up to about so many words.
+PORTION = 1 << 18
+#: Different words that a task counts before it passes them on.
+COUNTED = 1 << 19
 #: How often a word that the corpus lacks counts as seen.
 UNSEEN = 0.5
 #: Weights that are averaged together.
@@ -43,243 +59,237 @@ BLOCK = 1 << 14
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The words of a corpus by falling frequency, and their classes in the same order.
+class Counts:
+    """What each task knows of the vocabulary: the most frequent words by falling count, and the
+    total count of all words beyond the first ``FREQUENT`` for each combination of factors."""
 
-    ``words`` has a row for each word with its count ``n`` and its place ``rank``. The
-    last class is that of unseen words, whose rank is the number of words.
-    """
+    words: pa.Array
+    n: np.ndarray
+    rest: np.ndarray
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """All words of a corpus with their counts ``n``, and the bounded part that tasks hold."""
 
     words: DataFrame
-    sizes: np.ndarray
-    mass: np.ndarray
+    counts: Counts
 
 
-def encode(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts in portions: each has its different words, their counts, and the texts as places in that list."""
-    kind = df.schema[id_col].dataType.simpleString()
+def _texts(df: DataFrame, text_col: str, *others: Column) -> DataFrame:
+    return df.select(F.col(text_col).cast("binary").alias("text"), *others)
+
+
+def count_words(df: DataFrame, text_col: str = "text") -> Vocabulary:
+    """Count all words of a corpus."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[bytes] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, lengths, done = [], [], 0
-            for i, text in enumerate(batch.column(1), 1):
-                own = (text.as_py() or b"").lower().split()
-                words += own
-                lengths.append(len(own))
-                if len(words) >= PORTION or i == batch.num_rows:
-                    found = pa.array(words, pa.binary()).dictionary_encode()
-                    places = found.indices.to_numpy()
-                    times = np.bincount(places, minlength=len(found.dictionary))
-                    lists = [batch.column(0).slice(done, i - done), pa.array(lengths, pa.int64()), found.dictionary, pa.array(times, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
-                         pa.array([places.astype(np.int32).tobytes()], pa.binary())], names=["ids", "lengths", "words", "times", "places"])
-                    words, lengths, done = [], [], i
-
-    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    portions = texts.mapInArrow(coded, f"ids array<{kind}>, lengths array<bigint>, words array<binary>, times array<bigint>, places binary")
-    return staged(portions.withColumn("portion", F.monotonically_increasing_id()), "encoded-words")
-
-
-def count_words(encoded: DataFrame) -> Vocabulary:
-    """Count and order all words. The driver gets the counts of frequent words and one row a class."""
-    each = encoded.select(F.explode(F.arrays_zip("words", "times")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.times").alias("n"))
-    counted = staged(each.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    top = [r["n"] for r in counted.select("n").orderBy(F.desc("n")).limit(FREQUENT + 1).collect()]
-    least = top[FREQUENT] + 1 if len(top) > FREQUENT else 1
-    # Counts that agree in their first three binary digits form a class.
-    digits = F.expr("cast(pow(2, greatest(0, length(bin(n)) - 3)) as bigint)")
-    level = F.when(F.col("n") >= least, F.col("n")).otherwise(F.col("n") - F.col("n") % digits)
-    ordered = staged(counted.withColumn("level", level).orderBy(F.desc("level"), "word")
-                     .withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}), "words")
-    held = {r["part"]: r["count"] for r in ordered.groupBy("part").count().collect()}
-    before = np.cumsum([0, *(held.get(i, 0) for i in range(max(held, default=0) + 1))]).tolist()
-    rank = F.col("at") + F.element_at(F.array(*[F.lit(n).cast("long") for n in before]), F.col("part") + 1)
-    rarer = ordered.where(F.col("n") < least).groupBy("level").agg(F.count("*").alias("size"), F.sum("n").alias("n")).orderBy(F.desc("level")).collect()
-    own = [n for n in top if n >= least]
-    return Vocabulary(ordered.select("word", "n", rank.alias("rank")), np.array([1] * len(own) + [r["size"] for r in rarer] + [1]),
-                      np.array([*own, *(r["n"] for r in rarer), UNSEEN], dtype=np.float64))
-
-
-def number(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the words of each portion by their ranks in the vocabulary."""
-    unseen = int(vocabulary.sizes.sum()) - 1
-    ranks = (encoded.select("portion", F.posexplode("words").alias("place", "word"))
-             .join(vocabulary.words.select("word", "rank"), "word", "left")
-             .groupBy("portion").agg(F.collect_list(F.struct("place", F.coalesce("rank", F.lit(unseen)).alias("rank"))).alias("ranks")))
-    return staged(encoded.drop("words", "times").join(ranks, "portion", "left"), "numbered-words")
+            for text in batch.column(0):
+                found.update((text.as_py() or b"").lower().split())
+                if len(found) >= COUNTED:
+                    yield rows()
+                    found.clear()
+        yield rows()
+
+    words = staged(_texts(df, text_col).mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    held = words.where(F.length("word") <= HELD_BYTES).orderBy(F.desc("n"), "word").limit(HELD).toArrow()
+    known, n = held["word"].combine_chunks().cast(pa.binary()), held["n"].to_numpy().astype(np.float64)
+    rest = np.full(FACTORS * FACTORS, UNSEEN)
+    ends = [F.substring("word", 1, LETTERS), F.substring("word", -LETTERS, LETTERS)]
+    first, second = (F.crc32(letters) % FACTORS for letters in ends)
+    for row in words.groupBy((first * FACTORS + second).alias("at")).agg(F.sum("n").alias("n")).collect():
+        rest[row["at"]] += row["n"]
+    np.subtract.at(rest, _combination(known[:FREQUENT].to_pylist()), n[:FREQUENT])
+    return Vocabulary(words, Counts(known, n, rest.reshape(FACTORS, FACTORS)))
+
+
+def _combination(words: list[bytes]) -> np.ndarray:
+    """Which of the combinations of beginnings and endings each word has."""
+    return np.array([crc32(w[:LETTERS]) % FACTORS * FACTORS + crc32(w[-LETTERS:]) % FACTORS for w in words], dtype=np.int64)
 
 
 class Network:
-    """Embeddings of the neighbours, one hidden layer, a softmax over classes, and decisions inside them.
+    """Embeddings of the neighbours, one hidden layer, and the logarithms of all factors.
 
-    Class 0 stands for the ends of a text. An untrained network gives each word its share of the corpus.
+    Words are numbered: the ends of a text are 0, frequent words follow, and others have a
+    number by their checksum. An untrained network gives each word its share of the corpus.
     """
 
-    def __init__(self, sizes: np.ndarray, mass: np.ndarray, weights: np.ndarray | None = None):
-        self.sizes, self.classes = np.append(1, sizes), len(sizes) + 1
-        self.first = np.cumsum(sizes) - sizes
-        shapes = ((self.classes, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, self.classes), (self.classes,), (NODES, HIDDEN))
+    def __init__(self, counts: Counts, weights: np.ndarray | None = None):
+        self.own = counts.n[:FREQUENT].astype(np.float32)
+        self.rest = counts.rest.astype(np.float32)
+        self.split = np.cumsum([len(self.own), FACTORS])
+        shapes = ((1 + len(self.own) + NEIGHBOURS, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, len(self.own) + 2 * FACTORS))
         ends = np.cumsum([int(np.prod(s)) for s in shapes])
         self.flat = np.zeros(ends[-1], dtype=np.float32) if weights is None else np.array(weights, dtype=np.float32)
-        self.room = np.empty((BATCH, self.classes), dtype=np.float32)
         self.squares = np.full(len(self.flat), 1e-6, dtype=np.float32)
         self.parts = [self.flat[e - int(np.prod(s)):e].reshape(s) for e, s in zip(ends, shapes, strict=True)]
         if weights is None:
             rng = np.random.default_rng(3)
             for part in self.parts[:2]:
                 part[:] = rng.normal(0, 0.3, part.shape)
-            self.parts[0][-1] = 0  # an unseen neighbour tells nothing
-            self.parts[4][:] = np.log(np.append(1e-9, mass) / mass.sum())
 
-    def places(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and its place in the class."""
-        classes = np.searchsorted(self.first, ranks, side="right")
-        return classes, ranks - self.first[classes - 1]
-
-    def forward(self, around: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden layer, weights of all classes with their sums, and log-probabilities of the right ones.
-
-        The weights are only valid until the next call.
-        """
-        embedding, inner, inner_bias, outer, outer_bias, _ = self.parts
+    def forward(self, around: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Inputs, hidden layer, all factors, their sums over the vocabulary, and the log of each word's factor and sum."""
+        embedding, inner, bias, outer = self.parts
         read = embedding[around].reshape(len(around), -1)
-        hidden = np.tanh(read @ inner + inner_bias)
-        logits = np.matmul(hidden, outer, out=self.room[:len(around)])
-        logits += outer_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        right = logits[np.arange(len(classes)), classes]
-        chances = np.exp(logits, out=logits)
-        sums = chances @ np.ones(self.classes, np.float32)
-        return read, hidden, chances, sums, right - np.log(sums)
-
-    def decisions(self, hidden: np.ndarray, classes: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Halve the classes until one word is left: rows, weight vectors' numbers, log-odds of the later half, and whether it is right."""
-        rows = np.flatnonzero(self.sizes[classes] > 1)
-        low, high, path = np.zeros(len(rows), np.int64), self.sizes[classes[rows]], classes[rows].astype(np.uint64)
-        place = places[rows]
-        while len(rows):
-            middle = (low + high) >> 1
-            later = place >= middle
-            nodes = ((path * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(51)).astype(np.uint16)
-            odds = np.einsum("ij,ij->i", self.parts[5][nodes], hidden[rows]) + np.log((high - middle) / (middle - low))
-            yield rows, nodes, odds, later
-            low, high = np.where(later, middle, low), np.where(later, high, middle)
-            path = path * np.uint64(2) + later + np.uint64(self.classes)
-            going = high - low > 1
-            rows, low, high, path, place = rows[going], low[going], high[going], path[going], place[going]
-
-    def log_probability(self, around: np.ndarray, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Log-probability of each word between its neighbours."""
-        _, hidden, _, _, logs = self.forward(around, classes)
-        found = logs.astype(np.float64)
-        for rows, _, odds, later in self.decisions(hidden, classes, places):
-            found[rows] -= np.logaddexp(0, np.where(later, -odds, odds))
-        return found
-
-    def learn(self, around: np.ndarray, classes: np.ndarray, places: np.ndarray, rate: float = 0.05) -> None:
+        hidden = np.tanh(read @ inner + bias)
+        logs = np.minimum(hidden @ outer, 30)
+        right = np.take_along_axis(logs, factors, axis=1)
+        right[factors[:, 0] == factors[:, 1], 1] = 0  # frequent words have one factor
+        every = np.exp(logs, out=logs)
+        own, first, second = np.split(every, self.split, axis=1)
+        sums = own @ self.own + np.einsum("ij,ij->i", first @ self.rest, second)
+        return read, hidden, every, sums, right.sum(axis=1) - np.log(sums)
+
+    def log_probability(self, around: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """Log-probability of each word between its neighbours, less the log of the word's count."""
+        return np.concatenate([np.empty(0), *(self.forward(around[k:k + TOGETHER], factors[k:k + TOGETHER])[4] for k in range(0, len(around), TOGETHER))])
+
+    def pull(self, around: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Gradients of the neighbours' embeddings, one row each, and of the other weights."""
+        read, hidden, error, sums, _ = self.forward(around, factors)
+        own, first, second = np.split(error, self.split, axis=1)
+        reach = first @ self.rest
+        first *= second @ self.rest.T
+        second *= reach
+        own *= self.own
+        error *= (1 / sums)[:, None]
+        rows = np.arange(len(error))
+        error[rows, factors[:, 0]] -= 1
+        two = np.flatnonzero(factors[:, 0] != factors[:, 1])
+        error[two, factors[two, 1]] -= 1
+        inside = (error @ self.parts[3].T) * (1 - hidden**2)
+        return (inside @ self.parts[1].T).reshape(-1, WIDTH), read.T @ inside, inside.sum(axis=0), hidden.T @ error
+
+    def learn(self, around: np.ndarray, factors: np.ndarray, rate: float = 0.05) -> None:
         """One step down the gradient, scaled by what each weight has moved so far."""
-        read, hidden, error, sums, _ = self.forward(around, classes)
-        error *= (1 / (sums * len(error)))[:, None]
-        error[np.arange(len(error)), classes] -= 1 / len(error)
-        inside = error @ self.parts[3].T
-        nodes, pulls = [np.empty(0, np.uint16)], [np.empty((0, HIDDEN), np.float32)]
-        for rows, at, odds, later in self.decisions(hidden, classes, places):
-            wrong = ((1 / (1 + np.exp(-odds)) - later) / len(error)).astype(np.float32)[:, None]
-            inside[rows] += wrong * self.parts[5][at]
-            nodes.append(at)
-            pulls.append(wrong * hidden[rows])
-        inside *= 1 - hidden**2
-        back = (inside @ self.parts[1].T).reshape(-1, WIDTH)
-        embedding = np.stack([np.bincount(around.ravel(), weights=back[:, i], minlength=self.classes) for i in range(WIDTH)], axis=1)
-        gradient = np.concatenate([x.ravel() for x in (embedding, read.T @ inside, inside.sum(axis=0), hidden.T @ error, np.ones(len(error), np.float32) @ error)])
-        self._move(self.flat[:len(gradient)], self.squares[:len(gradient)], gradient.astype(np.float32), rate)
-        # Only the weights of decisions that were made move.
-        met, node = np.unique(np.concatenate(nodes), return_inverse=True)
-        cells = (node[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-        pull = np.bincount(cells, weights=np.concatenate(pulls).ravel(), minlength=len(met) * HIDDEN).reshape(-1, HIDDEN).astype(np.float32)
-        weights, squares = self.parts[5], self.squares[-NODES * HIDDEN:].reshape(NODES, HIDDEN)
-        moved, sums = weights[met], squares[met]
-        self._move(moved, sums, pull, rate)
-        weights[met], squares[met] = moved, sums
-
-    @staticmethod
-    def _move(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        squares += gradient**2
-        weights -= rate * gradient / np.sqrt(squares)
-
-
-def _around(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each word of several texts the classes of its neighbours; 0 beyond the ends of its text."""
+        pulls = [self.pull(around[k:k + TOGETHER], factors[k:k + TOGETHER]) for k in range(0, len(around), TOGETHER)]
+        back = np.concatenate([x[0] for x in pulls])
+        embedding = np.stack([np.bincount(around.ravel(), weights=back[:, i], minlength=len(self.parts[0])) for i in range(WIDTH)], axis=1)
+        gradient = np.concatenate([x.ravel() for x in (embedding, *(sum(x[i] for x in pulls) for i in (1, 2, 3)))]).astype(np.float32)
+        gradient /= len(around)
+        self.squares += gradient**2
+        self.flat -= rate * gradient / np.sqrt(self.squares)
+
+
+def _around(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each word of several texts the numbers of its neighbours; 0 beyond the ends of its text."""
     # Texts are laid out with gaps between them.
-    at = np.arange(len(classes)) + SIDE * np.repeat(np.arange(1, len(lengths) + 1), lengths)
-    laid = np.zeros(len(classes) + SIDE * (len(lengths) + 1), dtype=np.int32)
-    laid[at] = classes
+    at = np.arange(len(words)) + SIDE * np.repeat(np.arange(1, len(lengths) + 1), lengths)
+    laid = np.zeros(len(words) + SIDE * (len(lengths) + 1), dtype=np.int32)
+    laid[at] = words
     return np.stack([laid[at + i] for i in range(-SIDE, SIDE + 1) if i], axis=1)
 
 
-def _read(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, list[tuple[np.ndarray, ...]]]]:
-    """Ids and lengths of each portion's texts, and its words: neighbours, classes and places, ``BATCH`` at a time."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            ids, lengths, coded, ranks = (batch.column(name)[i] for name in ("ids", "lengths", "places", "ranks"))
-            lengths, coded = lengths.values.to_numpy(), np.frombuffer(coded.as_py(), dtype=np.int32)
-            if not len(coded):
-                yield ids.values, lengths, []
-                continue
-            place, rank = (ranks.values.field(k).to_numpy() for k in (0, 1))
-            ordered = np.empty(len(rank), dtype=np.int64)
-            ordered[place] = rank
-            classes, places = (x[coded] for x in network.places(ordered))
-            around = _around(classes, lengths)
-            yield ids.values, lengths, [(around[k:k + BATCH], classes[k:k + BATCH], places[k:k + BATCH]) for k in range(0, len(coded), BATCH)]
-
-
-def train(numbered: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> np.ndarray:
+@dataclass(frozen=True)
+class Portion:
+    """Texts read together: how many words each has, the different words, and all words as places in that list.
+
+    ``held`` gives the place of each different word among the held ones, or -1. ``steps``
+    are the neighbours and factors of all words, ``BATCH`` at a time.
+    """
+
+    lengths: np.ndarray
+    words: pa.Array
+    places: np.ndarray
+    held: np.ndarray
+    steps: list[tuple[np.ndarray, np.ndarray]]
+
+
+def _portion(words: list[bytes], lengths: list[int], counts: Counts) -> Portion:
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    different, places, sizes = coded.dictionary, coded.indices.to_numpy(), np.array(lengths, dtype=np.int64)
+    held = pc.fill_null(pc.index_in(different, value_set=counts.words), -1).to_numpy()
+    own = min(FREQUENT, len(counts.words))
+    frequent = (held >= 0) & (held < own)
+    listed = different.to_pylist()
+    first, second = np.divmod(_combination(listed), FACTORS)
+    factors = np.stack([np.where(frequent, held, own + first), np.where(frequent, held, own + FACTORS + second)], axis=1)
+    numbers = 1 + np.where(frequent, held, own + np.fromiter(map(crc32, listed), np.int64, len(listed)) % NEIGHBOURS)
+    around = _around(numbers[places], sizes)
+    return Portion(sizes, different, places, held, [(around[k:k + BATCH], factors[places[k:k + BATCH]]) for k in range(0, len(places), BATCH)])
+
+
+def _read(texts: pa.Array, counts: Counts) -> Iterator[Portion]:
+    words, lengths = [], []
+    for i, text in enumerate(texts, 1):
+        own = (text.as_py() or b"").lower().split()
+        words += own
+        lengths.append(len(own))
+        if len(words) >= PORTION or i == len(texts):
+            yield _portion(words, lengths, counts)
+            words, lengths = [], []
+
+
+def train(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text", rounds: int = 1) -> np.ndarray:
     """Weights of a network trained on all texts. An empty table gives the weights it starts with."""
-    context = numbered.sparkSession.sparkContext
-    sizes, mass = vocabulary.sizes, vocabulary.mass
-    weights = Network(sizes, mass).flat
+    context = df.sparkSession.sparkContext
+    counts = context.broadcast(vocabulary.counts)
+    weights = Network(vocabulary.counts).flat
     for _ in range(rounds):
         shared = context.broadcast(weights)
 
         def fit(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            network, seen = Network(sizes, mass, shared.value), 0
-            for _, _, words in _read(network, batches):
-                for some in words:
-                    network.learn(*some)
-                    seen += len(some[0])
+            network, seen = Network(counts.value, shared.value), 0
+            for batch in batches:
+                for portion in _read(batch.column(0), counts.value):
+                    for step in portion.steps:
+                        network.learn(*step)
+                    seen += len(portion.places)
             if seen:
                 blocks = [network.flat[i:i + BLOCK].tobytes() for i in range(0, len(network.flat), BLOCK)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary()),
                                                   pa.array([seen] * len(blocks), pa.int64())], names=["block", "weights", "seen"])
 
-        def average(copies: pa.Table) -> pa.Table:
-            seen = copies["seen"].to_numpy()
-            mean = sum(np.frombuffer(w.as_py(), np.float32) * (n / seen.sum()) for w, n in zip(copies["weights"], seen, strict=True))
-            return pa.table({"block": copies["block"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+        def average(copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            seen: Counter[int] = Counter()
+            for batch in copies:
+                for block, own, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    sums[block] = sums.get(block, 0) + np.frombuffer(own, np.float32) * np.float64(n)
+                    seen[block] += n
+            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([(x / seen[b]).astype(np.float32).tobytes() for b, x in sums.items()], pa.binary())],
+                                             names=["block", "weights"])
 
         # Averaged by Spark, by the words each copy has seen: one set of weights reaches the driver.
-        found = (numbered.mapInArrow(fit, "block int, weights binary, seen bigint")
-                 .groupBy("block").applyInArrow(average, "block int, weights binary").collect())
+        found = (_texts(df, text_col).mapInArrow(fit, "block int, weights binary, seen bigint")
+                 .repartition("block").mapInArrow(average, "block int, weights binary").collect())
         if found:
             weights = np.frombuffer(b"".join(bytes(r["weights"]) for r in sorted(found, key=lambda r: r["block"])), dtype=np.float32)
     return weights
 
 
-def score(numbered: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, id_col: str = "doc_id") -> DataFrame:
-    """Id, number of words and pseudo-log-likelihood of each text; a null or empty text has 0 of both."""
-    shared = numbered.sparkSession.sparkContext.broadcast(weights)
-    sizes, mass = vocabulary.sizes, vocabulary.mass
-    kind = numbered.schema["ids"].dataType.elementType.simpleString()
+def score(df: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id, number of words and pseudo-log-likelihood of each text."""
+    context = df.sparkSession.sparkContext
+    counts, shared = context.broadcast(vocabulary.counts), context.broadcast(weights)
+    kind = df.schema[id_col].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(sizes, mass, shared.value)
-        for ids, lengths, words in _read(network, batches):
-            # Texts are scored together; running totals part them again.
-            total = np.append(0.0, np.cumsum(np.concatenate([np.empty(0), *(network.log_probability(*some) for some in words)])))
-            ends = np.cumsum(lengths)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(lengths), pa.array(total[ends] - total[ends - lengths])],
-                                             names=[id_col, "n_words", "log_likelihood"])
-
-    return numbered.mapInArrow(scored, f"`{id_col}` {kind}, n_words bigint, log_likelihood double")
+        network = Network(counts.value, shared.value)
+        logs = np.append(np.log(counts.value.n), 0)
+        for batch in batches:
+            done = 0
+            for portion in _read(batch.column(0), counts.value):
+                held = portion.held[portion.places]
+                found = np.concatenate([np.empty(0), *(network.log_probability(*step) for step in portion.steps)]) + logs[held]
+                # Texts are scored together; running totals part them again.
+                ends = np.append(0, np.cumsum(portion.lengths))
+                total, others = (np.append(0, np.cumsum(x))[ends] for x in (found, held < 0))
+                rarer = pa.ListArray.from_arrays(pa.array(others, pa.int32()), portion.words.take(pa.array(portion.places[held < 0])))
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(done, len(portion.lengths)), pa.array(portion.lengths), pa.array(np.diff(total)), rarer],
+                                                 names=["id", "n_words", "found", "rarer"])
+                done += len(portion.lengths)
+
+    texts = staged(_texts(df, text_col, F.col(id_col).alias("id")).mapInArrow(scored, f"id {kind}, n_words bigint, found double, rarer array<binary>")
+                   .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    counted = (texts.select("row", F.explode("rarer").alias("word")).join(vocabulary.words, "word", "left")
+               .groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(UNSEEN)))).alias("more")))
+    return (texts.drop("rarer").join(counted, "row", "left")
+            .select(F.col("id").alias(id_col), "n_words", (F.col("found") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood")))

@@ -81,10 +81,9 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a network trained on all of them."""
-    encoded = pseudo_likelihood.encode(_table(spark, folder, "documents"))
-    vocabulary = pseudo_likelihood.count_words(encoded)
-    numbered = pseudo_likelihood.number(encoded, vocabulary)
-    return (pseudo_likelihood.score(numbered, vocabulary, pseudo_likelihood.train(numbered, vocabulary))
+    documents = _table(spark, folder, "documents")
+    vocabulary = pseudo_likelihood.count_words(documents)
+    return (pseudo_likelihood.score(documents, vocabulary, pseudo_likelihood.train(documents, vocabulary))
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
 
 

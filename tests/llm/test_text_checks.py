@@ -1,4 +1,5 @@
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -83,14 +84,12 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark, odd_documents):
         return out
 
     corpus = spark.createDataFrame([(" ".join(text(300)),) for _ in range(400)] + [(None,)], "text string").repartition(2)
-    encoded = pseudo_likelihood.encode(corpus.withColumn("doc_id", F.lit(0)))
-    vocabulary = pseudo_likelihood.count_words(encoded)
+    vocabulary = pseudo_likelihood.count_words(corpus)
     assert vocabulary.words.agg(F.sum("n")).first()[0] == 120_000
-    weights = pseudo_likelihood.train(pseudo_likelihood.number(encoded, vocabulary), vocabulary)
+    weights = pseudo_likelihood.train(corpus, vocabulary)
 
     def scores(table):
-        numbered = pseudo_likelihood.number(pseudo_likelihood.encode(table), vocabulary)
-        return {r["doc_id"]: r for r in pseudo_likelihood.score(numbered, vocabulary, weights).collect()}
+        return {r["doc_id"]: r for r in pseudo_likelihood.score(table, vocabulary, weights).collect()}
 
     fresh = [text(200) for _ in range(20)]
     good = scores(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(fresh)], "doc_id int, text string"))
@@ -102,24 +101,40 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark, odd_documents):
     for i, row in odd.items():
         n = len((texts[i] or "").encode().split())
         assert row["n_words"] == n and (row["log_likelihood"] < 0 if n else row["log_likelihood"] == 0)
-    empty = pseudo_likelihood.encode(odd_documents.where("false"))
+    # Every row keeps its place, whatever its id and other columns.
+    repeated = pseudo_likelihood.score(odd_documents, vocabulary, weights).collect()
+    assert sorted(r["n_words"] for r in repeated) == sorted(len((r["text"] or "").encode().split()) for r in odd_documents.collect())
+    empty = odd_documents.where("false")
     nothing = pseudo_likelihood.count_words(empty)
-    assert nothing.words.count() == 0
-    assert np.isfinite(pseudo_likelihood.train(pseudo_likelihood.number(empty, nothing), nothing)).all()
+    start = pseudo_likelihood.train(empty, nothing)
+    assert nothing.words.count() == 0 and np.isfinite(start).all()
+    assert pseudo_likelihood.score(empty, nothing, start).count() == 0
+    assert all(np.isfinite(r["log_likelihood"]) for r in pseudo_likelihood.score(odd_documents, nothing, start).collect())
 
 
 def test_rare_and_unseen_words_are_told_apart(spark):
-    # A made-up corpus with more different words than a table of 65,536 places could tell apart.
+    # A made-up corpus with more different words than tasks hold.
     corpus = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(i * 2_000, i * 2_000 + 2_000)) + " often" * 50) for i in range(50)], "doc_id long, text string")
-    encoded = pseudo_likelihood.encode(corpus)
-    vocabulary = pseudo_likelihood.count_words(encoded)
-    assert sorted(r["rank"] for r in vocabulary.words.collect()) == list(range(100_001))
+    vocabulary = pseudo_likelihood.count_words(corpus)
+    assert vocabulary.words.count() == 100_001 and len(vocabulary.counts.words) == pseudo_likelihood.HELD
     assert {r["word"]: r["n"] for r in vocabulary.words.where("n > 1").collect()} == {b"often": 2_500}
-    tried = spark.createDataFrame([(i, f"often often {w} often often") for i, w in enumerate(["often", "w7", "nowhere"])], "doc_id long, text string")
-    numbered = pseudo_likelihood.number(pseudo_likelihood.encode(tried), vocabulary)
-    start = pseudo_likelihood.Network(vocabulary.sizes, vocabulary.mass).flat
-    often, rare, unseen = (r["log_likelihood"] for r in sorted(pseudo_likelihood.score(numbered, vocabulary, start).collect()))
-    assert often > rare + 5 and rare > unseen + 0.5
+    tried = ["often", "w7", "w99999", "nowhere", "nowhere nowhere"]
+    table = spark.createDataFrame(list(enumerate(tried)), "doc_id long, text string")
+    start = pseudo_likelihood.Network(vocabulary.counts).flat
+    often, rare, last, unseen, two = (r["log_likelihood"] for r in sorted(pseudo_likelihood.score(table, vocabulary, start).collect()))
+    # An untrained network gives every word its share of the corpus.
+    total = vocabulary.counts.n[:pseudo_likelihood.FREQUENT].sum() + vocabulary.counts.rest.sum()
+    assert np.allclose([often, rare, last, unseen, two], np.log([2_500 / total, 1 / total, 1 / total, 0.5 / total, 0.25 / total**2]), atol=1e-3)
+
+
+def _number(word, vocabulary):
+    """A word's factors and its number as a neighbour, one word at a time."""
+    own = vocabulary.counts.words[:pseudo_likelihood.FREQUENT].to_pylist()
+    if word in own:
+        return [own.index(word)] * 2, 1 + own.index(word)
+    size = pseudo_likelihood.FACTORS
+    factors = [len(own) + zlib.crc32(word[:3]) % size, len(own) + size + zlib.crc32(word[-3:]) % size]
+    return factors, 1 + len(own) + zlib.crc32(word) % pseudo_likelihood.NEIGHBOURS
 
 
 def test_every_word_has_a_probability_that_reads_the_context(spark):
@@ -132,22 +147,23 @@ def test_every_word_has_a_probability_that_reads_the_context(spark):
             side = ("up", a) if k % 2 else ("down", b)
             lines.append(" ".join([*rng.choice(["one", "two", "three"], 2), *side, side[0]]))
     corpus = spark.createDataFrame([(i, " ".join(lines[i::40])) for i in range(40)], "doc_id long, text string").repartition(2)
-    encoded = pseudo_likelihood.encode(corpus)
-    vocabulary = pseudo_likelihood.count_words(encoded)
-    ranks = sorted(r["rank"] for r in vocabulary.words.collect())
-    assert ranks == list(range(3_005)) and vocabulary.sizes.sum() == 3_006
-    assert (vocabulary.sizes[:5] == 1).all()
-    weights = pseudo_likelihood.train(pseudo_likelihood.number(encoded, vocabulary), vocabulary, rounds=8)
-    tried = [f"one two up {word} up one two" for word in ("north0007", "south0007", "north0008", "nowhere")]
+    corpus = corpus.union(spark.createDataFrame([(40, "b ab a é 漢 x")], "doc_id long, text string"))
+    vocabulary = pseudo_likelihood.count_words(corpus)
+    weights = pseudo_likelihood.train(corpus, vocabulary, rounds=8)
+    tried = [f"one two up {word} up one two" for word in ("north0907", "south0907", "north0908", "nowhere")]
     table = spark.createDataFrame(list(enumerate(tried)), "doc_id long, text string")
-    numbered = pseudo_likelihood.number(pseudo_likelihood.encode(table), vocabulary)
-    fits, swapped, other, unseen = (r["log_likelihood"] for r in sorted(pseudo_likelihood.score(numbered, vocabulary, weights).collect()))
+    fits, swapped, other, unseen = (r["log_likelihood"] for r in sorted(pseudo_likelihood.score(table, vocabulary, weights).collect()))
     assert fits > swapped + 0.5 and fits != other and unseen < min(fits, other) - 1
-    # The probabilities of all words, and of an unseen one, add up to 1 between any neighbours.
-    network = pseudo_likelihood.Network(vocabulary.sizes, vocabulary.mass, weights)
-    classes, places = network.places(np.arange(3_006))
-    total = np.exp(network.log_probability(np.tile([1, 2, 3, 6], (3_006, 1)), classes, places)).sum()
-    assert abs(total - 1) < 1e-3
+    # The probabilities of all words, and the share kept for unseen ones, add up to 1 between any neighbours.
+    network = pseudo_likelihood.Network(vocabulary.counts, weights)
+    words = {bytes(r["word"]): r["n"] for r in vocabulary.words.collect()}
+    around = [_number(w, vocabulary)[1] for w in (b"one", b"up", b"up", b"south0003")]
+    factors = np.array([_number(w, vocabulary)[0] for w in words])
+    found = np.exp(network.log_probability(np.tile(around, (len(words), 1)), factors))
+    own, size = pseudo_likelihood.FREQUENT, pseudo_likelihood.FACTORS
+    every = np.array([[own + i // size, own + size + i % size] for i in range(size**2)])
+    kept = np.exp(network.log_probability(np.tile(around, (size**2, 1)), every)).sum() * pseudo_likelihood.UNSEEN
+    assert abs(found @ np.array(list(words.values())) + kept - 1) < 1e-3
 
 
 def test_licenses_by_sentences_and_rules(spark, made_up, odd_documents):
