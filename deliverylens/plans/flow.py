@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,3 +121,65 @@ def commit_ticket_status(history: DataFrame, commits: DataFrame) -> DataFrame:
              .when(F.col("state.Status").isin(*config.FINAL_STATUSES), "after").otherwise("during"))
     return found.select("sha", "TicketKey", F.col("state.Status").alias("Status"), entered.alias("entered_at"),
                         hours_between(entered, F.col("date")).alias("hours_in_status"), phase.alias("phase"))
+
+
+#: Past weeks whose output a forecast draws from, and its odds in percent.
+PAST_WEEKS, ODDS = 26, (50, 85, 95)
+#: Larger backlogs are counted in lots, so that one has at most so many.
+MOST_LOTS = 1 << 17
+
+
+def weeks_needed(backlog: int, outputs: list[int]) -> list[int | None]:
+    """Weeks until ``backlog`` tickets are finished with each of the ``ODDS``.
+
+    Every coming week has one of the past ``outputs``, all equally likely. The chances of all
+    sums below the backlog are known for 1, 2, 4, ... weeks by repeated convolution, and the
+    number of weeks is put together from these powers of two.
+    """
+    if not backlog or not any(outputs):
+        return [None if backlog else 0] * len(ODDS)
+    lot = -(-backlog // MOST_LOTS)
+    size = -(-backlog // lot)
+    # An output between two numbers of lots is split between them, which keeps its mean.
+    lots, part = np.divmod(np.array(outputs), lot)
+    week = np.bincount(np.minimum(np.concatenate([lots, lots + 1]), size), weights=np.concatenate([1 - part / lot, part / lot]), minlength=size)[:size] / len(outputs)
+    length = 1 << (2 * size - 1).bit_length()
+
+    def together(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.maximum(np.fft.irfft(np.fft.rfft(a, length) * np.fft.rfft(b, length), length)[:size], 0)
+
+    powers = [week]
+    while powers[-1].sum() > 1 - max(ODDS) / 100:
+        powers.append(together(powers[-1], powers[-1]))
+    found = []
+    for odds in ODDS:
+        # The largest number of weeks that doesn't suffice yet; chances are compared up to rounding.
+        weeks, sums = 0, np.eye(1, size)[0]
+        for k in reversed(range(len(powers))):
+            longer = together(sums, powers[k])
+            if longer.sum() > 1 - odds / 100 + 1e-9:
+                weeks, sums = weeks + (1 << k), longer
+        found.append(weeks + 1)
+    return found
+
+
+def backlog_forecast(features: DataFrame, as_of) -> DataFrame:
+    """Open tickets of each project, those finished in the last 26 whole weeks, and the weeks needed for the rest.
+
+    Only a project's weekly totals leave Spark's grouping. Without open tickets no week is
+    needed; without finished ones there is no forecast.
+    """
+    monday = F.date_trunc("week", F.lit(as_of).cast("timestamp")).cast("date")
+    ago = F.floor((F.datediff(monday, F.to_date("ResolutionDate")) - 1) / 7)
+    past = (F.col("lead_time_is_final") == 1) & ago.between(0, PAST_WEEKS - 1)
+    weekly = (features.groupBy("ProjectKey", F.when(past, ago).alias("ago"))
+              .agg(F.count_if(F.col("lead_time_is_final") == 0).alias("open"), F.count("*").alias("n")))
+    totals = weekly.groupBy("ProjectKey").agg(F.sum("open").alias("backlog"), F.collect_list(F.when(F.col("ago").isNotNull(), F.col("n"))).alias("outputs"))
+
+    @F.pandas_udf("array<int>")
+    def needed(backlog: pd.Series, outputs: pd.Series) -> pd.Series:
+        return pd.Series([weeks_needed(int(b), [*o, *[0] * (PAST_WEEKS - len(o))]) for b, o in zip(backlog, outputs, strict=True)])
+
+    weeks = totals.withColumn("weeks", needed("backlog", "outputs"))
+    return weeks.select("ProjectKey", "backlog", F.aggregate("outputs", F.lit(0).cast("long"), lambda a, n: a + n).alias("finished"),
+                        *[F.col("weeks")[i].alias(f"weeks_{odds}") for i, odds in enumerate(ODDS)])

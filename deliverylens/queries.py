@@ -481,6 +481,12 @@ def weekly_status_flow(spark, root, as_of=None) -> DataFrame:
     return flow.weekly_status_flow(d.visits, d.as_of)
 
 
+def backlog_forecast(spark, root, as_of=None) -> DataFrame:
+    """Weeks that each project needs for its open tickets, with odds of 50, 85 and 95 %."""
+    d = _d(spark, root, as_of)
+    return flow.backlog_forecast(d.features, d.as_of)
+
+
 def commit_to_production(spark, root, as_of=None) -> DataFrame:
     d = _d(spark, root, as_of)
     return flow.commit_to_production(d.commits, d.runs, fe.current_visits(d.visits))
