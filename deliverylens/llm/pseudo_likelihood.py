@@ -127,35 +127,38 @@ class Network:
         shapes = ((1 + len(self.own) + NEIGHBOURS, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, len(self.own) + 2 * FACTORS))
         ends = np.cumsum([int(np.prod(s)) for s in shapes])
         self.flat = np.zeros(ends[-1], dtype=np.float32) if weights is None else np.array(weights, dtype=np.float32)
-        self.squares = np.full(len(self.flat), 1e-6, dtype=np.float32)
         self.parts = [self.flat[e - int(np.prod(s)):e].reshape(s) for e, s in zip(ends, shapes, strict=True)]
+        self.moved = [np.full(s, 1e-6, dtype=np.float32) for s in shapes]
+        self.order = np.zeros(shapes[0][0], dtype=np.int64)
         if weights is None:
             rng = np.random.default_rng(3)
             for part in self.parts[:2]:
                 part[:] = rng.normal(0, 0.3, part.shape)
 
-    def forward(self, around: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden layer, all factors, their sums over the vocabulary, and the log of each word's factor and sum."""
+    def forward(self, around: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs, hidden layer, all factors, what each ending adds to the sum over the vocabulary, that sum,
+        and the log of each word's factor over it."""
         embedding, inner, bias, outer = self.parts
         read = embedding[around].reshape(len(around), -1)
         hidden = np.tanh(read @ inner + bias)
-        logs = np.minimum(hidden @ outer, 30)
+        logs = hidden @ outer
+        np.minimum(logs, 30, out=logs)
         right = np.take_along_axis(logs, factors, axis=1)
         right[factors[:, 0] == factors[:, 1], 1] = 0  # frequent words have one factor
         every = np.exp(logs, out=logs)
         own, first, second = np.split(every, self.split, axis=1)
-        sums = own @ self.own + np.einsum("ij,ij->i", first @ self.rest, second)
-        return read, hidden, every, sums, right.sum(axis=1) - np.log(sums)
+        reach = first @ self.rest
+        sums = own @ self.own + np.einsum("ij,ij->i", reach, second)
+        return read, hidden, every, reach, sums, right.sum(axis=1) - np.log(sums)
 
     def log_probability(self, around: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """Log-probability of each word between its neighbours, less the log of the word's count."""
-        return np.concatenate([np.empty(0), *(self.forward(around[k:k + TOGETHER], factors[k:k + TOGETHER])[4] for k in range(0, len(around), TOGETHER))])
+        return np.concatenate([np.empty(0), *(self.forward(around[k:k + TOGETHER], factors[k:k + TOGETHER])[-1] for k in range(0, len(around), TOGETHER))])
 
     def pull(self, around: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
         """Gradients of the neighbours' embeddings, one row each, and of the other weights."""
-        read, hidden, error, sums, _ = self.forward(around, factors)
+        read, hidden, error, reach, sums, _ = self.forward(around, factors)
         own, first, second = np.split(error, self.split, axis=1)
-        reach = first @ self.rest
         first *= second @ self.rest.T
         second *= reach
         own *= self.own
@@ -170,12 +173,22 @@ class Network:
     def learn(self, around: np.ndarray, factors: np.ndarray, rate: float = 0.05) -> None:
         """One step down the gradient, scaled by what each weight has moved so far."""
         pulls = [self.pull(around[k:k + TOGETHER], factors[k:k + TOGETHER]) for k in range(0, len(around), TOGETHER)]
-        back = np.concatenate([x[0] for x in pulls])
-        embedding = np.stack([np.bincount(around.ravel(), weights=back[:, i], minlength=len(self.parts[0])) for i in range(WIDTH)], axis=1)
-        gradient = np.concatenate([x.ravel() for x in (embedding, *(sum(x[i] for x in pulls) for i in (1, 2, 3)))]).astype(np.float32)
-        gradient /= len(around)
-        self.squares += gradient**2
-        self.flat -= rate * gradient / np.sqrt(self.squares)
+        for weights, squares, gradient in zip(self.parts[1:], self.moved[1:], (sum(x[i] for x in pulls) for i in (1, 2, 3)), strict=True):
+            self._move(weights, squares, gradient / len(around), rate)
+        # Only the embeddings that were read move.
+        met = np.flatnonzero(np.bincount(around.ravel(), minlength=len(self.parts[0])))
+        self.order[met] = np.arange(len(met))
+        cells = self.order[around.ravel(), None] * WIDTH + np.arange(WIDTH)
+        back = np.concatenate([x[0] for x in pulls]).ravel()
+        gradient = np.bincount(cells.ravel(), weights=back, minlength=len(met) * WIDTH).astype(np.float32).reshape(-1, WIDTH)
+        weights, squares = self.parts[0][met], self.moved[0][met]
+        self._move(weights, squares, gradient / len(around), rate)
+        self.parts[0][met], self.moved[0][met] = weights, squares
+
+    @staticmethod
+    def _move(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        squares += gradient**2
+        weights -= rate * gradient / np.sqrt(squares)
 
 
 def _around(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
