@@ -3,6 +3,10 @@
 The stages run in order; each gets every document that the one before it kept:
 identify the language, score the quality, leave one of each group of near copies,
 remove documents that quote benchmarks, and encode the rest.
+
+Null, empty and blank texts and those without letters go in the first stage. Long texts are
+read whole. Repeated rows are copies of each other, of which one stays. All stages but the last
+keep the columns as they are, whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,10 +22,12 @@ LEAST_SHARE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language prevails."""
+    """Drop documents without letters, those in which no language prevails, and those that fit no
+    language better than random letters do. Without any labelled text nothing can be known, and all go."""
     found = language.detect(F.col("text"), queries.language_model(docs))
     return (docs.select(F.struct("*").alias("row"), found.alias("found"))
-            .where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.proportions")[0] >= LEAST_SHARE))
+            .where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.proportions")[0] >= LEAST_SHARE)
+                   & (F.col("found.fit") > 0))
             .select("row.*"))
 
 

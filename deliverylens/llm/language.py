@@ -27,7 +27,7 @@ UNKNOWN = "und"
 # ASCII bytes that aren't letters become spaces; bytes of longer characters stay.
 _SPACED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
-RESULT = "struct<lang_pred:string,score:double,languages:array<string>,proportions:array<double>>"
+RESULT = "struct<lang_pred:string,score:double,languages:array<string>,proportions:array<double>,fit:double>"
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -48,10 +48,14 @@ class LanguageModel:
     probability: np.ndarray
     penalty: float = 3.0
 
-    def mixture(self, text: str | None) -> tuple[list[str], list[float], float]:
-        """Languages in falling order of proportion, their proportions, and a score from 0 to 1."""
+    def mixture(self, text: str | None) -> tuple[list[str], list[float], float, float]:
+        """Languages in falling order of proportion, their proportions, a score from 0 to 1, and the fit.
+
+        The fit is the mean log-likelihood of a trigram above that of a random one: positive for
+        text in the learned languages, negative for random letters.
+        """
         if not self.languages or not text or not any(map(str.isalpha, text)):
-            return [], [], 0.0
+            return [], [], 0.0, 0.0
         counts = gram_counts(text)
         seen = np.flatnonzero(counts)
         n = counts[seen] / OVERLAP
@@ -80,7 +84,7 @@ class LanguageModel:
         score = float(share[order[0]])
         if len(chosen) == 1:
             score = float(1.0 / np.exp(alone - alone[best]).sum())
-        return [self.languages[chosen[i]] for i in order], [float(share[i]) for i in order], min(1.0, score)
+        return [self.languages[chosen[i]] for i in order], [float(share[i]) for i in order], min(1.0, score), value / float(n.sum()) + float(np.log(GRAMS))
 
 
 def _expectation_maximisation(n: np.ndarray, p: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, float]:
@@ -130,20 +134,21 @@ def detect(text: Column, model: LanguageModel) -> Column:
     """The language mixture of a text as a struct.
 
     ``lang_pred`` is the language with the largest proportion and ``score`` how sure that
-    is; ``languages`` and ``proportions`` describe the whole mixture. A null text, a text
+    is; ``languages`` and ``proportions`` describe the whole mixture, and ``fit`` how far the
+    text is from random letters. A null text, a text
     without letters and a model without languages give ``und``, 0 and empty lists.
     """
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()),
-                      ("languages", pa.list_(pa.string())), ("proportions", pa.list_(pa.float64()))])
+                      ("languages", pa.list_(pa.string())), ("proportions", pa.list_(pa.float64())), ("fit", pa.float64())])
 
     @F.arrow_udf(RESULT)
     def mixtures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             out = []
             for one in batch:
-                languages, shares, score = model.mixture(one.as_py())
+                languages, shares, score, fit = model.mixture(one.as_py())
                 out.append({"lang_pred": languages[0] if languages else UNKNOWN, "score": score,
-                            "languages": languages, "proportions": shares})
+                            "languages": languages, "proportions": shares, "fit": fit})
             yield pa.array(out, kind)
 
     return mixtures(text)

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def test_held_out_texts_get_their_language(spark, made_up, model):
 
 def test_mixed_text_gets_its_proportions(made_up, model):
     # Two parts of the first language to one of the second.
-    languages, shares, _ = model.mixture(made_up(7, 400, SOUNDS["aa"]) + " " + made_up(8, 200, SOUNDS["kk"]))
+    languages, shares, *_ = model.mixture(made_up(7, 400, SOUNDS["aa"]) + " " + made_up(8, 200, SOUNDS["kk"]))
     assert languages == ["aa", "kk"] and abs(shares[0] - 0.67) < 0.08 and abs(sum(shares) - 1) < 1e-6
     assert model.mixture(made_up(9, 400, SOUNDS["zz"]))[0] == ["zz"]
 
@@ -40,4 +42,12 @@ def test_no_labelled_rows(odd_documents):
 
 
 def test_numerals_are_no_letters(model):
-    assert all(model.mixture(text) == ([], [], 0.0) for text in ("½ ²", "Ⅷ", "12 _ 3"))
+    assert all(model.mixture(text) == ([], [], 0.0, 0.0) for text in ("½ ²", "Ⅷ", "12 _ 3"))
+
+
+def test_random_letters_fit_no_language(made_up, model):
+    rng = random.Random(1)
+    for i in range(60):
+        jumble = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(5 + i))
+        assert model.mixture(jumble)[3] < 0
+        assert all(model.mixture(made_up(2_000 + i, 5 + i, letters))[3] > 0 for letters in SOUNDS.values())
