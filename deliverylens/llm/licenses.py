@@ -111,10 +111,26 @@ SENTENCES |= {
     "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "unlicense-grant": ["free and unencumbered software released into the public domain"],
     "boost-named": ["Distributed under the Boost Software License, Version 1.0"],
+    "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
+    "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+                   " in the documentation and/or other materials provided with the distribution"],
+    "bsd-endorse": [f"Neither the name of {owner} nor the names of its contributors may be used to endorse or promote products derived from this"
+                    " software without specific prior written permission" for owner in ("the copyright holder", "the copyright owner", "the University", "the author")],
+    # The titles of whole licence texts.
+    "apache-title": ["Apache License Version 2.0, January 2004"],
+    "mpl2-title": ["Mozilla Public License Version 2.0"],
+    "gpl2-title": ["GNU General Public License Version 2, June 1991"],
+    "gpl3-title": ["GNU General Public License Version 3, 29 June 2007"],
+    "lgpl2-title": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "lgpl3-title": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "agpl3-title": ["GNU Affero General Public License Version 3, 19 November 2007"],
     "eclipse-header": ["made available under the terms of the Eclipse Public License 2.0 which is available at"],
 }
 RULES += [("MPL-2.0", ("mpl2-header",), 0), ("ISC", ("isc-grant",), 0), ("0BSD", ("0bsd-grant",), 0), ("Unlicense", ("unlicense-grant",), 0),
-          ("BSL-1.0", ("boost-named",), 0), ("EPL-2.0", ("eclipse-header",), 0)]
+          ("BSL-1.0", ("boost-named",), 0), ("EPL-2.0", ("eclipse-header",), 0),
+          ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"), 1), ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary"), 1),
+          ("Apache-2.0", ("apache-title",), 0), ("MPL-2.0", ("mpl2-title",), 0), ("GPL-2.0-only", ("gpl2-title",), 0), ("GPL-3.0-only", ("gpl3-title",), 0),
+          ("LGPL-2.1-only", ("lgpl2-title",), 0), ("LGPL-3.0-only", ("lgpl3-title",), 0), ("AGPL-3.0-only", ("agpl3-title",), 0)]
 
 _VERBS = ("released", "licensed", "distributed", "available", "made available", "provided", "published", "open source")
 for _license, _names in NAMES.items():
@@ -124,6 +140,8 @@ for _license, _names in NAMES.items():
 
 # A sentence with one of these before its verb states nothing.
 _DOUBTS = frozenset("if whether unless when until once no not none nothing neither which what".split())
+# Nor does "Code released under ..." after one of these: it tells of the past or of plans.
+_TOLD = _DOUBTS | frozenset("was were be been being has had".split())
 _SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n]*)", re.IGNORECASE)
 _TERM = re.compile(r"[\s()]*([A-Za-z0-9][\w.+:-]*)[ \t)]*")
 _GNU = re.compile(r"((?:A|L)?GPL-\d\.\d)(\+?)", re.IGNORECASE)
@@ -207,6 +225,9 @@ class Scanner:
                     if word in ("is", "are") and _DOUBTS.isdisjoint(words[:k]):
                         name, last = self._known(pieces, i, words[k + 1:])
                         break
+                    if word in _VERBS and words[k + 1:k + 2] == ("under",) and _TOLD.isdisjoint(words[:k]):
+                        name, last = self._known(pieces, i, words[k:])
+                        break
             if name is None:
                 first = words
                 name = next((n for start_, n in self.begun.get(first[0], ())

@@ -213,3 +213,27 @@ def test_common_license_headers():
         found = scanner.licenses(text)
         assert [name for name, _, _ in found] == expected, text
         assert all(0 <= start < stop <= len(text) for _, start, stop in found)
+
+
+def test_whole_license_texts():
+    # The openings of public licence texts, with their usual layout.
+    grant, source, binary, endorse = (licenses.SENTENCES[f"bsd-{x}"][0] for x in ("grant", "source", "binary", "endorse"))
+    wrapped = binary.replace("notice, ", "notice,\n   ")
+    two = f"{grant}:\n\n1. {source}.\n\n2. {wrapped}.\n"
+    cases = {
+        two: ["BSD-2-Clause"],
+        f"{two}\n3. {endorse}.\n": ["BSD-3-Clause"],
+        f"{grant}:\n* {source}.\n* {binary}.\n* {endorse}.": ["BSD-3-Clause"],
+        f"{grant}.": ["BSD"],
+        "          Apache License\n     Version 2.0, January 2004\n  http://www.apache.org/licenses/\n": ["Apache-2.0"],
+        "   GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n": ["GPL-3.0-only"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999": ["LGPL-2.1-only"],
+        "Code released under the MIT License.": ["MIT"],
+        "All code and docs licensed under the Apache License 2.0": ["Apache-2.0"],
+        "The first version was released under the MIT License.": [],
+        "No code released under the MIT License.": [],
+        "They read the GNU General Public License.": [],
+    }
+    scanner = licenses.Scanner()
+    for text, expected in cases.items():
+        assert [name for name, _, _ in scanner.licenses(text)] == expected, text
