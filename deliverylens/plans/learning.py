@@ -29,6 +29,15 @@ CATEGORY = "IssueType"
 SEED = 42
 
 
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Ticket rows in as many parts as the cluster has cores.
+
+    Each task that grows the forest looks at its rows once a level and sends on the
+    statistics of every node, so fewer parts leave cores idle and more only move more data.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "TicketKey")
+
+
 def training_rows(features: DataFrame) -> DataFrame:
     cols = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
     return features.select("TicketKey", "ProjectKey", *cols,
@@ -47,7 +56,7 @@ def _class_cuts(df: DataFrame, ps: list[float]) -> DataFrame:
 def stratified_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED):
     h = _with_hash(rows, seed)
     cuts = _class_cuts(h, [test_share])
-    h = h.join(cuts, "label").withColumn("_test", F.col("_u") <= F.col("_cuts")[0]).drop("_cuts")
+    h = h.join(F.broadcast(cuts), "label").withColumn("_test", F.col("_u") <= F.col("_cuts")[0]).drop("_cuts")
     return h.filter(~F.col("_test")).drop("_u", "_test"), h.filter(F.col("_test")).drop("_u", "_test")
 
 
@@ -55,18 +64,22 @@ def stratified_folds(rows: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame
     h = _with_hash(rows, seed)
     cuts = _class_cuts(h, [i / k for i in range(1, k)])
     fold = F.lit(1) + F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_u")))
-    return h.join(cuts, "label").withColumn("fold", fold.cast("int")).drop("_cuts", "_u")
+    return h.join(F.broadcast(cuts), "label").withColumn("fold", fold.cast("int")).drop("_cuts", "_u")
 
 
 def class_weighted(train: DataFrame) -> DataFrame:
     """Balanced weights n / (2 * n_class), computed as a join to the class counts."""
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("_nc"))
     total = train.select(F.count(F.lit(1))).scalar()
-    return train.join(counts, "label").withColumn("weight", total / (2.0 * F.col("_nc"))).drop("_nc")
+    return train.join(F.broadcast(counts), "label").withColumn("weight", total / (2.0 * F.col("_nc"))).drop("_nc")
 
 
 def delay_pipeline(issue_types: int) -> Pipeline:
-    """``issue_types``: number of types in the training rows; the forest needs a bin for each."""
+    """``issue_types``: number of types in the training rows; the forest needs a bin for each.
+
+    The node that a row has reached in each tree is remembered from level to level, which saves
+    walking down all trees again.
+    """
     imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
     return Pipeline(stages=[
         Imputer(strategy="median", inputCols=NUMERIC_FEATURES, outputCols=imputed),
@@ -74,7 +87,7 @@ def delay_pipeline(issue_types: int) -> Pipeline:
                       stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=imputed + ["issue_type_idx"], outputCol="features"),
         RandomForestClassifier(numTrees=200, maxDepth=10, minInstancesPerNode=5, weightCol="weight",
-                               labelCol="label", featuresCol="features", seed=SEED,
+                               labelCol="label", featuresCol="features", seed=SEED, cacheNodeIds=True,
                                maxBins=max(64, issue_types + 2)),
     ])
 
@@ -121,7 +134,7 @@ def train_delay_model(features: DataFrame, model_path: str | None = None):
     plan each time would dominate. The metrics (a handful of numbers) are
     materialised before the cache is released.
     """
-    rows = training_rows(features).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = dealt_out(training_rows(features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = stratified_split(rows)
         model = fit(train)
@@ -137,7 +150,8 @@ def train_delay_model(features: DataFrame, model_path: str | None = None):
 
 
 def cross_validation(features: DataFrame, k: int = 5) -> DataFrame:
-    rows = stratified_folds(training_rows(features), k).persist(StorageLevel.MEMORY_AND_DISK)
+    tickets = dealt_out(training_rows(features)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stratified_folds(tickets, k).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     try:
         for i in range(1, k + 1):
@@ -146,6 +160,7 @@ def cross_validation(features: DataFrame, k: int = 5) -> DataFrame:
             out.append((i, held.count(), float(binary_metrics(score(model, held)).first()["f1"])))
     finally:
         rows.unpersist()
+        tickets.unpersist()
     return features.sparkSession.createDataFrame(out, "fold int, n_rows bigint, f1 double")
 
 

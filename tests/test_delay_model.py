@@ -36,6 +36,20 @@ def test_many_issue_types_train_and_scores_agree(tickets, tmp_path):
     assert abs(sum(r["importance"] for r in importance) - 1) < 1e-9 and importance[0]["rank"] == 1
 
 
+@pytest.mark.parametrize("job", [learning.train_delay_model, learning.cross_validation])
+def test_forest_grows_on_all_cores(spark, tickets, monkeypatch, job):
+    class Seen(Exception):
+        pass
+
+    class Pipeline:
+        def fit(self, rows):
+            raise Seen(rows.rdd.getNumPartitions())
+    monkeypatch.setattr(learning, "delay_pipeline", lambda issue_types: Pipeline())
+    with pytest.raises(Seen) as seen:
+        job(tickets)
+    assert seen.value.args == (spark.sparkContext.defaultParallelism,)
+
+
 def test_scoring_loads_the_saved_model(spark, tiny, monkeypatch):
     first = q.delay_scoring(spark, tiny).collect()
     monkeypatch.setattr(learning, "fit", None)
