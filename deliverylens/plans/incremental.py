@@ -104,7 +104,14 @@ class CoreStore:
     def _load(self, name: str, raw: DataFrame) -> tuple:
         core = CORE_TABLES[name]
         remembered = KeyedTable(self.spark, f"{self.folder}/copies/{name}", core.key)
+        first = remembered.read() is None and self._table(name).read() is None
         new = remembered.update(core.prepare(raw), core.choose)
+        if first:
+            # All that is remembered comes from this extract, and every row made from it is new.
+            copies = remembered.read()
+            after = core.finish(new if copies is None else copies).withColumn("removed", F.lit(False))
+            inserted = self._table(name).update(after, replace_rows([core.key])).count()
+            return name, 0, inserted, 0, 0, 0, inserted
         keys = staged(new.select(F.col(core.key).alias("_key")).distinct(), "keys")
         near = keys.withColumnRenamed("_key", core.key)
 

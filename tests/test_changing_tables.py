@@ -6,10 +6,11 @@ import sys
 from pyspark.sql import DataFrame
 
 from deliverylens import queries as q
+from deliverylens.plans import incremental
 from deliverylens.plans.incremental import CORE_TABLES, CoreStore
 from deliverylens.sources import delimited
 from deliverylens.sources.raw import RawTables
-from deliverylens.sources.schemas import MERGE_REQUESTS
+from deliverylens.sources.schemas import CI_JOBS, MERGE_REQUESTS
 from deliverylens.sources.sinks import KeyedTable, list_files, replace_rows, upsert_table
 
 ROW = "k string, n int, v int"
@@ -58,6 +59,14 @@ def test_overlapping_extracts_equal_one_full_load(spark, tiny, tmp_path):
     assert [list_files(spark, folder) for folder in folders] == files
 
 
+def test_a_first_extract_is_written_without_comparing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "changes", None)
+    jobs = spark.range(6).selectExpr("id % 4", "1L", "'build'", "'success'", "timestamp'2025-01-01'", "timestamp'2025-01-02'", "'a'").toDF(*CI_JOBS.names)
+    store = CoreStore(spark, str(tmp_path / "core"))
+    assert store.load({"ci_jobs": jobs}).first()[1:] == (0, 4, 0, 0, 0, 4)
+    assert sorted(r.job_id for r in store.read("clean_ci_jobs").collect()) == [0, 1, 2, 3]
+
+
 def test_a_final_state_that_is_no_longer_valid_removes_the_row(spark, tmp_path):
     store = CoreStore(spark, str(tmp_path / "core"))
 
