@@ -140,8 +140,10 @@ def train_delay_model(features: DataFrame, model_path: str | None = None):
         model = fit(train)
         if model_path:
             model.write().overwrite().save(model_path)
-        m = binary_metrics(score(model, test)).first()
-        n_train, n_test = train.count(), test.count()
+        scored = score(model, test).select("label", "rawPrediction", "delay_proba").persist(StorageLevel.MEMORY_AND_DISK)
+        m = binary_metrics(scored).first()
+        n_train, n_test = train.count(), scored.count()
+        scored.unpersist()
     finally:
         rows.unpersist()
     pairs = [(k, m[k]) for k in ["accuracy", "precision", "recall", "f1", "roc_auc"]]

@@ -267,12 +267,12 @@ def identity_overlap(spark, root, as_of=None) -> DataFrame:
 
 # Learning
 def delay_model_training(spark, root, as_of=None, model_path: str | None = None) -> DataFrame:
-    d = _d(spark, root, as_of)
+    d = _d(spark, root, as_of).stored_features()
     return learning.train_delay_model(d.features, model_path)[1]
 
 
 def delay_model_cross_validation(spark, root, as_of=None) -> DataFrame:
-    return learning.cross_validation(_d(spark, root, as_of).features)
+    return learning.cross_validation(_d(spark, root, as_of).stored_features().features)
 
 
 def delay_feature_importance(spark, root, as_of=None) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from deliverylens import queries as q
 from deliverylens.plans import learning
+from deliverylens.sources.schemas import RAW_SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,22 @@ def test_scoring_loads_the_saved_model(spark, tiny, monkeypatch):
     first = q.delay_scoring(spark, tiny).collect()
     monkeypatch.setattr(learning, "fit", None)
     assert q.delay_scoring(spark, tiny).collect() == first
+
+
+@pytest.fixture
+def extracts(spark, tmp_path):
+    # One made-up ticket visit; the other extracts are missing.
+    visit = {"TicketKey": "PAY-1", "Status": "To Do", "StatusEntryDate": "2025-01-02 10:00:00", "IsCurrent": "true", "ProjectKey": "PAY"}
+    schema = RAW_SCHEMAS["ticket_history"]
+    spark.createDataFrame([tuple(visit.get(f.name) for f in schema)], schema).write.parquet(str(tmp_path / "ticket_history.parquet"))
+    return str(tmp_path)
+
+
+def reads_extracts(table):
+    assert table.count() == 1
+    return any("ticket_history.parquet" in file for file in table.inputFiles())
+
+
+def test_training_reads_written_features(spark, extracts, monkeypatch):
+    monkeypatch.setattr(learning, "train_delay_model", lambda features, path: (None, features))
+    assert not reads_extracts(q.delay_model_training(spark, extracts))
