@@ -74,3 +74,11 @@ def reads_extracts(table):
 def test_training_reads_written_features(spark, extracts, monkeypatch):
     monkeypatch.setattr(learning, "train_delay_model", lambda features, path: (None, features))
     assert not reads_extracts(q.delay_model_training(spark, extracts))
+
+
+def test_scoring_takes_the_features_of_the_training(spark, extracts, monkeypatch):
+    trained = []
+    monkeypatch.setattr(q, "_model", lambda d, path: trained.append(d.features))
+    monkeypatch.setattr(learning, "delay_scoring", lambda model, features: features)
+    scored = q.delay_scoring(spark, extracts)
+    assert not reads_extracts(scored) and scored.inputFiles() == trained[0].inputFiles()
