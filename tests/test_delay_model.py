@@ -4,6 +4,7 @@ import pytest
 
 from deliverylens import queries as q
 from deliverylens.plans import learning
+from deliverylens.plans.context import Delivery
 from deliverylens.sources.schemas import RAW_SCHEMAS
 
 
@@ -82,3 +83,8 @@ def test_scoring_takes_the_features_of_the_training(spark, extracts, monkeypatch
     monkeypatch.setattr(learning, "delay_scoring", lambda model, features: features)
     scored = q.delay_scoring(spark, extracts)
     assert not reads_extracts(scored) and scored.inputFiles() == trained[0].inputFiles()
+
+
+def test_visits_are_dealt_out_once_for_all_measures_of_a_ticket(spark, extracts):
+    plan = Delivery(spark, extracts).tickets._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_COL") > 0
