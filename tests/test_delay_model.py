@@ -88,3 +88,7 @@ def test_scoring_takes_the_features_of_the_training(spark, extracts, monkeypatch
 def test_visits_are_dealt_out_once_for_all_measures_of_a_ticket(spark, extracts):
     plan = Delivery(spark, extracts).tickets._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_COL") > 0
+
+
+def test_project_metrics_read_written_features(spark, extracts):
+    assert not reads_extracts(Delivery(spark, extracts).stored("features").project_metrics)
